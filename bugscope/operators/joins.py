@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that a join may copy to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``df`` for broadcast only after checking it has at most ``max_rows``
+    rows; a larger side is returned unhinted and joins by shuffle instead.
+
+    The check reads at most ``max_rows + 1`` rows of a side that is meant to
+    be small, so it costs one short job.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
