@@ -20,6 +20,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,21 +76,28 @@ def training_rows(samples: DataFrame) -> DataFrame:
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn profiles from ``(lang, text)`` rows.
 
-    Gram counts are a distributed aggregate. Only the language list, the
-    per-language totals and the vocabulary size, a handful of numbers bounded
-    by the number of languages, come back to the driver.
+    Gram counts are a distributed aggregate, pivoted to one row per gram with
+    one count per language and cached, since scoring joins with it. Only the
+    language list, the per-language totals and the vocabulary size, a handful
+    of numbers bounded by the number of languages, come back to the driver.
     """
     grams = labelled.select("lang", F.explode(text_grams(F.col("text"))).alias("gram"))
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")).cache()
-    totals = {r["lang"]: (r["t"], 0) for r in counts.groupBy("lang").agg(F.sum("c").alias("t")).collect()}
-    docs = {r["lang"]: r["d"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("d")).collect()}
-    vocabulary = counts.select("gram").distinct().count()
-    languages = tuple(sorted(totals))
+    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
+    stats = (
+        counts.groupBy("lang").agg(F.sum("c").alias("grams"))
+        .join(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")), "lang")
+        .collect()
+    )
+    languages = tuple(sorted(r["lang"] for r in stats))
+    totals = {r["lang"]: r["grams"] for r in stats}
+    docs = {r["lang"]: r["docs"] for r in stats}
+    wide = counts.groupBy("gram").pivot("lang", list(languages)).agg(F.first("c"))
+    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
+    vocabulary = wide.count()
     all_docs = sum(docs.values())
     priors = tuple(int(round(SCALE * math.log(docs[x] / all_docs))) for x in languages)
-    denominators = [totals[x][0] + vocabulary for x in languages]
+    denominators = [totals[x] + vocabulary for x in languages]
     unseen = tuple(int(round(SCALE * math.log(1.0 / d))) for d in denominators)
-    wide = counts.groupBy("gram").pivot("lang", list(languages)).agg(F.first("c"))
     weights = F.array(*[
         F.round(F.lit(float(SCALE)) * F.log((F.coalesce(F.col(x), F.lit(0)) + 1) / F.lit(float(d)))).cast("long")
         for x, d in zip(languages, denominators)

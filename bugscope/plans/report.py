@@ -9,6 +9,7 @@ JSON or CSV; a rerun replaces it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def _rows(df: DataFrame, section, rank, key, n, pct) -> DataFrame:
 
 def build_report(raw_store: DataFrame) -> DataFrame:
     """All report sections from the store alone."""
-    latest = store.metrics_latest(raw_store)
+    latest = store.metrics_latest(raw_store).persist(StorageLevel.MEMORY_AND_DISK)
     merged = store.global_histograms(latest)
     none = F.lit(None)
     parts = [
