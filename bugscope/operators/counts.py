@@ -36,11 +36,17 @@ def status_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_text(rows: DataFrame, keep: tuple[str, ...] = ("dataset",)) -> DataFrame:
+    """``keep`` columns plus ``text``, the lower-cased summary, computed once
+    so that the many keyword tests reuse it instead of lower-casing again."""
+    return rows.select(*keep, summary_text("summary").alias("text"))
+
+
 def category_counts(rows: DataFrame, categories: dict | None = None) -> DataFrame:
     """Rows per keyword category and dataset; a row may be in several."""
     categories = categories or rules.CATEGORY_KEYWORDS
-    text = summary_text("summary")
-    return rows.groupBy("dataset").agg(
+    text = F.col("text")
+    return with_text(rows).groupBy("dataset").agg(
         *[F.count_if(category_flag(text, kws)).alias(name) for name, kws in categories.items()]
     )
 
@@ -77,9 +83,9 @@ def keyword_hits(rows: DataFrame, categories: dict | None = None) -> DataFrame:
     """Rows containing each keyword, per dataset; every keyword appears, zero
     included. One scan computes all keywords, then a stack turns them to rows."""
     categories = categories or rules.CATEGORY_KEYWORDS
-    text = summary_text("summary")
+    text = F.col("text")
     pairs = [(cat, kw) for cat, kws in categories.items() for kw in kws]
-    agg = rows.groupBy("dataset").agg(
+    agg = with_text(rows).groupBy("dataset").agg(
         *[F.count_if(F.coalesce(text.contains(kw), F.lit(False))).alias(f"k{i}") for i, (_, kw) in enumerate(pairs)]
     )
     entries = F.array(*[
@@ -92,19 +98,19 @@ def keyword_hits(rows: DataFrame, categories: dict | None = None) -> DataFrame:
 def category_overlap(rows: DataFrame, categories: dict | None = None) -> DataFrame:
     """Rows per dataset by how many categories they fall in (0 to 4)."""
     categories = categories or rules.CATEGORY_KEYWORDS
-    text = summary_text("summary")
+    text = F.col("text")
     hits = None
     for kws in categories.values():
         c = category_flag(text, kws).cast("int")
         hits = c if hits is None else hits + c
-    return rows.groupBy("dataset", hits.alias("categories")).agg(F.count(F.lit(1)).alias("n"))
+    return with_text(rows).groupBy("dataset", hits.alias("categories")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def yearly_category_trend(rows: DataFrame, categories: dict | None = None) -> DataFrame:
     """Rows per dataset, calendar year and category, for categories with rows."""
     categories = categories or rules.CATEGORY_KEYWORDS
-    text = summary_text("summary")
-    agg = rows.groupBy("dataset", F.year("changed").alias("year")).agg(
+    text = F.col("text")
+    agg = with_text(rows, ("dataset", "changed")).groupBy("dataset", F.year("changed").alias("year")).agg(
         *[F.count_if(category_flag(text, kws)).alias(name) for name, kws in categories.items()]
     )
     entries = F.array(*[F.struct(F.lit(name).alias("category"), F.col(name).alias("n")) for name in categories])

@@ -35,17 +35,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = both.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offers = both.join(labels, both.b == labels.node).select(F.col("a").alias("node"), F.col("label").alias("offer"))
-        best = (
-            labels.select("node", F.col("label").alias("offer")).unionByName(offers)
-            .groupBy("node").agg(F.min("offer").alias("label"))
+        offers = both.join(labels, both.b == labels.node).select(
+            F.col("a").alias("node"), F.col("label").alias("offer"), F.lit(None).cast("string").alias("old")
         )
-        parents = best.select(F.col("node").alias("p"), F.col("label").alias("pl"))
+        mine = labels.select("node", F.col("label").alias("offer"), F.col("label").alias("old"))
+        best = mine.unionByName(offers).groupBy("node").agg(F.min("offer").alias("label"), F.max("old").alias("old"))
+        parents = labels.select(F.col("node").alias("p"), F.col("label").alias("pl"))
         jumped = best.join(parents, best.label == parents.p, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"), "old"
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("old")).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     return labels

@@ -38,8 +38,8 @@ def _family(metric_col):
 def scalar_metrics(all_rows: DataFrame, rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The ten scalars of every dataset as ``(dataset, metric, n)``. Every
     dataset of ``all_rows`` gets all ten, zeros included."""
-    text = summary_text("summary")
-    agg = rows.groupBy("dataset").agg(
+    text = F.col("text")
+    agg = rows.select("dataset", "status", "resolution", summary_text("summary").alias("text")).groupBy("dataset").agg(
         F.count(F.lit(1)).alias("tot_bugs"),
         F.count_if(is_fixed()).alias("bugs_fixed"),
         F.count_if(is_open()).alias("bugs_open"),

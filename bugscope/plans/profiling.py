@@ -77,6 +77,11 @@ def lexicon_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return people.lexicon_tokens(read_name_lexicon(spark, folder))
 
 
+def scan_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """The lexicon as matching uses it: distinct lower-cased entries."""
+    return people.lexicon_tokens(read_name_lexicon(spark, folder))
+
+
 def lexicon_user_count(spark: SparkSession, folder: str) -> DataFrame:
     return people.lexicon_user_count(_rows(spark, folder), read_name_lexicon(spark, folder))
 
@@ -140,3 +145,87 @@ def function_cooccurrence_components(spark: SparkSession, folder: str) -> DataFr
 
     shared_root(spark)
     return function_clusters(_rows(spark, folder))
+
+
+def project_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiled fields of each row: product and component lower-cased,
+    assignee, status and resolution as written."""
+    return _rows(spark, folder).select(
+        "dataset", "bug_id", F.lower("product").alias("product"), F.lower("component").alias("component"),
+        "assignee", "status", "resolution",
+    )
+
+
+def summary_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text the summary metrics read: lower-cased, untrimmed, rows with a
+    NULL or empty summary left out."""
+    from bugscope.functions import summary_text as text
+
+    return _rows(spark, folder).select("dataset", "bug_id", text("summary").alias("text")).filter(F.col("text").isNotNull())
+
+
+def status_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each row counts as open, closed and fixed."""
+    from bugscope.functions import is_closed, is_fixed, is_open
+
+    return _rows(spark, folder).select(
+        "dataset", "bug_id", is_open().alias("is_open"), is_closed().alias("is_closed"), is_fixed().alias("is_fixed")
+    )
+
+
+def keyword_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each row falls in each keyword category."""
+    from bugscope.functions import category_flags
+    from bugscope.functions import summary_text as text
+
+    rows = _rows(spark, folder).select("dataset", "bug_id", text("summary").alias("text"))
+    flags = category_flags(F.col("text"))
+    return rows.select("dataset", "bug_id", *[c.alias(name) for name, c in flags.items()])
+
+
+def changed_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Year and two-digit wall-clock hour of each row's last change."""
+    from bugscope.functions import hour_key, year_key
+
+    return _rows(spark, folder).select("dataset", "bug_id", year_key().alias("year"), hour_key().alias("hour"))
+
+
+def assignee_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (dataset, assignee, token): runs of a-z in each login."""
+    from bugscope.functions import name_tokens
+
+    people_ = _rows(spark, folder).filter(F.col("assignee").isNotNull()).select("dataset", "assignee").distinct()
+    return people_.select("dataset", "assignee", F.explode(name_tokens("assignee")).alias("token"))
+
+
+def summary_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each row's summary that the vocabulary keeps, in order."""
+    from bugscope.functions import summary_words as words
+
+    return _rows(spark, folder).select("dataset", "bug_id", words("summary").alias("words")).filter(
+        F.col("words").isNotNull()
+    )
+
+
+def _scalar(metric: str):
+    """(dataset, n) for one column of the status or category counts."""
+    def query(spark: SparkSession, folder: str) -> DataFrame:
+        rows = _rows(spark, folder)
+        source = counts.category_counts(rows) if metric in rules.CATEGORY_KEYWORDS else counts.status_counts(rows)
+        return source.select("dataset", F.col(metric).alias("n"))
+
+    query.__name__ = f"{metric}_count"
+    query.__module__ = __name__
+    query.__doc__ = f"Per dataset, the {metric} count of the profile."
+    return query
+
+
+total_count = _scalar("total")
+fixed_count = _scalar("fixed")
+open_count = _scalar("open")
+closed_count = _scalar("closed")
+invalid_count = _scalar("invalid")
+security_count = _scalar("security")
+memory_count = _scalar("memory")
+io_count = _scalar("io")
+network_count = _scalar("network")

@@ -92,3 +92,13 @@ def global_report(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'report')}/report"
     publish_report(build_report(read_stored_metrics(spark, folder)), path)
     return spark.read.parquet(path)
+
+
+def report_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report as CSV with display labels, twice (the second run
+    replaces the first), and read the published file back."""
+    path = f"{fresh_dir(spark, 'report-csv')}/report"
+    labelled = with_labels(build_report(read_stored_metrics(spark, folder)))
+    publish_report(labelled, path, "csv")
+    publish_report(labelled, path, "csv")
+    return spark.read.schema(labelled.schema).option("header", "true").option("escape", '"').csv(path)

@@ -74,3 +74,23 @@ def store_incomplete_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_consistent_view(spark: SparkSession, folder: str) -> DataFrame:
     return store.consistent_view(read_stored_metrics(spark, folder))
+
+
+def other_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Bugs in none of the four keyword categories as counted by the report:
+    total minus the four category counts, possibly negative."""
+    from pyspark.sql import functions as F
+
+    return store.category_shares(_latest(spark, folder)).filter(F.col("category") == "others").select("n", "pct")
+
+
+def metrics_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the stored metrics into a store partitioned by dataset and read
+    every row back with the store's explicit schema."""
+    from bugscope.plans.profile import STORE_SCHEMA, read_store
+    from bugscope.session import fresh_dir
+    from bugscope.sources.writers import write_by_dataset
+
+    path = f"{fresh_dir(spark, 'store-scan')}/store"
+    write_by_dataset(read_stored_metrics(spark, folder).select(*[f.name for f in STORE_SCHEMA.fields]), path)
+    return read_store(spark, path)

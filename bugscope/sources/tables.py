@@ -81,3 +81,8 @@ def read_language_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_metrics")
+
+
+def read_lexicon_text(spark: SparkSession, path: str) -> DataFrame:
+    """A name lexicon kept as a text file, one entry per line, as ``(token)``."""
+    return spark.read.text(path).withColumnRenamed("value", "token")

@@ -80,3 +80,13 @@ def test_reingesting_replaces_rows(spark):
     assert len(rows) == 10
     assert {r["export_file"] for r in rows} == {"incoming/alpha.csv", "elsewhere/alpha.csv"}
     assert read_rejected(spark, quarantine).count() == 18
+
+
+def test_lexicon_text_file(spark, tmp_path):
+    from bugscope.operators.people import lexicon_tokens
+    from bugscope.sources.tables import read_lexicon_text
+
+    path = tmp_path / "names.txt"
+    path.write_text("Marco\n MARCO\nmarco\n\nDE LUCA\n", encoding="utf-8")
+    got = sorted(r["token"] for r in lexicon_tokens(read_lexicon_text(spark, str(path))).collect())
+    assert got == ["", " marco", "de luca", "marco"]
