@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugscope import rules
-from bugscope.operators.ranking import rank_all, top_per_group
+from bugscope.operators.ranking import distributed_rank, rank_all, top_per_group
 
 CELL = ("dataset", "family", "qualifier")
 
@@ -123,9 +123,15 @@ def lexicon_user_share(latest: DataFrame) -> DataFrame:
     return matched.crossJoin(people).select("matched", "assignees", pct("matched", "assignees").alias("pct"))
 
 
-def ranked_by_count(histograms: DataFrame) -> DataFrame:
-    """Every merged key ranked within its metric by count, ties by key."""
-    return rank_all(histograms, ["metric"], [F.desc("n"), F.asc("key")]).select("metric", "rank", "key", "n")
+def ranked_by_count(histograms: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every merged key ranked within its metric by count, ties by key.
+
+    A merged user or function histogram can hold millions of keys, so the
+    ranking is distributed over range-partitioned slices instead of one
+    window per metric."""
+    partitions = partitions or int(histograms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = distributed_rank(histograms, "metric", [F.desc("n"), F.asc("key")], partitions)
+    return ranked.select("metric", "rank", "key", "n")
 
 
 def series_by_key(histograms: DataFrame) -> DataFrame:
