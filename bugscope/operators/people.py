@@ -25,15 +25,16 @@ def assignee_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def lexicon_matches(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+def lexicon_matches(rows: DataFrame, lexicon: DataFrame, prepared: bool = False) -> DataFrame:
     """Assignees with at least one login token equal to a lexicon entry.
 
     The rows are first reduced to distinct (dataset, assignee); only those are
     split into tokens and semi-joined with the lexicon, which is broadcast
     once its size is checked. Returns dataset, assignee, the sorted matching
-    tokens as ``names`` and the assignee's row count as ``bugs``.
+    tokens as ``names`` and the assignee's row count as ``bugs``. With
+    ``prepared``, ``rows`` already holds one row per (dataset, assignee).
     """
-    people = assignee_rows(rows)
+    people = rows.select("dataset", "assignee", F.lit(None).cast("long").alias("bugs")) if prepared else assignee_rows(rows)
     tokens = people.select("dataset", "assignee", "bugs", F.explode(name_tokens("assignee")).alias("token"))
     matched = tokens.join(bounded_broadcast(lexicon_tokens(lexicon)), "token", "left_semi")
     return matched.groupBy("dataset", "assignee").agg(

@@ -1,21 +1,27 @@
 """The profiling job: 17 metrics per dataset, stored in the metric store.
 
-One lazy plan computes every metric of every dataset in the input: the ten
-scalars in one aggregate, five histograms in one unpivoted aggregate, and
-function mentions, languages and lexicon matches in their own passes. The
-store is a Parquet table partitioned by dataset; a run replaces the datasets
-it profiles and keeps the others, in one write.
+One lazy plan computes every metric of every dataset in the input with two
+passes over the bug rows. The first turns each row into metric entries
+(a scalar entry per flag that holds, one entry per histogram and one per
+function mention) and counts them in a single aggregate, partially on the
+map side; the lexicon count is then read off the assignee histogram, which
+already holds each dataset's distinct assignees. The second pass scores the
+distinct summaries for their language. The store is a Parquet table
+partitioned by dataset; a run replaces the datasets it profiles and keeps the
+others, in one write.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bugscope import rules
 from bugscope.functions import category_flag, hour_key, is_closed, is_fixed, is_open, summary_text, year_key
-from bugscope.operators import language, mentions, people
+from bugscope.functions import function_mentions
+from bugscope.operators import language, people
 from bugscope.operators.rows import profiled_rows, with_dataset
 from bugscope.plans.language import trained_model
 from bugscope.session import fresh_dir
@@ -35,54 +41,85 @@ def _family(metric_col):
     return expr
 
 
-def scalar_metrics(all_rows: DataFrame, rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The ten scalars of every dataset as ``(dataset, metric, n)``. Every
-    dataset of ``all_rows`` gets all ten, zeros included."""
-    text = F.col("text")
-    agg = rows.select("dataset", "status", "resolution", summary_text("summary").alias("text")).groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("tot_bugs"),
-        F.count_if(is_fixed()).alias("bugs_fixed"),
-        F.count_if(is_open()).alias("bugs_open"),
-        F.count_if(is_closed()).alias("bugs_closed"),
-        *[F.count_if(category_flag(text, kws)).alias(CATEGORY_METRICS[c]) for c, kws in rules.CATEGORY_KEYWORDS.items()],
-    ).withColumn("bugs_invalid", F.col("bugs_closed") - F.col("bugs_fixed"))
-    matched = people.lexicon_matches(rows, lexicon).groupBy("dataset").agg(F.count(F.lit(1)).alias("italian_users"))
-    datasets = all_rows.select("dataset").distinct()
-    wide = datasets.join(agg, "dataset", "left").join(matched, "dataset", "left")
-    entries = F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("long").alias("n"))
-        for m in rules.SCALAR_METRICS
-    ])
-    return wide.select("dataset", F.inline(entries))
+SEEN = "_seen"
 
 
-def simple_histograms(rows: DataFrame) -> DataFrame:
-    """Year, hour, product, component and assignee histograms in one pass:
-    each row becomes five (metric, key) entries, counted together."""
-    entries = F.array(
+def metric_entries(bug_rows: DataFrame) -> DataFrame:
+    """``(dataset, metric, key, n)`` for the ten scalars but the lexicon count
+    and for six histograms, from one aggregate over the rows.
+
+    A row with a change time emits ``tot_bugs``, each scalar flag it meets,
+    its year, hour, product, component and assignee keys and one entry per
+    function mention. A row without one emits only a marker, so that a
+    dataset whose rows all lack a change time still gets zero scalars."""
+    text = F.col("text")
+    scalars = [("tot_bugs", F.lit(True)), ("bugs_fixed", is_fixed()), ("bugs_open", is_open()), ("bugs_closed", is_closed())]
+    scalars += [(CATEGORY_METRICS[c], category_flag(text, kws)) for c, kws in rules.CATEGORY_KEYWORDS.items()]
+    none = F.lit(None).cast("string")
+    flagged = F.filter(
+        F.array(*[F.struct(F.lit(m).alias("metric"), none.alias("key"), flag.alias("on")) for m, flag in scalars]),
+        lambda e: e["on"],
+    )
+    flagged = F.transform(flagged, lambda e: F.struct(e["metric"].alias("metric"), e["key"].alias("key")))
+    histograms = F.array(
         F.struct(F.lit("bugs_per_year").alias("metric"), year_key("changed").alias("key")),
         F.struct(F.lit("bugs_per_hour").alias("metric"), hour_key("changed").alias("key")),
         F.struct(F.lit("bugs_per_program").alias("metric"), F.coalesce(F.lower("product"), F.lit("")).alias("key")),
         F.struct(F.lit("bugs_per_component").alias("metric"), F.coalesce(F.lower("component"), F.lit("")).alias("key")),
         F.struct(F.lit("bugs_per_user").alias("metric"), F.coalesce(F.col("assignee"), F.lit("")).alias("key")),
     )
+    functions = F.transform(
+        F.coalesce(function_mentions(text), F.array().cast("array<string>")),
+        lambda f: F.struct(F.lit("bugs_per_function").alias("metric"), f.alias("key")),
+    )
+    seen = F.array(F.struct(F.lit(SEEN).alias("metric"), none.alias("key")))
+    entries = F.when(F.col("changed").isNotNull(), F.concat(flagged, histograms, functions)).otherwise(seen)
+    prepared = with_dataset(bug_rows).select(
+        "dataset", "changed", "product", "component", "assignee", "status", "resolution",
+        summary_text("summary").alias("text"),
+    )
     return (
-        rows.select("dataset", F.inline(entries))
+        prepared.select("dataset", F.inline(entries))
         .groupBy("dataset", "metric", "key")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
+def lexicon_count(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(dataset, n)``: distinct lexicon-matched assignees, read from the
+    assignee histogram. A NULL assignee is stored under the empty key, which
+    has no token and so never matches."""
+    people_ = entries.filter(F.col("metric") == "bugs_per_user").select("dataset", F.col("key").alias("assignee"))
+    return people.lexicon_matches(people_, lexicon, prepared=True).groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def dataset_profile(bug_rows: DataFrame, lexicon: DataFrame, model: language.LanguageModel) -> DataFrame:
     """All 17 metrics of every dataset in ``bug_rows`` as
     ``(dataset, family, metric, key, n)``; ``key`` is NULL for scalars."""
-    all_rows = with_dataset(bug_rows)
-    rows = profiled_rows(bug_rows)
-    scalars = scalar_metrics(all_rows, rows, lexicon).select("dataset", "metric", F.lit(None).cast("string").alias("key"), "n")
-    functions = mentions.count_by_function(rows).select("dataset", F.lit("bugs_per_function").alias("metric"), "key", "n")
-    languages = language.count_by_language(model, rows).select("dataset", F.lit("bugs_languages").alias("metric"), "key", "n")
-    histograms = simple_histograms(rows).select("dataset", "metric", "key", "n")
-    metrics = scalars.unionByName(histograms).unionByName(functions).unionByName(languages)
+    # The entry counts feed four consumers; persisting them keeps the rows
+    # scanned once. They are small: one row per dataset and distinct key.
+    entries = metric_entries(bug_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    datasets = entries.select("dataset").distinct()
+    counted = entries.filter(F.col("key").isNull() & (F.col("metric") != SEEN)).groupBy("dataset").pivot(
+        "metric", ["tot_bugs", "bugs_fixed", "bugs_open", "bugs_closed", *CATEGORY_METRICS.values()]
+    ).agg(F.first("n"))
+    matched = lexicon_count(entries, lexicon).withColumnRenamed("n", "italian_users")
+    wide = (
+        datasets.join(counted, "dataset", "left").join(matched, "dataset", "left")
+        .withColumn("bugs_invalid", F.coalesce(F.col("bugs_closed"), F.lit(0)) - F.coalesce(F.col("bugs_fixed"), F.lit(0)))
+    )
+    scalars = wide.select("dataset", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.lit(None).cast("string").alias("key"),
+                 F.coalesce(F.col(m), F.lit(0)).cast("long").alias("n"))
+        for m in rules.SCALAR_METRICS
+    ])))
+    histograms = entries.filter(F.col("key").isNotNull())
+    languages = language.count_by_language(model, profiled_rows(bug_rows)).select(
+        "dataset", F.lit("bugs_languages").alias("metric"), "key", "n"
+    )
+    metrics = scalars.unionByName(histograms).unionByName(languages)
     return metrics.select("dataset", _family(F.col("metric")).alias("family"), "metric", "key", F.col("n").cast("long"))
 
 

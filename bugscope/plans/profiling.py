@@ -229,3 +229,9 @@ security_count = _scalar("security")
 memory_count = _scalar("memory")
 io_count = _scalar("io")
 network_count = _scalar("network")
+
+
+def product_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The product vocabulary in long form: distinct (dataset, product, word)
+    rows, so a large vocabulary stays spread over many rows."""
+    return vocabulary.product_words(_rows(spark, folder))
