@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from bugscope.functions import function_mentions, summary_text
 
 
-def cooccurrence_edges(rows: DataFrame) -> DataFrame:
+def name_sets(rows: DataFrame) -> DataFrame:
+    """Distinct sorted sets of names mentioned together in one summary.
+
+    Summaries repeat the same few names, so the sets are far fewer than the
+    rows; they are computed in one pass and checkpointed in the shared
+    folder, and both the nodes and the edges are read from them."""
+    names = F.array_sort(F.array_distinct(function_mentions(summary_text("summary"))))
+    return rows.select(names.alias("names")).filter(F.size("names") >= 1).distinct().checkpoint()
+
+
+def cooccurrence_edges(sets: DataFrame) -> DataFrame:
     """Undirected edges ``(a, b)`` linking the names mentioned in one summary.
 
     Instead of every pair of a summary, each name is linked to the smallest
     name of its summary: a star has the same connected components with one
     edge per name, so a summary with many names never produces a quadratic
     number of pairs."""
-    names = F.array_distinct(function_mentions(summary_text("summary")))
-    per_row = rows.select(names.alias("names")).filter(F.size("names") >= 2)
-    star = per_row.select(F.array_min("names").alias("hub"), F.explode("names").alias("name")).filter(F.col("hub") != F.col("name"))
+    star = sets.filter(F.size("names") >= 2).select(
+        F.col("names")[0].alias("hub"), F.explode("names").alias("name")
+    ).filter(F.col("hub") != F.col("name"))
     return star.select(F.col("hub").alias("a"), F.col("name").alias("b")).distinct()
 
 
@@ -54,7 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 def function_clusters(rows: DataFrame) -> DataFrame:
     """One row per function name: its cluster (the smallest name of its
     connected component) and the component's size."""
-    nodes = rows.select(F.explode(function_mentions(summary_text("summary"))).alias("node")).distinct()
-    labels = connected_components(nodes, cooccurrence_edges(rows))
+    sets = name_sets(rows)
+    nodes = sets.select(F.explode("names").alias("node")).distinct()
+    labels = connected_components(nodes, cooccurrence_edges(sets))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("function"), F.col("label").alias("cluster"), "size")

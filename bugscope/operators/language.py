@@ -1,8 +1,10 @@
 """Language identification of short texts with character n-grams.
 
 A multinomial naive Bayes model: for each language, the log-probability of
-every 1- to 3-character gram seen in training, with add-one smoothing over the
-shared gram vocabulary, plus a log prior from the number of training texts.
+every 2- and 3-character gram seen in training (every letter is part of
+some 2-gram, with a neighbour or a padding space), with add-one smoothing
+over the shared gram vocabulary, plus a log prior from the number of
+training texts.
 Weights are stored as integers (millionths of a nat) so that sums do not
 depend on the order in which partitions add them up.
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from bugscope.functions import summary_text
 from bugscope.operators.joins import bounded_broadcast
 
-GRAM_SIZES = (1, 2, 3)
+GRAM_SIZES = (2, 3)
 SCALE = 1_000_000
 
 
