@@ -93,3 +93,53 @@ def test_late_row_within_one_fetch_time(spark):
     rows = profiled_rows(spark.createDataFrame(data, BUG_ROWS_SCHEMA))
     got = {r["bug_id"]: r["lag_days"] for r in quality.late_rows(rows).collect()}
     assert got == {3: 366}
+
+
+def test_ingest_stream_restarts_without_loss(spark):
+    from bugscope.plans.ingest import ACCEPTED_SCHEMA
+    from bugscope.sources.exports import accepted_rows, parse_lines, rejected_lines
+    from bugscope.streaming import ingest
+
+    work = local(fresh_dir(spark, "test-stream-ingest"))
+    source = f"{work}/source"
+    os.makedirs(source)
+    lines = spark.read.parquet(f"{data_root()}/sf0.01/export_lines.parquet")
+    files = sorted(r["export_file"] for r in lines.select("export_file").distinct().collect())
+    for i, f in enumerate(files):
+        land(lines.filter(F.col("export_file") == f), source, i)
+        ingest.stream_ingest(spark, source, f"{work}/bugs", f"{work}/rejects", f"{work}/cp", glob="slice-*.parquet")
+    ingest.stream_ingest(spark, source, f"{work}/bugs", f"{work}/rejects", f"{work}/cp", glob="slice-*.parquet")
+    parsed = parse_lines(lines)
+    want = accepted_rows(parsed).select(*[c.name for c in ACCEPTED_SCHEMA.fields])
+    got = ingest.read_ingested(spark, f"{work}/bugs").select(*want.columns)
+    assert canon(got.collect()) == canon(want.collect())
+    assert canon(ingest.read_quarantine(spark, f"{work}/rejects").collect()) == canon(rejected_lines(parsed).collect())
+
+
+def test_profile_refresh_touches_only_new_datasets(spark):
+    from bugscope.operators.language import train
+    from bugscope.plans.profile import dataset_profile, read_store, write_profile
+    from bugscope.streaming import refresh
+
+    from tests.rows import lexicon
+
+    work = local(fresh_dir(spark, "test-refresh"))
+    source = f"{work}/source"
+    os.makedirs(source)
+    rows = spark.read.parquet(f"{data_root()}/sf0.001/bug_rows.parquet")
+    model = train(spark.createDataFrame(
+        [("en", "the window does not open"), ("it", "la finestra non si apre")], "lang string, text string"))
+    store = f"{work}/store"
+    # A dataset that the stream never touches must survive unchanged.
+    other = rows.filter(F.col("export_file").contains("tern")).withColumn("export_file", F.lit("kept.csv"))
+    write_profile(dataset_profile(other, lexicon(spark), model), store)
+    kept_before = read_store(spark, store).filter(F.col("dataset") == "kept").drop("written_at").collect()
+    _, parts = slices(spark, 2)
+    for i, part in enumerate(parts):
+        land(part, source, i)
+        refresh.stream_profile_refresh(spark, source, f"{work}/bugs", store, f"{work}/cp", lexicon(spark), model,
+                                       glob="slice-*.parquet")
+    got = read_store(spark, store).drop("written_at")
+    want = dataset_profile(rows, lexicon(spark), model).select("family", F.col("metric").alias("qualifier"), "key", "n", "dataset")
+    assert canon(got.filter(F.col("dataset") != "kept").select(*want.columns).collect()) == canon(want.collect())
+    assert canon(got.filter(F.col("dataset") == "kept").collect()) == canon(kept_before)
