@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bugscope import functions as fx
 from bugscope.operators import counts, mentions, people, vocabulary
+from bugscope.operators.graph import function_clusters
 from bugscope.operators.ranking import top_per_group
 from bugscope.operators.rows import profiled_rows, with_dataset
+from bugscope.session import shared_root
 from bugscope.sources.tables import read_bug_rows, read_name_lexicon
 from bugscope import rules
 
@@ -139,10 +142,8 @@ def approx_changed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def function_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Function names clustered by co-mention over all datasets."""
-    from bugscope.operators.graph import function_clusters
-    from bugscope.session import shared_root
-
+    """Function names clustered by co-mention over all datasets. The rounds
+    checkpoint into the shared folder, which this makes sure is set."""
     shared_root(spark)
     return function_clusters(_rows(spark, folder))
 
@@ -159,76 +160,89 @@ def project_fields(spark: SparkSession, folder: str) -> DataFrame:
 def summary_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text the summary metrics read: lower-cased, untrimmed, rows with a
     NULL or empty summary left out."""
-    from bugscope.functions import summary_text as text
-
-    return _rows(spark, folder).select("dataset", "bug_id", text("summary").alias("text")).filter(F.col("text").isNotNull())
+    return _rows(spark, folder).select("dataset", "bug_id", fx.summary_text("summary").alias("text")).filter(
+        F.col("text").isNotNull()
+    )
 
 
 def status_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each row counts as open, closed and fixed."""
-    from bugscope.functions import is_closed, is_fixed, is_open
-
     return _rows(spark, folder).select(
-        "dataset", "bug_id", is_open().alias("is_open"), is_closed().alias("is_closed"), is_fixed().alias("is_fixed")
+        "dataset", "bug_id", fx.is_open().alias("is_open"), fx.is_closed().alias("is_closed"),
+        fx.is_fixed().alias("is_fixed"),
     )
 
 
 def keyword_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each row falls in each keyword category."""
-    from bugscope.functions import category_flags
-    from bugscope.functions import summary_text as text
-
-    rows = _rows(spark, folder).select("dataset", "bug_id", text("summary").alias("text"))
-    flags = category_flags(F.col("text"))
+    rows = _rows(spark, folder).select("dataset", "bug_id", fx.summary_text("summary").alias("text"))
+    flags = fx.category_flags(F.col("text"))
     return rows.select("dataset", "bug_id", *[c.alias(name) for name, c in flags.items()])
 
 
 def changed_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Year and two-digit wall-clock hour of each row's last change."""
-    from bugscope.functions import hour_key, year_key
-
-    return _rows(spark, folder).select("dataset", "bug_id", year_key().alias("year"), hour_key().alias("hour"))
+    return _rows(spark, folder).select("dataset", "bug_id", fx.year_key().alias("year"), fx.hour_key().alias("hour"))
 
 
 def assignee_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (dataset, assignee, token): runs of a-z in each login."""
-    from bugscope.functions import name_tokens
-
-    people_ = _rows(spark, folder).filter(F.col("assignee").isNotNull()).select("dataset", "assignee").distinct()
-    return people_.select("dataset", "assignee", F.explode(name_tokens("assignee")).alias("token"))
+    logins = _rows(spark, folder).filter(F.col("assignee").isNotNull()).select("dataset", "assignee").distinct()
+    return logins.select("dataset", "assignee", F.explode(fx.name_tokens("assignee")).alias("token"))
 
 
 def summary_words(spark: SparkSession, folder: str) -> DataFrame:
     """The words of each row's summary that the vocabulary keeps, in order."""
-    from bugscope.functions import summary_words as words
-
-    return _rows(spark, folder).select("dataset", "bug_id", words("summary").alias("words")).filter(
+    return _rows(spark, folder).select("dataset", "bug_id", fx.summary_words("summary").alias("words")).filter(
         F.col("words").isNotNull()
     )
 
 
-def _scalar(metric: str):
-    """(dataset, n) for one column of the status or category counts."""
-    def query(spark: SparkSession, folder: str) -> DataFrame:
-        rows = _rows(spark, folder)
-        source = counts.category_counts(rows) if metric in rules.CATEGORY_KEYWORDS else counts.status_counts(rows)
-        return source.select("dataset", F.col(metric).alias("n"))
-
-    query.__name__ = f"{metric}_count"
-    query.__module__ = __name__
-    query.__doc__ = f"Per dataset, the {metric} count of the profile."
-    return query
-
-
-total_count = _scalar("total")
-fixed_count = _scalar("fixed")
-open_count = _scalar("open")
-closed_count = _scalar("closed")
-invalid_count = _scalar("invalid")
-security_count = _scalar("security")
-memory_count = _scalar("memory")
-io_count = _scalar("io")
-network_count = _scalar("network")
+def _status(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return counts.status_counts(_rows(spark, folder)).select("dataset", F.col(column).alias("n"))
+
+
+def _category(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return counts.category_counts(_rows(spark, folder)).select("dataset", F.col(column).alias("n"))
+
+
+def total_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per dataset."""
+    return _status(spark, folder, "total")
+
+
+def fixed_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows resolved FIXED per dataset, whatever the status."""
+    return _status(spark, folder, "fixed")
+
+
+def open_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _status(spark, folder, "open")
+
+
+def closed_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _status(spark, folder, "closed")
+
+
+def invalid_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed minus fixed per dataset; may be negative."""
+    return _status(spark, folder, "invalid")
+
+
+def security_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _category(spark, folder, "security")
+
+
+def memory_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _category(spark, folder, "memory")
+
+
+def io_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _category(spark, folder, "io")
+
+
+def network_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _category(spark, folder, "network")
 
 
 def product_words(spark: SparkSession, folder: str) -> DataFrame:
