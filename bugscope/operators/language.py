@@ -84,19 +84,19 @@ def train(labelled: DataFrame) -> LanguageModel:
     of numbers bounded by the number of languages, come back to the driver.
     """
     grams = labelled.select("lang", F.explode(text_grams(F.col("text"))).alias("gram"))
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
-    stats = (
-        counts.groupBy("lang").agg(F.sum("c").alias("grams"))
-        .join(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")), "lang")
-        .collect()
+    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
+    per_lang = counts.groupBy("lang").agg(F.sum("c").alias("grams"), F.lit(0).cast("long").alias("docs")).unionByName(
+        labelled.groupBy("lang").agg(F.lit(0).cast("long").alias("grams"), F.count(F.lit(1)).alias("docs"))
     )
-    languages = tuple(sorted(r["lang"] for r in stats))
+    stats = per_lang.groupBy("lang").agg(F.sum("grams").alias("grams"), F.sum("docs").alias("docs")).collect()
+    languages = tuple(sorted(r["lang"] for r in stats if r["grams"] > 0))
     totals = {r["lang"]: r["grams"] for r in stats}
     docs = {r["lang"]: r["docs"] for r in stats}
     wide = counts.groupBy("gram").pivot("lang", list(languages)).agg(F.first("c"))
     wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
     vocabulary = wide.count()
-    all_docs = sum(docs.values())
+    counts.unpersist()
+    all_docs = sum(docs[x] for x in languages)
     priors = tuple(int(round(SCALE * math.log(docs[x] / all_docs))) for x in languages)
     denominators = [totals[x] + vocabulary for x in languages]
     unseen = tuple(int(round(SCALE * math.log(1.0 / d))) for d in denominators)

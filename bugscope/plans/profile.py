@@ -95,12 +95,23 @@ def lexicon_count(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def dataset_profile(bug_rows: DataFrame, lexicon: DataFrame, model: language.LanguageModel) -> DataFrame:
-    """All 17 metrics of every dataset in ``bug_rows`` as
-    ``(dataset, family, metric, key, n)``; ``key`` is NULL for scalars."""
-    # The entry counts feed four consumers; persisting them keeps the rows
-    # scanned once. They are small: one row per dataset and distinct key.
-    entries = metric_entries(bug_rows).persist(StorageLevel.MEMORY_AND_DISK)
+def language_entries(bug_rows: DataFrame, model: language.LanguageModel) -> DataFrame:
+    """``(dataset, metric, key, n)`` for the language histogram."""
+    return language.count_by_language(model, profiled_rows(bug_rows)).select(
+        "dataset", F.lit("bugs_languages").alias("metric"), "key", "n"
+    )
+
+
+def profile_entries(bug_rows: DataFrame, model: language.LanguageModel) -> DataFrame:
+    """Every count the profile is made of. They are all sums over rows, so
+    the entries of two sets of rows add up to the entries of their union;
+    only the lexicon count is derived later, from the assignee keys."""
+    return metric_entries(bug_rows).unionByName(language_entries(bug_rows, model))
+
+
+def profile_from_entries(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The 17 metrics as ``(dataset, family, metric, key, n)`` from entry
+    counts; ``key`` is NULL for scalars and every dataset gets all ten."""
     datasets = entries.select("dataset").distinct()
     counted = entries.filter(F.col("key").isNull() & (F.col("metric") != SEEN)).groupBy("dataset").pivot(
         "metric", ["tot_bugs", "bugs_fixed", "bugs_open", "bugs_closed", *CATEGORY_METRICS.values()]
@@ -116,13 +127,19 @@ def dataset_profile(bug_rows: DataFrame, lexicon: DataFrame, model: language.Lan
         for m in rules.SCALAR_METRICS
     ])))
     histograms = entries.filter(F.col("key").isNotNull())
-    languages = language.count_by_language(model, profiled_rows(bug_rows)).select(
-        "dataset", F.lit("bugs_languages").alias("metric"), "key", "n"
-    )
-    metrics = scalars.unionByName(histograms).unionByName(languages)
+    metrics = scalars.unionByName(histograms)
     return metrics.select("dataset", _family(F.col("metric")).alias("family"), "metric", "key", F.col("n").cast("long"))
 
 
+def dataset_profile(bug_rows: DataFrame, lexicon: DataFrame, model: language.LanguageModel) -> DataFrame:
+    """All 17 metrics of every dataset in ``bug_rows`` as
+    ``(dataset, family, metric, key, n)``; ``key`` is NULL for scalars."""
+    # The entry counts feed four consumers; persisting them keeps the rows
+    # scanned once. They are small: one row per dataset and distinct key.
+    entries = profile_entries(bug_rows, model).persist(StorageLevel.MEMORY_AND_DISK)
+    return profile_from_entries(entries, lexicon)
+
+
 def as_store_rows(profile: DataFrame) -> DataFrame:
     """Profile rows in the store's layout, all stamped with one write time."""
     return profile.select(

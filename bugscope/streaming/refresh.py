@@ -4,31 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bugscope.operators.language import LanguageModel
-from bugscope.operators.rows import with_dataset
-from bugscope.plans.profile import dataset_profile, write_profile
+from bugscope.plans.profile import profile_entries, profile_from_entries, write_profile
 from bugscope.sources.tables import BUG_ROWS_SCHEMA
+from bugscope.sources.writers import stage
 from bugscope.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
 
+ENTRY_SCHEMA = T.StructType([
+    T.StructField("metric", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("dataset", T.StringType()),
+])
 
-def stream_profile_refresh(spark: SparkSession, source: str, bugs: str, store: str, checkpoint: str,
+
+def latest_totals(spark: SparkSession, entries: str, datasets: list[str], before: int) -> DataFrame:
+    """The running entry counts of ``datasets`` as of the last batch before
+    ``before`` that touched each of them."""
+    log = read_batches(spark, entries, ENTRY_SCHEMA).filter(
+        F.col("dataset").isin(datasets) & (F.col("batch_id") < before)
+    )
+    newest = log.groupBy("dataset").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(F.broadcast(newest), ["dataset", "batch_id"], "left_semi").drop("batch_id")
+
+
+def stream_profile_refresh(spark: SparkSession, source: str, entries: str, store: str, checkpoint: str,
                            lexicon: DataFrame, model: LanguageModel, glob: str = "*.parquet",
                            max_files: int | None = None) -> None:
-    """For each batch of slices: add them to the bug table ``bugs``
-    (partitioned by dataset), re-profile only the datasets they touch from
-    all their rows so far, and replace those datasets in ``store``.
+    """For each batch of slices, re-profile only the datasets they touch and
+    replace those datasets in ``store``.
 
-    A replayed batch overwrites its own rows in ``bugs`` and recomputes the
-    same profiles, so a restart changes nothing."""
+    Every profile metric is a sum over rows, except the lexicon count, which
+    is read off the assignee histogram. So a batch does not rescan earlier
+    slices: it counts its own rows, adds the running counts its datasets had
+    after their last batch, writes the new running counts under its batch id
+    in ``entries`` and derives the profile from them. The work per batch grows
+    with the slices and the touched datasets' distinct keys, not with the
+    history. A replayed batch starts again from the same earlier counts and
+    overwrites its own output, so a restart changes nothing."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        slices = with_dataset(df)
-        write_batch(slices, bugs, batch_id, ("dataset",))
-        touched = [r["dataset"] for r in slices.select("dataset").distinct().collect()]
+        fresh = stage(spark, profile_entries(df, model), f"{entries}-staging/{batch_id}/fresh")
+        touched = [r["dataset"] for r in fresh.select("dataset").distinct().collect()]
         if not touched:
             return
-        history = read_batches(spark, bugs, BUG_ROWS_SCHEMA.add("dataset", "string")).filter(F.col("dataset").isin(touched))
-        profile = dataset_profile(history.drop("batch_id", "dataset"), lexicon, model)
-        write_profile(profile, store)
+        before = latest_totals(spark, entries, touched, batch_id)
+        totals = before.unionByName(fresh).groupBy("dataset", "metric", "key").agg(F.sum("n").cast("long").alias("n"))
+        write_batch(totals, entries, batch_id, ("dataset",))
+        current = read_batches(spark, entries, ENTRY_SCHEMA).filter(
+            F.col("dataset").isin(touched) & (F.col("batch_id") == batch_id)
+        ).drop("batch_id")
+        write_profile(profile_from_entries(current, lexicon), store)
 
     run_until_caught_up(file_stream(spark, source, BUG_ROWS_SCHEMA, glob, max_files), checkpoint, batch)

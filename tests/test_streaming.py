@@ -137,7 +137,7 @@ def test_profile_refresh_touches_only_new_datasets(spark):
     _, parts = slices(spark, 2)
     for i, part in enumerate(parts):
         land(part, source, i)
-        refresh.stream_profile_refresh(spark, source, f"{work}/bugs", store, f"{work}/cp", lexicon(spark), model,
+        refresh.stream_profile_refresh(spark, source, f"{work}/entries", store, f"{work}/cp", lexicon(spark), model,
                                        glob="slice-*.parquet")
     got = read_store(spark, store).drop("written_at")
     want = dataset_profile(rows, lexicon(spark), model).select("family", F.col("metric").alias("qualifier"), "key", "n", "dataset")
