@@ -118,9 +118,11 @@ def category_shares(latest: DataFrame) -> DataFrame:
 def lexicon_user_share(latest: DataFrame) -> DataFrame:
     """Summed lexicon-matched assignees over the distinct assignees of all
     datasets; a person matched in several datasets counts once per dataset."""
-    matched = _scalar_sums(latest, ("italian_users",)).select(F.col("italian_users").alias("matched"))
-    people = global_assignee_count(latest).select(F.col("n").alias("assignees"))
-    return matched.crossJoin(people).select("matched", "assignees", pct("matched", "assignees").alias("pct"))
+    relevant = latest.filter(F.col("metric").isin("italian_users", "bugs_per_user"))
+    return relevant.agg(
+        F.coalesce(F.sum(F.when(F.col("metric") == "italian_users", F.col("n"))), F.lit(0)).cast("long").alias("matched"),
+        F.count_distinct(F.when(F.col("metric") == "bugs_per_user", F.col("key"))).alias("assignees"),
+    ).select("matched", "assignees", pct("matched", "assignees").alias("pct"))
 
 
 def ranked_by_count(histograms: DataFrame, partitions: int | None = None) -> DataFrame:
