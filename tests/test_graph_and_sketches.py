@@ -1,5 +1,6 @@
 """Clusters against a brute-force union-find, and sketches against exact counts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from bugscope.operators.graph import function_clusters
@@ -50,23 +51,26 @@ def test_clusters_on_small_rows(spark):
     assert got == brute_force_clusters(summaries)
 
 
-def test_clusters_on_table(spark):
-    folder = f"{data_root()}/sf0.001"
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_clusters_on_table(spark, scale):
+    folder = f"{data_root()}/{scale}"
     rows = profiled_rows(read_bug_rows(spark, folder))
     summaries = [r["summary"] for r in rows.select("summary").collect()]
     got = {r["function"]: (r["cluster"], r["size"]) for r in profiling.function_cooccurrence_components(spark, folder).collect()}
     assert got == brute_force_clusters(summaries)
 
 
-def test_approx_distinct_within_five_percent(spark):
-    rows = profiled_rows(read_bug_rows(spark, f"{data_root()}/sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, scale):
+    rows = profiled_rows(read_bug_rows(spark, f"{data_root()}/{scale}"))
     exact = {r["dataset"]: r["n"] for r in rows.groupBy("dataset").agg(F.count_distinct("assignee").alias("n")).collect()}
     for r in approx_distinct_assignees(rows).collect():
         assert abs(r["assignees"] - exact[r["dataset"]]) <= 0.05 * exact[r["dataset"]]
 
 
-def test_approx_top_functions_bounds(spark):
-    rows = profiled_rows(read_bug_rows(spark, f"{data_root()}/sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_top_functions_bounds(spark, scale):
+    rows = profiled_rows(read_bug_rows(spark, f"{data_root()}/{scale}"))
     exact = {}
     for r in count_by_function(rows).collect():
         exact.setdefault(r["dataset"], {})[r["key"]] = r["n"]
@@ -89,12 +93,13 @@ def test_approx_top_functions_bounds(spark):
         assert [r["rank"] for r in sorted(returned, key=lambda r: r["rank"])] == list(range(1, len(returned) + 1))
 
 
-def test_quartiles_rank_error(spark):
-    rows = profiled_rows(read_bug_rows(spark, f"{data_root()}/sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quartiles_rank_error(spark, scale):
+    rows = profiled_rows(read_bug_rows(spark, f"{data_root()}/{scale}"))
     values = {}
     for r in rows.select("dataset", "changed").collect():
         values.setdefault(r["dataset"], []).append(r["changed"])
-    for r in profiling.approx_changed_quantiles(spark, f"{data_root()}/sf0.01").collect():
+    for r in profiling.approx_changed_quantiles(spark, f"{data_root()}/{scale}").collect():
         v = values[r["dataset"]]
         at_most = sum(1 for x in v if x <= r["changed"]) / len(v)
         below = sum(1 for x in v if x < r["changed"]) / len(v)

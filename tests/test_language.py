@@ -1,13 +1,16 @@
 """Language identification: held-out accuracy and invariances."""
 
+import pytest
+
 from bugscope.operators import language
 from bugscope.plans import language as plans
 
 from tests.conftest import data_root
 
 
-def test_held_out_accuracy(spark):
-    acc = plans.language_accuracy(spark, f"{data_root()}/sf0.01").collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_held_out_accuracy(spark, scale):
+    acc = plans.language_accuracy(spark, f"{data_root()}/{scale}").collect()
     assert {r["lang"] for r in acc} == {"en", "it", "de", "fr", "es"}
     assert all(r["accuracy"] >= 0.95 for r in acc), acc
 

@@ -11,7 +11,8 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-FOLDER = lambda: f"{data_root()}/sf0.001"
+def small_folder() -> str:
+    return f"{data_root()}/sf0.001"
 
 
 @pytest.mark.parametrize("query", [
@@ -19,29 +20,29 @@ FOLDER = lambda: f"{data_root()}/sf0.001"
     profiling.lexicon_user_count, quality.late_rows, state.current_status_counts, store.top_k,
 ])
 def test_no_python_in_plans(spark, query):
-    plan = plan_of(query(spark, FOLDER()))
+    plan = plan_of(query(spark, small_folder()))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
 def test_filter_and_columns_reach_the_scan(spark):
-    plan = plan_of(profiling.status_counts(spark, FOLDER()))
+    plan = plan_of(profiling.status_counts(spark, small_folder()))
     assert "PushedFilters: [IsNotNull(changed)]" in plan
     assert "ReadSchema: struct<export_file:string,status:string,resolution:string,changed:timestamp_ntz>" in plan
 
 
 def test_lexicon_is_broadcast(spark):
-    df = profiling.lexicon_user_count(spark, FOLDER())
+    df = profiling.lexicon_user_count(spark, small_folder())
     df.collect()
     assert "BroadcastHashJoin" in plan_of(df)
 
 
 def test_top_k_limits_each_group_before_the_shuffle(spark):
-    df = profiling.top_products_per_dataset(spark, FOLDER())
+    df = profiling.top_products_per_dataset(spark, small_folder())
     df.collect()
     assert "WindowGroupLimit" in plan_of(df)
 
 
 def test_language_scoring_joins_broadcast_profiles(spark):
-    df = language.count_by_language(spark, FOLDER())
+    df = language.count_by_language(spark, small_folder())
     df.collect()
     assert "BroadcastHashJoin" in plan_of(df)
