@@ -25,7 +25,7 @@ def assignee_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def lexicon_matches(rows: DataFrame, lexicon: DataFrame, prepared: bool = False) -> DataFrame:
+def lexicon_matches(rows: DataFrame, lexicon: DataFrame, prepared: bool = False, fold_case: bool = False) -> DataFrame:
     """Assignees with at least one login token equal to a lexicon entry.
 
     The rows are first reduced to distinct (dataset, assignee); only those are
@@ -33,9 +33,12 @@ def lexicon_matches(rows: DataFrame, lexicon: DataFrame, prepared: bool = False)
     once its size is checked. Returns dataset, assignee, the sorted matching
     tokens as ``names`` and the assignee's row count as ``bugs``. With
     ``prepared``, ``rows`` already holds one row per (dataset, assignee).
+    With ``fold_case``, logins are lower-cased before they are split, so
+    ``Giulia`` gives ``giulia`` instead of ``iulia``.
     """
     people = rows.select("dataset", "assignee", F.lit(None).cast("long").alias("bugs")) if prepared else assignee_rows(rows)
-    tokens = people.select("dataset", "assignee", "bugs", F.explode(name_tokens("assignee")).alias("token"))
+    login = F.lower("assignee") if fold_case else F.col("assignee")
+    tokens = people.select("dataset", "assignee", "bugs", F.explode(name_tokens(login)).alias("token"))
     matched = tokens.join(bounded_broadcast(lexicon_tokens(lexicon)), "token", "left_semi")
     return matched.groupBy("dataset", "assignee").agg(
         F.array_sort(F.collect_list("token")).alias("names"),
@@ -43,10 +46,10 @@ def lexicon_matches(rows: DataFrame, lexicon: DataFrame, prepared: bool = False)
     )
 
 
-def lexicon_user_count(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+def lexicon_user_count(rows: DataFrame, lexicon: DataFrame, fold_case: bool = False) -> DataFrame:
     """Distinct lexicon-matched assignees per dataset, zero included."""
     datasets = rows.select("dataset").distinct()
-    counted = lexicon_matches(rows, lexicon).groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
+    counted = lexicon_matches(rows, lexicon, fold_case=fold_case).groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
     return datasets.join(counted, "dataset", "left").select("dataset", F.coalesce("n", F.lit(0)).alias("n"))
 
 

@@ -118,6 +118,12 @@ def test_lexicon_matching_tokenizes_without_lower_casing(spark):
     assert ("alpha", "Giulia@example.org") not in names
 
 
+def test_lexicon_matching_with_folded_case(spark):
+    rows = profiled_rows(bug_rows(spark))
+    got = by_dataset(people.lexicon_user_count(rows, lexicon(spark), fold_case=True), "n")
+    assert got == {"alpha": (3,), "beta": (2,)}
+
+
 def test_empty_dataset_still_gets_zero(spark):
     rows = profiled_rows(bug_rows(spark))
     assert by_dataset(people.lexicon_user_count(rows, spark.createDataFrame([], "token string")), "n") == {
