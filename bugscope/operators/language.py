@@ -54,8 +54,8 @@ def text_grams(text: Column, sizes: Sequence[int] = GRAM_SIZES) -> Column:
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model: the sorted language codes, the per-language log priors
-    and unseen-gram weights, and the profile table ``(gram, weights)`` whose
-    array is aligned with ``languages``."""
+    and unseen-gram weights, and the profile table ``(gram, w0, w1, ...)``
+    with one weight column per language, in the order of ``languages``."""
 
     languages: tuple[str, ...]
     priors: tuple[int, ...]
@@ -64,7 +64,9 @@ class LanguageModel:
 
     def long_profiles(self) -> DataFrame:
         """The profile as ``(lang, gram, weight)`` rows."""
-        entries = F.arrays_zip(F.array(*[F.lit(x) for x in self.languages]).alias("lang"), F.col("weights").alias("weight"))
+        entries = F.array(*[
+            F.struct(F.lit(x).alias("lang"), F.col(f"w{i}").alias("weight")) for i, x in enumerate(self.languages)
+        ])
         return self.profiles.select("gram", F.inline(entries)).select("lang", "gram", "weight")
 
 
@@ -100,11 +102,11 @@ def train(labelled: DataFrame) -> LanguageModel:
     priors = tuple(int(round(SCALE * math.log(docs[x] / all_docs))) for x in languages)
     denominators = [totals[x] + vocabulary for x in languages]
     unseen = tuple(int(round(SCALE * math.log(1.0 / d))) for d in denominators)
-    weights = F.array(*[
-        F.round(F.lit(float(SCALE)) * F.log((F.coalesce(F.col(x), F.lit(0)) + 1) / F.lit(float(d)))).cast("long")
-        for x, d in zip(languages, denominators)
-    ])
-    profiles = wide.select("gram", weights.alias("weights"))
+    weights = [
+        F.round(F.lit(float(SCALE)) * F.log((F.coalesce(F.col(x), F.lit(0)) + 1) / F.lit(float(d)))).cast("long").alias(f"w{i}")
+        for i, (x, d) in enumerate(zip(languages, denominators))
+    ]
+    profiles = wide.select("gram", *weights)
     return LanguageModel(languages, priors, unseen, profiles)
 
 
@@ -123,14 +125,17 @@ def score(model: LanguageModel, texts: DataFrame, keys: Sequence[str], text_col:
     has no letter are absent from the result."""
     grams = texts.select(*keys, *carry, F.explode(text_grams(F.col(text_col))).alias("gram"))
     joined = grams.join(bounded_broadcast(model.profiles), "gram", "left")
-    unseen = F.array(*[F.lit(v) for v in model.unseen])
-    w = F.coalesce(F.col("weights"), unseen)
     n = len(model.languages)
     summed = joined.groupBy(*keys).agg(
         *[F.first(c).alias(c) for c in carry],
-        *[F.sum(w[i]).alias(f"s{i}") for i in range(n)],
+        F.count_if(F.col("w0").isNull()).alias("unseen"),
+        *[F.sum(f"w{i}").alias(f"s{i}") for i in range(n)],
     )
-    scores = F.array(*[F.col(f"s{i}") + F.lit(model.priors[i]) for i in range(n)])
+    # Grams never seen in training weigh the smoothing floor of each language.
+    scores = F.array(*[
+        F.coalesce(F.col(f"s{i}"), F.lit(0)) + F.col("unseen") * F.lit(model.unseen[i]) + F.lit(model.priors[i])
+        for i in range(n)
+    ])
     return summed.select(*keys, *carry, best_language(scores, model.languages).alias("lang"))
 
 
