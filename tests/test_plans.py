@@ -1,5 +1,8 @@
 """Physical plans: built-in expressions only, pushed-down filters, broadcast and bounded top-k."""
 
+import contextlib
+import io
+
 import pytest
 
 from bugscope.plans import language, profiling, quality, state, store
@@ -8,7 +11,12 @@ from tests.conftest import data_root
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it (the final adaptive plan once
+    the DataFrame has run)."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def small_folder() -> str:
