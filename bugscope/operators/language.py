@@ -38,7 +38,7 @@ def letters_only(text: Column) -> Column:
     on each side; NULL when the text holds no letter."""
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
     trimmed = F.regexp_replace(words, r"^ +| +$", "")
-    return F.when(trimmed != "", F.concat(F.lit(" "), trimmed, F.lit(" ")))
+    return F.when(text.rlike(r"\p{L}"), F.concat(F.lit(" "), trimmed, F.lit(" ")))
 
 
 def text_grams(text: Column, sizes: Sequence[int] = GRAM_SIZES) -> Column:

@@ -19,9 +19,10 @@ def test_case_and_letters(spark):
     model = plans.trained_model(spark, f"{data_root()}/sf0.01")
     # Made-up texts: the same sentence in two cases, digits only, and punctuation only.
     texts = spark.createDataFrame(
-        [(1, "Il programma si chiude quando salvo"), (2, "IL PROGRAMMA SI CHIUDE QUANDO SALVO"), (3, "12345"), (4, "()"), (5, None)],
+        [(1, "Il programma si chiude quando salvo"), (2, "IL PROGRAMMA SI CHIUDE QUANDO SALVO"), (3, "12345"), (4, "()"), (5, None),
+         (6, "\u0301\u0301 42")],
         "sample_id long, text string",
     )
     got = {r["sample_id"]: r["lang"] for r in language.detect(model, texts, ["sample_id"]).collect()}
     assert got[1] == got[2] == "it"
-    assert got[3] is None and got[4] is None and got[5] is None
+    assert got[3] is None and got[4] is None and got[5] is None and got[6] is None
