@@ -16,7 +16,6 @@ from __future__ import annotations
 import argparse
 import os
 
-from pyspark.errors import AnalysisException
 
 from bugscope.plans.ingest import ingest_lines
 from bugscope.plans.language import trained_model
@@ -25,17 +24,7 @@ from bugscope.plans.report import build_report, publish_report, with_labels
 from bugscope.session import build_session, fresh_dir
 from bugscope.sources.exports import read_export_files
 from bugscope.sources.tables import read_bug_rows, read_name_lexicon
-
-
-def _table_exists(spark, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path`` before."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-    return True
+from bugscope.sources.writers import table_exists
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -58,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "ingest":
         lines = read_export_files(spark, args.exports)
         ingest_lines(spark, lines, args.table, args.quarantine, fresh_dir(spark, "ingest-staging"),
-                     exists=_table_exists(spark, args.table))
+                     exists=table_exists(spark, args.table))
     elif args.job == "profile":
         model = trained_model(spark, args.tables)
         write_profile(dataset_profile(read_bug_rows(spark, args.tables), read_name_lexicon(spark, args.tables), model),

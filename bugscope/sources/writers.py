@@ -6,6 +6,7 @@ datasets present in the written DataFrame are replaced and all others stay.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,3 +33,14 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     its lineage; used before overwriting a table that ``df`` reads."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path`` before."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+    return True

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bugscope.operators import counts, mentions, quality
 from bugscope.operators.rows import profiled_rows
 from bugscope.operators.state import latest_state
+from bugscope.plans.state import read_current_state
 from bugscope.session import fresh_dir
 from bugscope.streaming import jobs
 
@@ -69,8 +70,8 @@ def test_current_state_and_daily_changes(spark):
         jobs.stream_current_state(spark, source, f"{work}/state", f"{work}/cp-state", glob="slice-*.parquet")
         jobs.stream_daily_changes(spark, source, f"{work}/daily", f"{work}/late", f"{work}/frontier",
                                   f"{work}/cp-daily", glob="slice-*.parquet")
-    state = latest_state(profiled_rows(rows), count_versions=False)
-    got = jobs.read_current_state(spark, f"{work}/state").select(*state.columns)
+    state = latest_state(profiled_rows(rows))
+    got = read_current_state(spark, f"{work}/state").select(*state.columns)
     assert canon(got.collect()) == canon(state.collect())
     marked = quality.mark_late(profiled_rows(rows))
     daily = marked.filter(~F.col("late")).groupBy("dataset", F.to_date("changed").alias("day")).count()
