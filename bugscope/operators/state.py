@@ -34,12 +34,6 @@ def source_key() -> Column:
     return F.concat_ws("@", F.col("export_file"), F.col("fetched_at").cast("string"))
 
 
-def slice_states(rows: DataFrame) -> DataFrame:
-    """Bug rows reduced to one state row per (dataset, bug_id), carrying a map
-    from slice to its row count so that merges can stay idempotent."""
-    return merge_states(None, rows)
-
-
 def merge_states(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` bug rows into ``current`` states.
 
@@ -47,7 +41,9 @@ def merge_states(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     older slice arriving late never overwrites a newer state. Each state keeps
     ``sources``, the row count of every slice (export file and fetch time) that
     contributed to it; counts of the same slice are combined with ``max``, so
-    applying a slice twice changes nothing, and ``versions`` is their sum.
+    applying a slice twice changes nothing, and ``versions`` is their sum. A
+    slice is all rows downloaded together (one export file and fetch time) and
+    is expected to arrive in one piece.
     Both steps are hash aggregates with map-side partial aggregation.
     """
     state = F.struct("changed", "fetched_at", *STATE_COLUMNS)
