@@ -74,3 +74,14 @@ def test_runs_versions_and_incomplete_datasets(spark):
     assert incomplete == {"a": (dt.datetime(2017, 1, 1, 0, 10), 14), "b": (None, 17)}
     view = ops.consistent_view(store).collect()
     assert len(view) == 17 and {r["n"] for r in view} == {1}
+
+
+def test_dataset_without_change_times_gets_zero_scalars(spark):
+    from tests.rows import FETCHED
+
+    # A made-up export whose only row lacks a change time.
+    extra = [(1, "empty.csv", "p", "c", "pat", "NEW", None, "heap", None, FETCHED)]
+    profile = dataset_profile(bug_rows(spark, extra), lexicon(spark), tiny_model(spark))
+    rows = profile.filter(F.col("dataset") == "empty").collect()
+    assert sorted(r["metric"] for r in rows) == sorted(rules.SCALAR_METRICS)
+    assert all(r["n"] == 0 and r["key"] is None for r in rows)
