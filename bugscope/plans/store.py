@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.operators import store
-from bugscope.plans.profile import STORE_SCHEMA, read_store
+from bugscope.operators.joins import bounded_broadcast
+from bugscope.operators.rows import with_dataset
+from bugscope.plans.language import trained_model
+from bugscope.plans.profile import STORE_SCHEMA, dataset_profile, read_store, write_profile
 from bugscope.session import fresh_dir
-from bugscope.sources.tables import read_stored_metrics
-from bugscope.sources.writers import write_by_dataset
+from bugscope.sources.tables import read_bug_rows, read_name_lexicon, read_stored_metrics
+from bugscope.sources.writers import stage, write_by_dataset
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +75,28 @@ def top_cross_dataset_assignees(spark: SparkSession, folder: str) -> DataFrame:
     return store.top_cross_dataset_assignees(_latest(spark, folder))
 
 
+def rerun_incomplete(spark: SparkSession, store_path: str, incomplete: DataFrame, bug_rows: DataFrame,
+                     lexicon: DataFrame, model) -> None:
+    """Profile again the datasets listed in ``incomplete`` from their bug rows
+    and replace them in the store at ``store_path``. The list has one row per
+    dataset, so it is broadcast once its size is checked."""
+    wanted = bounded_broadcast(incomplete.select("dataset").distinct())
+    rows = with_dataset(bug_rows).join(wanted, "dataset", "left_semi").drop("dataset")
+    write_profile(dataset_profile(rows, lexicon, model), store_path)
+
+
 def store_incomplete_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return store.incomplete_runs(read_stored_metrics(spark, folder))
+    """Datasets whose latest run stopped early. The list is written once in the
+    shared folder, then fed to a rerun of the profiling job over a store made
+    from the stored metrics; the written list is returned."""
+    work = fresh_dir(spark, "incomplete-runs")
+    raw = read_stored_metrics(spark, folder)
+    listed = stage(spark, store.incomplete_runs(raw), f"{work}/list")
+    store_path = f"{work}/store"
+    write_by_dataset(raw.select(*[f.name for f in STORE_SCHEMA.fields]), store_path)
+    rerun_incomplete(spark, store_path, listed, read_bug_rows(spark, folder), read_name_lexicon(spark, folder),
+                     trained_model(spark, folder))
+    return listed
 
 
 def store_consistent_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,3 +85,23 @@ def test_dataset_without_change_times_gets_zero_scalars(spark):
     rows = profile.filter(F.col("dataset") == "empty").collect()
     assert sorted(r["metric"] for r in rows) == sorted(rules.SCALAR_METRICS)
     assert all(r["n"] == 0 and r["key"] is None for r in rows)
+
+
+def test_incomplete_dataset_is_profiled_again(spark):
+    from bugscope.plans.store import rerun_incomplete
+    from bugscope.sources.writers import write_by_dataset
+
+    # A made-up store where "alpha" stopped after two metrics and "beta" is complete.
+    stopped = [cell("alpha", q, None, 1, 0) for q in rules.ALL_METRICS[:2]]
+    full = [cell("beta", q, None if q in rules.SCALAR_METRICS else "k", 1, 0) for q in rules.ALL_METRICS]
+    raw = spark.createDataFrame(stopped + full, STORED_METRICS_SCHEMA)
+    path = f"{fresh_dir(spark, 'test-rerun')}/store"
+    write_by_dataset(raw.select("family", "qualifier", "key", "n", "written_at", "dataset"), path)
+    incomplete = ops.incomplete_runs(raw)
+    assert [r["dataset"] for r in incomplete.collect()] == ["alpha"]
+    rerun_incomplete(spark, path, incomplete, bug_rows(spark), lexicon(spark), tiny_model(spark))
+    after = read_store(spark, path)
+    assert ops.incomplete_runs(after).count() == 0
+    assert after.filter((F.col("dataset") == "beta") & (F.col("n") == 1)).count() == 17
+    totals = {r["qualifier"]: r["n"] for r in after.filter((F.col("dataset") == "alpha") & F.col("key").isNull()).collect()}
+    assert totals["tot_bugs"] == 6
