@@ -31,20 +31,21 @@ def cooccurrence_edges(sets: DataFrame) -> DataFrame:
     return star.select(F.col("hub").alias("a"), F.col("name").alias("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     Iterative minimum-label propagation: each round every node takes the
     smallest label among itself and its neighbours, then jumps to its label's
     label, which roughly halves long chains. Each round is a pair of joins and
     aggregates on the node key; lineage is cut with ``checkpoint()`` in the
-    shared checkpoint folder, and the loop stops when no label changes. Only
-    the number of changed labels reaches the driver.
+    shared checkpoint folder. The loop runs until no label changes, with no
+    cap on rounds: a label only ever decreases, so it ends. Only the number
+    of changed labels reaches the driver.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels, both.b == labels.node).select(
             F.col("a").alias("node"), F.col("label").alias("offer"), F.lit(None).cast("string").alias("old")
         )
