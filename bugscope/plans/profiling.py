@@ -249,3 +249,25 @@ def product_words(spark: SparkSession, folder: str) -> DataFrame:
     """The product vocabulary in long form: distinct (dataset, product, word)
     rows, so a large vocabulary stays spread over many rows."""
     return vocabulary.product_words(_rows(spark, folder))
+
+
+def product_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per dataset, lower-cased product and year of last change, for
+    charts of each product's activity over time."""
+    product = F.coalesce(F.lower("product"), F.lit("")).alias("product")
+    return _rows(spark, folder).groupBy("dataset", product, fx.year_key().alias("year")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def assignee_load_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per exact assignee and year of last change over all datasets, with
+    the number of datasets involved, to follow how triage load moves."""
+    per_dataset = (
+        _rows(spark, folder).filter(F.col("assignee").isNotNull())
+        .groupBy("assignee", fx.year_key().alias("year"), "dataset")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_dataset.groupBy("assignee", "year").agg(
+        F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("datasets")
+    )
