@@ -17,4 +17,4 @@ c AS (
   UNION ALL SELECT 'network', network, total FROM s
   UNION ALL SELECT 'others', total - security - memory - io - network, total FROM s
 )
-SELECT category, n::BIGINT AS n, CASE WHEN total <> 0 THEN n * 100.0 / total END::DOUBLE AS pct FROM c
+SELECT category, n::BIGINT AS n, CASE WHEN total <> 0 THEN n::DOUBLE * 100.0 / total::DOUBLE END AS pct FROM c

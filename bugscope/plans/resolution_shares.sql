@@ -9,6 +9,6 @@ s AS (SELECT coalesce(sum(n) FILTER (WHERE metric = 'bugs_closed'), 0) AS closed
              coalesce(sum(n) FILTER (WHERE metric = 'bugs_fixed'), 0) AS fixed,
              coalesce(sum(n) FILTER (WHERE metric = 'bugs_invalid'), 0) AS invalid FROM latest)
 SELECT closed::BIGINT AS closed, fixed::BIGINT AS fixed, invalid::BIGINT AS invalid,
-       CASE WHEN closed <> 0 THEN fixed * 100.0 / closed END::DOUBLE AS fixed_pct,
-       CASE WHEN closed <> 0 THEN invalid * 100.0 / closed END::DOUBLE AS invalid_pct
+       CASE WHEN closed <> 0 THEN fixed::DOUBLE * 100.0 / closed::DOUBLE END AS fixed_pct,
+       CASE WHEN closed <> 0 THEN invalid::DOUBLE * 100.0 / closed::DOUBLE END AS invalid_pct
 FROM s

@@ -9,6 +9,6 @@ s AS (SELECT coalesce(sum(n) FILTER (WHERE metric = 'tot_bugs'), 0) AS total,
              coalesce(sum(n) FILTER (WHERE metric = 'bugs_open'), 0) AS open,
              coalesce(sum(n) FILTER (WHERE metric = 'bugs_closed'), 0) AS closed FROM latest)
 SELECT total::BIGINT AS total, open::BIGINT AS open, closed::BIGINT AS closed,
-       CASE WHEN total <> 0 THEN open * 100.0 / total END::DOUBLE AS open_pct,
-       CASE WHEN total <> 0 THEN closed * 100.0 / total END::DOUBLE AS closed_pct
+       CASE WHEN total <> 0 THEN open::DOUBLE * 100.0 / total::DOUBLE END AS open_pct,
+       CASE WHEN total <> 0 THEN closed::DOUBLE * 100.0 / total::DOUBLE END AS closed_pct
 FROM s
