@@ -98,16 +98,15 @@ def resolution_shares(latest: DataFrame) -> DataFrame:
     ).select("closed", "fixed", "invalid", pct("fixed", "closed").alias("fixed_pct"), pct("invalid", "closed").alias("invalid_pct"))
 
 
-CATEGORY_METRICS = {"security": "security_bugs", "memory": "memory_bugs", "io": "io_bugs", "network": "network_bugs"}
 
 
 def category_shares(latest: DataFrame) -> DataFrame:
     """Bugs per category and the remainder ``others`` (total minus the four,
     negative when categories overlap), as counts and shares of all bugs."""
-    sums = _scalar_sums(latest, ("tot_bugs", *CATEGORY_METRICS.values()))
-    others = F.col("tot_bugs") - sum((F.col(m) for m in CATEGORY_METRICS.values()), F.lit(0))
+    sums = _scalar_sums(latest, ("tot_bugs", *rules.CATEGORY_METRICS.values()))
+    others = F.col("tot_bugs") - sum((F.col(m) for m in rules.CATEGORY_METRICS.values()), F.lit(0))
     entries = F.array(
-        *[F.struct(F.lit(c).alias("category"), F.col(m).alias("n")) for c, m in CATEGORY_METRICS.items()],
+        *[F.struct(F.lit(c).alias("category"), F.col(m).alias("n")) for c, m in rules.CATEGORY_METRICS.items()],
         F.struct(F.lit("others").alias("category"), others.alias("n")),
     )
     return sums.select("tot_bugs", F.inline(entries)).select(

@@ -31,7 +31,6 @@ from bugscope.sources.writers import read_by_dataset, write_by_dataset
 STORE_SCHEMA = T.StructType([f for f in STORED_METRICS_SCHEMA.fields if f.name != "dataset"] +
                             [T.StructField("dataset", T.StringType())])
 
-CATEGORY_METRICS = {"security": "security_bugs", "memory": "memory_bugs", "io": "io_bugs", "network": "network_bugs"}
 
 
 def _family(metric_col):
@@ -54,7 +53,7 @@ def metric_entries(bug_rows: DataFrame) -> DataFrame:
     dataset whose rows all lack a change time still gets zero scalars."""
     text = F.col("text")
     scalars = [("tot_bugs", F.lit(True)), ("bugs_fixed", is_fixed()), ("bugs_open", is_open()), ("bugs_closed", is_closed())]
-    scalars += [(CATEGORY_METRICS[c], category_flag(text, kws)) for c, kws in rules.CATEGORY_KEYWORDS.items()]
+    scalars += [(rules.CATEGORY_METRICS[c], category_flag(text, kws)) for c, kws in rules.CATEGORY_KEYWORDS.items()]
     none = F.lit(None).cast("string")
     flagged = F.filter(
         F.array(*[F.struct(F.lit(m).alias("metric"), none.alias("key"), flag.alias("on")) for m, flag in scalars]),
@@ -114,7 +113,7 @@ def profile_from_entries(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
     counts; ``key`` is NULL for scalars and every dataset gets all ten."""
     datasets = entries.select("dataset").distinct()
     counted = entries.filter(F.col("key").isNull() & (F.col("metric") != SEEN)).groupBy("dataset").pivot(
-        "metric", ["tot_bugs", "bugs_fixed", "bugs_open", "bugs_closed", *CATEGORY_METRICS.values()]
+        "metric", ["tot_bugs", "bugs_fixed", "bugs_open", "bugs_closed", *rules.CATEGORY_METRICS.values()]
     ).agg(F.first("n"))
     matched = lexicon_count(entries, lexicon).withColumnRenamed("n", "italian_users")
     wide = (

@@ -34,6 +34,9 @@ CATEGORY_KEYWORDS = {
 
 CATEGORIES = tuple(CATEGORY_KEYWORDS)
 
+# The stored scalar that counts each keyword category.
+CATEGORY_METRICS = {"security": "security_bugs", "memory": "memory_bugs", "io": "io_bugs", "network": "network_bugs"}
+
 # Function-like names in a lower-cased summary: either a name with at least
 # two underscores after its first character (the tail may hold '^' or '.'),
 # or any name followed by an optional space and empty parentheses. The first
