@@ -81,23 +81,29 @@ def train(labelled: DataFrame) -> LanguageModel:
     """Learn profiles from ``(lang, text)`` rows.
 
     Gram counts are a distributed aggregate, pivoted to one row per gram with
-    one count per language and cached, since scoring joins with it. Only the
-    language list, the per-language totals and the vocabulary size, a handful
-    of numbers bounded by the number of languages, come back to the driver.
+    one count per language and cached, since scoring joins with it. One job
+    brings back the language list, the per-language totals and the
+    vocabulary size, a handful of numbers bounded by the number of languages.
     """
     grams = labelled.select("lang", F.explode(text_grams(F.col("text"))).alias("gram"))
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
-    per_lang = counts.groupBy("lang").agg(F.sum("c").alias("grams"), F.lit(0).cast("long").alias("docs")).unionByName(
-        labelled.groupBy("lang").agg(F.lit(0).cast("long").alias("grams"), F.count(F.lit(1)).alias("docs"))
+    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
+    zero = F.lit(0).cast("long")
+    per_lang = (
+        counts.groupBy("lang").agg(F.sum("c").alias("grams"), zero.alias("docs"), zero.alias("vocabulary"))
+        .unionByName(labelled.groupBy("lang").agg(zero.alias("grams"), F.count(F.lit(1)).alias("docs"), zero.alias("vocabulary")))
+        .unionByName(counts.agg(F.lit(None).cast("string").alias("lang"), zero.alias("grams"), zero.alias("docs"),
+                                F.count_distinct("gram").alias("vocabulary")))
     )
-    stats = per_lang.groupBy("lang").agg(F.sum("grams").alias("grams"), F.sum("docs").alias("docs")).collect()
+    stats = per_lang.groupBy("lang").agg(
+        F.sum("grams").alias("grams"), F.sum("docs").alias("docs"), F.sum("vocabulary").alias("vocabulary")
+    ).collect()
+    vocabulary = sum(r["vocabulary"] for r in stats if r["lang"] is None)
+    stats = [r for r in stats if r["lang"] is not None]
     languages = tuple(sorted(r["lang"] for r in stats if r["grams"] > 0))
     totals = {r["lang"]: r["grams"] for r in stats}
     docs = {r["lang"]: r["docs"] for r in stats}
     wide = counts.groupBy("gram").pivot("lang", list(languages)).agg(F.first("c"))
     wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-    vocabulary = wide.count()
-    counts.unpersist()
     all_docs = sum(docs[x] for x in languages)
     priors = tuple(int(round(SCALE * math.log(docs[x] / all_docs))) for x in languages)
     denominators = [totals[x] + vocabulary for x in languages]
