@@ -105,3 +105,22 @@ def test_incomplete_dataset_is_profiled_again(spark):
     assert after.filter((F.col("dataset") == "beta") & (F.col("n") == 1)).count() == 17
     totals = {r["qualifier"]: r["n"] for r in after.filter((F.col("dataset") == "alpha") & F.col("key").isNull()).collect()}
     assert totals["tot_bugs"] == 6
+
+
+def test_upsert_keeps_other_datasets(spark):
+    from bugscope.plans import profile as plans
+    from bugscope.sources.tables import read_stored_metrics
+
+    from tests.compare import canon
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/sf0.001"
+    merged = plans.metrics_upsert(spark, folder).cache()
+    stored = read_stored_metrics(spark, folder)
+    profiled = {r["dataset"] for r in plans.dataset_profiles(spark, folder).select("dataset").distinct().collect()}
+    kept = stored.filter(~F.col("dataset").isin(list(profiled)))
+    assert canon(merged.filter(~F.col("dataset").isin(list(profiled))).collect()) == canon(kept.collect())
+    fresh = merged.filter(F.col("dataset").isin(list(profiled)))
+    assert fresh.select("written_at").distinct().count() == 1
+    scalars = fresh.filter(F.col("key").isNull()).groupBy("dataset").agg(F.count_distinct("qualifier").alias("q")).collect()
+    assert {r["dataset"]: r["q"] for r in scalars} == {d: len(rules.SCALAR_METRICS) for d in profiled}
