@@ -21,9 +21,11 @@ def product_vocabulary(rows: DataFrame) -> DataFrame:
     """Per dataset and product (as written, NULL its own product), the sorted
     set of summary words; empty when no summary has one.
 
-    Words are made distinct before they are gathered, so each product's list
-    holds only its distinct words. Products without any word keep one NULL
-    placeholder row, which ``collect_list`` skips, so they still appear."""
+    Words are made distinct first, a hash aggregate that pre-aggregates on the
+    map side and spills, and only then gathered, so a product with a huge
+    vocabulary never builds partial sets in memory and each list holds only
+    distinct words. Products without any word keep one NULL placeholder row,
+    which ``collect_list`` skips, so they still appear with an empty list."""
     words = (
         rows.select("dataset", "product", F.explode_outer(summary_words("summary")).alias("word"))
         .distinct()
