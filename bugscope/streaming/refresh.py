@@ -10,7 +10,7 @@ from bugscope.operators.language import LanguageModel
 from bugscope.plans.profile import profile_entries, profile_from_entries, write_profile
 from bugscope.sources.tables import BUG_ROWS_SCHEMA
 from bugscope.sources.writers import stage
-from bugscope.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
+from bugscope.streaming.common import file_stream, newest_per_dataset, read_batches, run_until_caught_up, write_batch
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()),
@@ -20,16 +20,6 @@ ENTRY_SCHEMA = T.StructType([
 ])
 
 
-def latest_totals(spark: SparkSession, entries: str, datasets: list[str], before: int) -> DataFrame:
-    """The running entry counts of ``datasets`` as of the last batch before
-    ``before`` that touched each of them."""
-    log = read_batches(spark, entries, ENTRY_SCHEMA).filter(
-        F.col("dataset").isin(datasets) & (F.col("batch_id") < before)
-    )
-    newest = log.groupBy("dataset").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(F.broadcast(newest), ["dataset", "batch_id"], "left_semi").drop("batch_id")
-
-
 def stream_profile_refresh(spark: SparkSession, source: str, entries: str, store: str, checkpoint: str,
                            lexicon: DataFrame, model: LanguageModel, glob: str = "*.parquet",
                            max_files: int | None = None) -> None:
@@ -49,7 +39,7 @@ def stream_profile_refresh(spark: SparkSession, source: str, entries: str, store
         touched = [r["dataset"] for r in fresh.select("dataset").distinct().collect()]
         if not touched:
             return
-        before = latest_totals(spark, entries, touched, batch_id)
+        before = newest_per_dataset(spark, entries, ENTRY_SCHEMA, touched, batch_id)
         totals = before.unionByName(fresh).groupBy("dataset", "metric", "key").agg(F.sum("n").cast("long").alias("n"))
         write_batch(totals, entries, batch_id, ("dataset",))
         current = read_batches(spark, entries, ENTRY_SCHEMA).filter(
