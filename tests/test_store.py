@@ -124,3 +124,11 @@ def test_upsert_keeps_other_datasets(spark):
     assert fresh.select("written_at").distinct().count() == 1
     scalars = fresh.filter(F.col("key").isNull()).groupBy("dataset").agg(F.count_distinct("qualifier").alias("q")).collect()
     assert {r["dataset"]: r["q"] for r in scalars} == {d: len(rules.SCALAR_METRICS) for d in profiled}
+
+
+def test_share_labels_have_at_most_two_decimals(spark):
+    from bugscope.plans.report import with_labels
+
+    df = spark.createDataFrame([(44.444444,), (150.0,), (-11.111,), (None,)], "pct double")
+    got = [r["pct_label"] for r in with_labels(df).collect()]
+    assert got == ["44.44", "150", "-11.11", None]
