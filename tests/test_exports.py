@@ -90,3 +90,13 @@ def test_lexicon_text_file(spark, tmp_path):
     path.write_text("Marco\n MARCO\nmarco\n\nDE LUCA\n", encoding="utf-8")
     got = sorted(r["token"] for r in lexicon_tokens(read_lexicon_text(spark, str(path))).collect())
     assert got == ["", " marco", "de luca", "marco"]
+
+
+def test_line_numbers_at_file_edges(spark, tmp_path):
+    # Made-up files: no final line break, an empty file and a file holding one empty line.
+    (tmp_path / "a.csv").write_text("x\r\ny", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("", encoding="utf-8")
+    (tmp_path / "c.csv").write_text("\n", encoding="utf-8")
+    lines = read_export_files(spark, [str(tmp_path / n) for n in ("a.csv", "b.csv", "c.csv")])
+    got = sorted((os.path.basename(r["export_file"]), r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [("a.csv", 1, "x"), ("a.csv", 2, "y"), ("c.csv", 1, "")]
