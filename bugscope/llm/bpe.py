@@ -19,14 +19,14 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from bugscope.llm.batches import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose tokens a worker remembers.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 #: Most bytes of a piece that merges in step with others, and most pieces that do so at once.
 SHORT, IN_STEP = 64, 8192
 #: Leaf value of a position where no pair starts.
@@ -195,7 +195,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     its size is that of the vocabulary, whatever the data.
     """
     kept = [c for c in docs.columns if c not in ("token_ids", "decoded")]
-    schema = docs.select(*kept).schema.add("token_ids", "array<int>").add("decoded", "binary")
+    schema = docs.select(*kept).schema.add("token_ids", ArrayType(IntegerType())).add("decoded", "binary")
 
     def add(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = list(bpe.encode(batch.column(text).to_pylist()))
