@@ -43,13 +43,19 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts in a row, and where each text begins (one more place at the end)."""
+    if not len(texts):
+        return np.empty(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
+    texts = texts.fill_null("").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
 def hashed_words(texts: pa.Array) -> Words:
     """64-bit hashes of all words of a string array; null texts have none."""
-    texts = pa.array(texts.fill_null(""), pa.large_string()) if texts.null_count else texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    start, stop = int(offsets[0]), int(offsets[-1])
-    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[start:stop]
-    edges = offsets - start
+    data, edges = joined_bytes(texts)
     blank = np.empty(len(data) + 1, dtype=bool)
     blank[:-1], blank[-1] = _BLANK[data], True
     begins = ~blank[:-1]
