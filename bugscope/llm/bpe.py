@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import chain
@@ -96,9 +97,11 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
-        self.known: dict[str, tuple[int, ...]] = {}
         self.nothing = max(ranks.values()) + 1  # stands where no token is
+        self.token_bytes = [b""] * self.nothing
+        for token, rank in ranks.items():
+            self.token_bytes[rank] = token
+        self.known: dict[str, bytes] = {}  # ids of a piece, four bytes each
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = sorted(
             (ranks[token[:i]] * self.nothing + ranks[token[i:]], rank)
@@ -108,7 +111,7 @@ class ByteBpe:
         )
         self.pairs, self.merged = np.array([*pairs, (NONE, NONE)], dtype=np.int64).T.copy()
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each whole text; none for null or an empty text."""
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
@@ -117,32 +120,32 @@ class ByteBpe:
         new = set(chain.from_iterable(cut)).difference(known)
         long = {piece for piece in new if len(piece) > SHORT // 4}
         known.update(self._merge_short(list(new - long)))
-        known.update((piece, merge_piece(piece.encode(), self.ranks)) for piece in long)
+        known.update((piece, np.array(merge_piece(piece.encode(), self.ranks), dtype=np.int32).tobytes()) for piece in long)
         for pieces in cut:
-            yield list(chain.from_iterable(map(known.__getitem__, pieces)))
+            yield np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=np.int32)
         for piece in long:
             del known[piece]
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The exact bytes that the ids stand for."""
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
 
-    def _merge_short(self, pieces: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
+    def _merge_short(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
         """Pieces of up to SHORT bytes with their ids; pieces of like length merge in step."""
         by_width: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
             raw = piece.encode()
             if raw in self.ranks:
-                yield piece, (self.ranks[raw],)
+                yield piece, self.ranks[raw].to_bytes(4, sys.byteorder)
             else:
                 by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append((piece, raw))
         for width, group in by_width.items():
             for i in range(0, len(group), IN_STEP):
                 part = group[i : i + IN_STEP]
                 ids, counts = self._merge_in_step([raw for _, raw in part], width)
-                ids, ends = ids.tolist(), np.cumsum(counts).tolist()
+                ids, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(counts)).tolist()
                 for (piece, _), a, b in zip(part, [0, *ends], ends):
-                    yield piece, tuple(ids[a:b])
+                    yield piece, ids[a:b]
 
     def _pair(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
         """Leaf values: rank of the pair, then its place; NONE where the two don't merge."""
@@ -206,19 +209,25 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     return _with_encoder(docs.select(*kept), ranks, text, add, schema)
 
 
+def joined_decimals(ids: np.ndarray, decimal: np.ndarray) -> bytes:
+    """Ids as decimal numbers joined by single spaces; ``decimal`` has each number and a space, padded with zero bytes."""
+    chars = decimal[ids].view(np.uint8)
+    return chars[chars != 0][:-1].tobytes()
+
+
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: number of tokens and digests of its ids and of the text decoded from them.
 
     Returns doc_id, n_tokens long, ids_sha256 (lower-case hex over the decimal
     ids joined by single spaces) and decoded_sha256 (over the decoded bytes).
     """
-    decimal = {rank: str(rank) for rank in ranks.values()}
+    decimal = np.array([b"%d " % rank for rank in range(max(ranks.values()) + 1)])
 
     def add(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, of_ids, of_text = [], [], []
         for ids in bpe.encode(batch.column("text").to_pylist()):
             counts.append(len(ids))
-            of_ids.append(sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
+            of_ids.append(sha256(joined_decimals(ids, decimal)).hexdigest())
             of_text.append(sha256(bpe.decode(ids)).hexdigest())
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
