@@ -11,6 +11,8 @@ once, to their shards.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,22 +111,27 @@ def fill_up(documents: Column, room: Column) -> Column:
     return F.array_min(F.transform(F.sequence(F.lit(1), F.lit(ORDERS)), fill))["taken"]
 
 
-def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """Every row of ``sized`` with its source's size and target and the shards that get a copy of it.
+class MixPlan(NamedTuple):
+    """What the mix takes of each piece, a row for every source and piece, and the numbers of pieces and shards."""
+
+    taken: DataFrame
+    pieces: int
+    shards: int
+
+
+def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_words: int = SHARD_WORDS) -> MixPlan:
+    """Decide how often each document is taken and which shards get it; ``with_shards`` applies the plan.
 
     ``sized`` has doc_id, source and size (words); ``weights`` has source and weight, a
     positive number, with a row for each source to take from (null is a source too).
-    Returns doc_id, source, size, source_size, target, and shards array<int>: empty for a
-    document that the mix leaves out, at most ``most`` rounded up entries. Sources take
-    whole documents and meet their targets to within about one short document. Empty
-    documents follow their block. The same input always gives the same mix; rows that
-    repeat an id and size are taken alike.
+    Sources take whole documents and meet their targets to within about one short
+    document; none is taken more than ``most`` times, rounded up. The same input always
+    gives the same mix.
     """
     documents, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = min(MOST_SHARDS, max(1, round(words / shard_words)))
     pieces = min(MOST_PIECES, max(1, documents // PIECE_DOCUMENTS))
-    name = F.xxhash64("doc_id", "size")
-    dealt = sized.select("doc_id", "source", "size", F.pmod(name, F.lit(pieces)).alias("piece"), name.alias("name"))
+    dealt = _dealt(sized, pieces)
 
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     matched = totals.join(weights.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -173,16 +180,43 @@ def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_word
     to_shards = drawn.groupBy("source", "block").agg(F.array_sort(F.collect_list("draw")).alias("draws"))
 
     blocks = to_shards.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.transform("draws", lambda d: d["shard"]).alias("shards"))
-    planned = placed.join(blocks, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left")
-    planned = planned.select(F.col("source").alias("_source"), F.col("piece").alias("_piece"), "source_size", "target", "passes", "whole", "shards", "block")
-    joined = dealt.join(planned, F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("_piece")), "left")
-    extra = filled.select(F.col("source").alias("_of"), F.explode("added").alias("_name")).withColumn("added", F.lit(True))
-    joined = joined.join(extra, F.col("source").eqNullSafe(F.col("_of")) & (F.col("name") == F.col("_name")), "left")
-    copies = F.coalesce(F.col("passes") + (F.col("whole") | F.coalesce("added", F.lit(False))).cast("int"), F.lit(0)).cast("int")
-    # A document added beyond the last drawn block goes with that block's first draw, or to a shard by its hash.
-    spare = F.array_repeat(F.pmod(F.col("name"), F.lit(shards)).cast("int"), copies)
+    planned = placed.join(blocks, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left").drop("_source", "_block")
+    extra = filled.select("source", F.explode("added").alias("name")).groupBy("source", F.pmod("name", F.lit(pieces)).alias("piece"))
+    extra = extra.agg(F.collect_set("name").alias("added")).select(F.col("source").alias("_source"), F.col("piece").alias("_piece"), "added")
+    planned = planned.join(extra, F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("_piece")), "left")
+    planned = planned.select("source", "piece", "source_size", "target", "passes", "whole", "added", "shards")
+    return MixPlan(stored(planned, "mix"), pieces, shards)
+
+
+def with_shards(sized: DataFrame, plan: MixPlan) -> DataFrame:
+    """Every row of ``sized`` with its source's source_size and target and the shards that get a copy of it.
+
+    ``shards`` is an array<int>, empty for a row that the mix leaves out. Columns of those
+    three names are replaced, others stay. Empty documents follow their block. Rows that
+    repeat an id and size are taken alike; those of a source without a weight aren't taken.
+    """
+    results = ("source_size", "target", "shards")
+    rows = _dealt(sized.select(*(F.col(c).alias(f"in_{c}") for c in sized.columns if c not in results), "doc_id", "source", "size"), plan.pieces)
+    taken = plan.taken.withColumnsRenamed({"source": "_source", "piece": "_piece"})
+    joined = rows.join(taken, F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("_piece")), "left")
+    more = F.col("whole") | F.coalesce(F.array_contains("added", F.col("name")), F.lit(False))
+    copies = F.coalesce(F.col("passes") + more.cast("int"), F.lit(0)).cast("int")
+    # A document that fills the rest from beyond the last drawn block goes to a shard by its hash.
+    spare = F.array_repeat(F.pmod("name", F.lit(plan.shards)).cast("int"), copies)
     to = F.slice(F.concat(F.coalesce("shards", F.array().cast("array<int>")), spare), F.lit(1), copies)
-    return joined.select("doc_id", "source", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), F.coalesce("target", F.lit(0.0)).alias("target"), to.alias("shards"))
+    kept = [F.col(f"in_{c}").alias(c) for c in sized.columns if c not in results]
+    return joined.select(*kept, F.coalesce("source_size", F.lit(0)).alias("source_size"), F.coalesce("target", F.lit(0.0)).alias("target"), to.alias("shards"))
+
+
+def draw_mix(mixed: DataFrame) -> DataFrame:
+    """One row for every copy, with its ``shard`` in place of ``shards``: shards lie together and each is shuffled."""
+    rows = mixed.select("*", F.posexplode("shards").alias("copy", "shard")).drop("shards")
+    return rows.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "copy")).drop("copy")
+
+
+def _dealt(sized: DataFrame, pieces: int) -> DataFrame:
+    """Add each document's hash, its ``name``, and the piece that it belongs to."""
+    return sized.withColumn("name", F.xxhash64("doc_id", "size")).withColumn("piece", F.pmod("name", F.lit(pieces)))
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -202,5 +236,5 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all ``documents`` takes from each; sources weigh 1, 2, 3 in turn."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    mix = plan_mix(sized, repeating_weights(sized))
+    mix = with_shards(sized, plan_mix(sized, repeating_weights(sized)))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")

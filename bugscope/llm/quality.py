@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.llm.batches import slices
-from bugscope.llm.components import stored
 from bugscope.llm.languages import is_held_out
 from bugscope.llm.minhash import shingle_sets
 from bugscope.llm.words import hashed_words, joined_bytes
@@ -174,48 +173,48 @@ def fit_additive_model(features: np.ndarray, good: np.ndarray) -> AdditiveModel:
     return AdditiveModel(start, cuts, tables, pair_cuts, pairs, pair_tables)
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """doc_id and features array<double> of every row's whole text."""
+def learn_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> AdditiveModel:
+    """Model of ``labels.quality`` (0 or 1) for the texts of ``docs`` with the same doc_id.
+
+    At most ``most`` labelled texts are measured, those with the smallest hash of their
+    id; the driver gets a few numbers of each. Labels without id or quality are left out.
+    """
+    known = labels.where("quality is not null").select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 rows = text_features(part.column("text"))
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), len(FEATURES)).cast(pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], names=["doc_id", "features"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), *map(pa.array, rows.T)], names=["doc_id", "quality", *FEATURES])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, features array<double>")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
+    measured = labelled.mapInArrow(measure, "doc_id long, quality int, " + ", ".join(f"{name} double" for name in FEATURES))
+    rows = measured.toPandas().sort_values(["doc_id", "quality", *FEATURES])
+    return fit_additive_model(rows[list(FEATURES)].to_numpy(dtype=float), rows["quality"].to_numpy(dtype=float))
 
 
-def learn_quality(measured: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> AdditiveModel:
-    """Model of ``labels.quality`` (0 or 1) from features by doc_id.
+def rate_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Every row of ``docs`` with the quality of its whole text.
 
-    At most ``most`` labelled texts, those with the smallest hash of their id, come to
-    the driver as a few numbers each. Labels without id or quality are left out.
+    Adds score double from 0 to 1 and predicted int, 1 from a score of GOOD on, replacing
+    columns of those names. Null and empty texts are rated like any other, by features that
+    are all zero.
     """
-    known = labels.where("quality is not null").select("doc_id", "quality")
-    rows = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most).select("features", "quality").toPandas()
-    features = np.stack(rows["features"]) if len(rows) else np.empty((0, len(FEATURES)))
-    return fit_additive_model(features, rows["quality"].to_numpy(dtype=float))
-
+    kept = [c for c in docs.columns if c not in ("score", "predicted")]
 
-def quality_scores(measured: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Replace ``features`` by score double and predicted int, 1 from a score of GOOD on."""
-    kept = [c for c in measured.columns if c not in ("features", "score", "predicted")]
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
-            score = model.score(rows)
-            new = [pa.array(score), pa.array((score >= GOOD).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *new], names=[*kept, "score", "predicted"])
+            for part in slices(batch):
+                score = model.score(text_features(part.column("text")))
+                new = [pa.array(score), pa.array((score >= GOOD).astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=[*kept, "score", "predicted"])
 
-    return measured.mapInArrow(add, measured.select(*kept).schema.add("score", "double").add("predicted", "integer"))
+    return docs.select(*kept).mapInArrow(rate, docs.select(*kept).schema.add("score", "double").add("predicted", "integer"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all ``documents``, learned from three quarters of the labelled ones."""
-    measured = stored(with_features(spark.read.parquet(f"{folder}/documents.parquet")), "features")
-    measured = measured.withColumn("held_out", is_held_out(4, 2))
-    model = learn_quality(measured.where("not held_out"), spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality_scores(measured, model)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", is_held_out(4, 2).alias("held_out"))
+    model = learn_quality(docs.where("not held_out"), spark.read.parquet(f"{folder}/labels.parquet"))
+    return rate_quality(docs, model).drop("text")
