@@ -73,14 +73,16 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
     """The k items of highest inner product for every query.
 
-    Both sides have ``id`` long and ``terms`` array<long> without nulls. Returns
+    Both sides have ``id`` long and ``terms`` array<long> without null elements; rows
+    where either is null take no part. Returns
     query_id, rank (from 1), vec_id and score; fewer rows where there are fewer
     items. Equal scores go to the smaller id. A row is no candidate for a query
     of its own id; rows that repeat id and terms count once. Missing components
     count as zero. No query or no item gives an empty result. Every block of
     queries meets every shard of the items in a task of its own.
     """
-    queries, items = queries.distinct(), items.distinct()
+    whole = lambda df: df.select("id", "terms").where("id is not null and terms is not null").distinct()
+    queries, items = whole(queries), whole(items)
     n_items, width = items.agg(F.count("*"), F.coalesce(F.max(F.size("terms")), F.lit(0))).first()
     n_queries, query_width = queries.agg(F.count("*"), F.coalesce(F.max(F.size("terms")), F.lit(0))).first()
     shards, blocks = -(-n_items // SHARD_ROWS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
