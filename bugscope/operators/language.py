@@ -22,12 +22,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugscope.functions import summary_text
-from bugscope.operators.joins import bounded_broadcast
+from bugscope.session import fresh_dir
+from bugscope.sources.writers import stage
 
 GRAM_SIZES = (2, 3)
 SCALE = 1_000_000
@@ -81,7 +81,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     """Learn profiles from ``(lang, text)`` rows.
 
     Gram counts are a distributed aggregate, pivoted to one row per gram with
-    one count per language and cached, since scoring joins with it. One job
+    one weight per language and written to the shared folder, since scoring joins with it. One job
     brings back the language list, the per-language totals and the
     vocabulary size, a handful of numbers bounded by the number of languages.
     """
@@ -103,7 +103,6 @@ def train(labelled: DataFrame) -> LanguageModel:
     totals = {r["lang"]: r["grams"] for r in stats}
     docs = {r["lang"]: r["docs"] for r in stats}
     wide = counts.groupBy("gram").pivot("lang", list(languages)).agg(F.first("c"))
-    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
     all_docs = sum(docs[x] for x in languages)
     priors = tuple(int(round(SCALE * math.log(docs[x] / all_docs))) for x in languages)
     denominators = [totals[x] + vocabulary for x in languages]
@@ -112,7 +111,9 @@ def train(labelled: DataFrame) -> LanguageModel:
         F.round(F.lit(float(SCALE)) * F.log((F.coalesce(F.col(x), F.lit(0)) + 1) / F.lit(float(d)))).cast("long").alias(f"w{i}")
         for i, (x, d) in enumerate(zip(languages, denominators))
     ]
-    profiles = wide.select("gram", *weights)
+    # Written once: Spark knows the size of a file and picks the scoring join by it.
+    spark = labelled.sparkSession
+    profiles = stage(spark, wide.select("gram", *weights), fresh_dir(spark, "language-profiles"))
     return LanguageModel(languages, priors, unseen, profiles)
 
 
@@ -130,7 +131,7 @@ def score(model: LanguageModel, texts: DataFrame, keys: Sequence[str], text_col:
     language. ``carry`` columns are constant per key and kept. Rows whose text
     has no letter are absent from the result."""
     grams = texts.select(*keys, *carry, F.explode(text_grams(F.col(text_col))).alias("gram"))
-    joined = grams.join(bounded_broadcast(model.profiles), "gram", "left")
+    joined = grams.join(model.profiles, "gram", "left")
     n = len(model.languages)
     summed = joined.groupBy(*keys).agg(
         *[F.first(c).alias(c) for c in carry],

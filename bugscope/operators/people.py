@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugscope.functions import is_closed, is_fixed, is_open, name_tokens
-from bugscope.operators.joins import bounded_broadcast
 
 
 def lexicon_tokens(lexicon: DataFrame) -> DataFrame:
@@ -29,8 +28,7 @@ def lexicon_matches(rows: DataFrame, lexicon: DataFrame, prepared: bool = False,
     """Assignees with at least one login token equal to a lexicon entry.
 
     The rows are first reduced to distinct (dataset, assignee); only those are
-    split into tokens and semi-joined with the lexicon, which is broadcast
-    once its size is checked. Returns dataset, assignee, the sorted matching
+    split into tokens and semi-joined with the lexicon. Returns dataset, assignee, the sorted matching
     tokens as ``names`` and the assignee's row count as ``bugs``. With
     ``prepared``, ``rows`` already holds one row per (dataset, assignee).
     With ``fold_case``, logins are lower-cased before they are split, so
@@ -39,7 +37,7 @@ def lexicon_matches(rows: DataFrame, lexicon: DataFrame, prepared: bool = False,
     people = rows.select("dataset", "assignee", F.lit(None).cast("long").alias("bugs")) if prepared else assignee_rows(rows)
     login = F.lower("assignee") if fold_case else F.col("assignee")
     tokens = people.select("dataset", "assignee", "bugs", F.explode(name_tokens(login)).alias("token"))
-    matched = tokens.join(bounded_broadcast(lexicon_tokens(lexicon)), "token", "left_semi")
+    matched = tokens.join(lexicon_tokens(lexicon), "token", "left_semi")
     return matched.groupBy("dataset", "assignee").agg(
         F.array_sort(F.collect_list("token")).alias("names"),
         F.first("bugs").alias("bugs"),
@@ -47,10 +45,17 @@ def lexicon_matches(rows: DataFrame, lexicon: DataFrame, prepared: bool = False,
 
 
 def lexicon_user_count(rows: DataFrame, lexicon: DataFrame, fold_case: bool = False) -> DataFrame:
-    """Distinct lexicon-matched assignees per dataset, zero included."""
-    datasets = rows.select("dataset").distinct()
-    counted = lexicon_matches(rows, lexicon, fold_case=fold_case).groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
-    return datasets.join(counted, "dataset", "left").select("dataset", F.coalesce("n", F.lit(0)).alias("n"))
+    """Distinct lexicon-matched assignees per dataset, zero included.
+
+    One aggregate to distinct (dataset, assignee) gives both the datasets, NULL
+    assignees counting there, and the logins to match.
+    """
+    people = rows.groupBy("dataset", "assignee").agg(F.count(F.lit(1)).alias("bugs"))
+    login = F.lower("assignee") if fold_case else F.col("assignee")
+    tokens = people.select("dataset", "assignee", F.explode_outer(name_tokens(login)).alias("token"))
+    known = lexicon_tokens(lexicon).withColumn("known", F.lit(True))
+    per_person = tokens.join(known, "token", "left").groupBy("dataset", "assignee").agg(F.max("known").alias("known"))
+    return per_person.groupBy("dataset").agg(F.count("known").alias("n"))
 
 
 def assignee_workload(current: DataFrame) -> DataFrame:

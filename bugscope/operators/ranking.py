@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bugscope.session import fresh_dir
+from bugscope.sources.writers import stage
+
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group in ``order`` and number them from 1.
@@ -44,15 +47,18 @@ def distributed_rank(df: DataFrame, group: str, order: Sequence[Column], partiti
     group, gives each slice the number of rows of its group in the slices
     before it; adding the row's position in its slice gives the rank. That
     table has at most ``partitions`` rows per group, a proven bound, so it is
-    broadcast. The sort is total, so the numbering is the same if a task is
-    run again.
+    broadcast. The sorted slices are written once to the shared folder and both
+    steps read that copy: slice borders are sampled, and would differ if they
+    were planned twice.
     """
+    spark = df.sparkSession
     sorted_rows = (
         df.repartitionByRange(partitions, F.col(group), *order)
         .sortWithinPartitions(F.col(group), *order)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
     )
+    sorted_rows = stage(spark, sorted_rows, fresh_dir(spark, "ranking"))
     slices = sorted_rows.groupBy("_slice", group).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(
         Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

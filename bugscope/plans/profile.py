@@ -13,7 +13,6 @@ others, in one write.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +25,7 @@ from bugscope.operators.rows import profiled_rows, with_dataset
 from bugscope.plans.language import trained_model
 from bugscope.session import fresh_dir
 from bugscope.sources.tables import STORED_METRICS_SCHEMA, read_bug_rows, read_name_lexicon, read_stored_metrics
-from bugscope.sources.writers import read_by_dataset, write_by_dataset
+from bugscope.sources.writers import read_by_dataset, stage, write_by_dataset
 
 STORE_SCHEMA = T.StructType([f for f in STORED_METRICS_SCHEMA.fields if f.name != "dataset"] +
                             [T.StructField("dataset", T.StringType())])
@@ -133,9 +132,10 @@ def profile_from_entries(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
 def dataset_profile(bug_rows: DataFrame, lexicon: DataFrame, model: language.LanguageModel) -> DataFrame:
     """All 17 metrics of every dataset in ``bug_rows`` as
     ``(dataset, family, metric, key, n)``; ``key`` is NULL for scalars."""
-    # The entry counts feed four consumers; persisting them keeps the rows
+    # The entry counts feed four consumers; writing them once keeps the rows
     # scanned once. They are small: one row per dataset and distinct key.
-    entries = profile_entries(bug_rows, model).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = bug_rows.sparkSession
+    entries = stage(spark, profile_entries(bug_rows, model), fresh_dir(spark, "profile-entries"))
     return profile_from_entries(entries, lexicon)
 
 

@@ -9,13 +9,13 @@ JSON or CSV; a rerun replaces it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.operators import store
 from bugscope.session import fresh_dir
 from bugscope.sources.tables import read_stored_metrics
+from bugscope.sources.writers import stage
 
 TOP_SECTIONS = {
     "bugs_languages": "top_languages",
@@ -38,7 +38,8 @@ def _rows(df: DataFrame, section, rank, key, n, pct) -> DataFrame:
 
 def build_report(raw_store: DataFrame) -> DataFrame:
     """All report sections from the store alone."""
-    latest = store.metrics_latest(raw_store).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = raw_store.sparkSession
+    latest = stage(spark, store.metrics_latest(raw_store), fresh_dir(spark, "latest-metrics"))
     merged = store.global_histograms(latest)
     none = F.lit(None)
     parts = [
@@ -74,17 +75,30 @@ def build_report(raw_store: DataFrame) -> DataFrame:
     return report
 
 
+CSV_SCHEMA = "section string, rank int, key string, n long, pct double, pct_label string"
+
+
 def with_labels(report: DataFrame) -> DataFrame:
     """Add ``pct_label``: the share with at most two decimals, for display."""
     return report.withColumn("pct_label", F.expr("format_number(pct, '#.##')"))
 
 
+#: Written and read alike, so that keys with outer blanks, empty keys and keys with line breaks come back as they were.
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "nullValue": r"\N", "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def publish_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the report, replacing the previous one; errors propagate."""
-    writer = report.coalesce(1).write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true").option("escape", '"')
-    writer.save(path)
+    options = CSV_OPTIONS if fmt == "csv" else {}
+    report.coalesce(1).write.mode("overwrite").format(fmt).options(**options).save(path)
+
+
+def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
+    """A report published as CSV, with display labels."""
+    return spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
 
 
 def global_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,10 +109,7 @@ def global_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the report as CSV with display labels, twice (the second run
-    replaces the first), and read the published file back."""
+    """Publish the report as CSV with display labels and read the published file back."""
     path = f"{fresh_dir(spark, 'report-csv')}/report"
-    labelled = with_labels(build_report(read_stored_metrics(spark, folder)))
-    publish_report(labelled, path, "csv")
-    publish_report(labelled, path, "csv")
-    return spark.read.schema(labelled.schema).option("header", "true").option("escape", '"').csv(path)
+    publish_report(with_labels(build_report(read_stored_metrics(spark, folder))), path, "csv")
+    return read_csv_report(spark, path)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bugscope.functions import dataset_name
 from bugscope.operators import store
-from bugscope.operators.joins import bounded_broadcast
 from bugscope.operators.rows import with_dataset
 from bugscope.plans.language import trained_model
 from bugscope.plans.profile import STORE_SCHEMA, dataset_profile, read_store, write_profile
@@ -76,13 +76,18 @@ def top_cross_dataset_assignees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerun_incomplete(spark: SparkSession, store_path: str, incomplete: DataFrame, bug_rows: DataFrame,
-                     lexicon: DataFrame, model) -> None:
+                     lexicon: DataFrame, model) -> DataFrame:
     """Profile again the datasets listed in ``incomplete`` from their bug rows
-    and replace them in the store at ``store_path``. The list has one row per
-    dataset, so it is broadcast once its size is checked."""
-    wanted = bounded_broadcast(incomplete.select("dataset").distinct())
-    rows = with_dataset(bug_rows).join(wanted, "dataset", "left_semi").drop("dataset")
-    write_profile(dataset_profile(rows, lexicon, model), store_path)
+    and replace them in the store at ``store_path``.
+
+    The store may name a dataset with its file suffix; it is matched without and
+    written back under its stored name. Returns the listed datasets that have no
+    bug rows and so stay as they are."""
+    listed = incomplete.select(F.col("dataset").alias("stored"), dataset_name("dataset").alias("dataset")).distinct()
+    rows = with_dataset(bug_rows).join(listed, "dataset", "left_semi")
+    profile = dataset_profile(rows.drop("dataset"), lexicon, model)
+    write_profile(profile.join(listed, "dataset").drop("dataset").withColumnRenamed("stored", "dataset"), store_path)
+    return listed.join(rows.select("dataset").distinct(), "dataset", "left_anti").select(F.col("stored").alias("dataset"))
 
 
 def store_incomplete_runs(spark: SparkSession, folder: str) -> DataFrame:
