@@ -2,7 +2,7 @@
 
     ingest  --exports PATH... --table PATH --quarantine PATH
             Parse raw export files (plain or bzip2 CSV) into a bug table
-            partitioned by dataset; malformed lines go to the quarantine.
+            partitioned by dataset and file; malformed lines go to the quarantine.
     profile --tables DIR --store PATH
             Profile every dataset of DIR/bug_rows.parquet into the metric
             store, replacing only those datasets. The lexicon and the labelled
@@ -24,7 +24,6 @@ from bugscope.plans.report import build_report, publish_report, with_labels
 from bugscope.session import build_session, fresh_dir
 from bugscope.sources.exports import read_export_files
 from bugscope.sources.tables import read_bug_rows, read_name_lexicon
-from bugscope.sources.writers import table_exists
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -46,8 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(os.environ.get("BUGSCOPE_MASTER"))
     if args.job == "ingest":
         lines = read_export_files(spark, args.exports)
-        ingest_lines(spark, lines, args.table, args.quarantine, fresh_dir(spark, "ingest-staging"),
-                     exists=table_exists(spark, args.table))
+        ingest_lines(spark, lines, args.table, args.quarantine, fresh_dir(spark, "ingest-staging"))
     elif args.job == "profile":
         model = trained_model(spark, args.tables)
         write_profile(dataset_profile(read_bug_rows(spark, args.tables), read_name_lexicon(spark, args.tables), model),

@@ -4,6 +4,7 @@ import bz2
 import os
 
 from bugscope.cli import main
+from bugscope.plans.ingest import read_accepted
 
 from tests.conftest import data_root
 from tests.test_exports import LINES
@@ -17,7 +18,7 @@ def test_ingest_profile_report(spark, tmp_path):
     table, quarantine = str(tmp_path / "bugs"), str(tmp_path / "rejects")
     main(["ingest", "--exports", str(exports / "alpha.csv.bz2"), "--table", table, "--quarantine", quarantine])
     main(["ingest", "--exports", str(exports / "alpha.csv.bz2"), "--table", table, "--quarantine", quarantine])
-    assert spark.read.parquet(table).count() == 5
+    assert read_accepted(spark, table).count() == 5
     store = str(tmp_path / "store")
     main(["profile", "--tables", f"{data_root()}/sf0.001", "--store", store])
     out = str(tmp_path / "report")

@@ -72,7 +72,7 @@ def test_read_plain_and_bzip2_files(spark, tmp_path):
 def test_reingesting_replaces_rows(spark):
     work = fresh_dir(spark, "test-ingest")
     table, quarantine = f"{work}/bugs", f"{work}/rejects"
-    ingest_lines(spark, lines_df(spark), table, quarantine, f"{work}/s0", exists=False)
+    ingest_lines(spark, lines_df(spark), table, quarantine, f"{work}/s0")
     other = lines_df(spark, "elsewhere/alpha.csv")
     ingest_lines(spark, other, table, quarantine, f"{work}/s1")
     ingest_lines(spark, lines_df(spark), table, quarantine, f"{work}/s2")
@@ -82,6 +82,34 @@ def test_reingesting_replaces_rows(spark):
     assert read_rejected(spark, quarantine).count() == 18
 
 
+def test_new_version_of_a_file_replaces_both_kinds_of_lines(spark):
+    work = fresh_dir(spark, "test-ingest-versions")
+    table, quarantine = f"{work}/bugs", f"{work}/rejects"
+    good, bad = LINES[1], LINES[3]
+    ingested = []
+
+    def ingest(**files):
+        rows = [(f"in/{name}.csv", i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+        ingest_lines(spark, spark.createDataFrame(rows, "export_file string, line_no long, line string"), table, quarantine, f"{work}/s{len(ingested)}")
+        ingested.append(files)
+        numbers = lambda df: sorted((r["export_file"][3:-4], r["line_no"]) for r in df.collect())
+        return numbers(read_accepted(spark, table)), numbers(read_rejected(spark, quarantine))
+
+    assert ingest(a=[bad, bad]) == ([], [("a", 1), ("a", 2)])
+    assert ingest(b=[good, bad]) == ([("b", 1)], [("a", 1), ("a", 2), ("b", 2)])
+    assert ingest(a=[good, good]) == ([("a", 1), ("a", 2), ("b", 1)], [("b", 2)])
+    assert ingest(b=[bad]) == ([("a", 1), ("a", 2)], [("b", 1)])
+
+
+def test_carriage_return_is_part_of_a_field(spark):
+    # Made-up lines that end in, or whose id ends in, a carriage return or line feed.
+    row = '{},"Editor","Core","pat","NEW",,"x",{}'
+    lines = [row.format("1", "2016-02-28 10:00:00" + end) for end in ("", "\r", "\n")]
+    lines += [row.format(f'"2{end}"', '"2016-02-28 10:00:00"') for end in ("", "\r", "\n")]
+    frame = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(lines)], "export_file string, line_no long, line string")
+    assert sorted(r["line_no"] for r in accepted_rows(parse_lines(frame)).collect()) == [0, 3]
+
+
 def test_lexicon_text_file(spark, tmp_path):
     from bugscope.operators.people import lexicon_tokens
     from bugscope.sources.tables import read_lexicon_text

@@ -25,3 +25,16 @@ def test_global_top_k_is_numbered(spark):
     top = top_per_group(df, [], [F.desc("datasets"), F.asc("assignee")], 5).collect()
     assert [r["rank"] for r in sorted(top, key=lambda r: r["rank"])] == [1, 2, 3, 4, 5]
     assert [r["assignee"] for r in sorted(top, key=lambda r: r["rank"])] == ["a11", "a15", "a19", "a3", "a7"]
+
+
+def test_distributed_rank_with_payload_and_without_exchange_reuse(spark):
+    rows = spark.range(20000).select(
+        F.lit("m").alias("metric"), F.pmod(F.xxhash64("id"), F.lit(10**6)).alias("n"), F.col("id").alias("key"), F.repeat(F.lit("x"), 50).alias("payload")
+    )
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = distributed_rank(rows, "metric", [F.desc("n"), F.asc("key")], 7).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    ordered = sorted(ranked, key=lambda r: (-r["n"], r["key"]))
+    assert [r["rank"] for r in ordered] == list(range(1, 20001))

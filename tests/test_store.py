@@ -107,6 +107,31 @@ def test_incomplete_dataset_is_profiled_again(spark):
     assert totals["tot_bugs"] == 6
 
 
+def test_stored_name_with_suffix_is_matched_and_unmatched_ones_are_returned(spark):
+    from bugscope.plans.store import rerun_incomplete
+    from bugscope.sources.writers import write_by_dataset
+
+    # A made-up store whose stopped runs are named after files, one of them without bug rows.
+    raw = spark.createDataFrame([cell(d, rules.ALL_METRICS[0], None, 1, 0) for d in ("alpha.csv", "gone.csv")], STORED_METRICS_SCHEMA)
+    path = f"{fresh_dir(spark, 'test-rerun-names')}/store"
+    write_by_dataset(raw.select("family", "qualifier", "key", "n", "written_at", "dataset"), path)
+    missing = rerun_incomplete(spark, path, ops.incomplete_runs(raw), bug_rows(spark), lexicon(spark), tiny_model(spark))
+    assert [r["dataset"] for r in missing.collect()] == ["gone.csv"]
+    assert [r["dataset"] for r in ops.incomplete_runs(read_store(spark, path)).collect()] == ["gone.csv"]
+
+
+def test_csv_report_keeps_keys(spark):
+    from bugscope.plans.report import CSV_SCHEMA, publish_report, read_csv_report
+
+    # Made-up keys that a CSV reader could change.
+    keys = ["name ", " name", "", None, "two\nlines", 'say "x", y', "back\\slash", "\\N!"]
+    report = spark.createDataFrame([("top", i, key, i, 0.5, None) for i, key in enumerate(keys)], CSV_SCHEMA)
+    path = f"{fresh_dir(spark, 'test-csv-report')}/report"
+    publish_report(report, path, "csv")
+    publish_report(report, path, "csv")
+    assert sorted(read_csv_report(spark, path).collect()) == sorted(report.collect())
+
+
 def test_upsert_keeps_other_datasets(spark):
     from bugscope.plans import profile as plans
     from bugscope.sources.tables import read_stored_metrics

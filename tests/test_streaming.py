@@ -144,3 +144,26 @@ def test_profile_refresh_touches_only_new_datasets(spark):
     want = dataset_profile(rows, lexicon(spark), model).select("family", F.col("metric").alias("qualifier"), "key", "n", "dataset")
     assert canon(got.filter(F.col("dataset") != "kept").select(*want.columns).collect()) == canon(want.collect())
     assert canon(got.filter(F.col("dataset") == "kept").collect()) == canon(kept_before)
+
+
+def test_profile_refresh_goes_on_from_the_stored_profile(spark):
+    from bugscope.operators.language import train
+    from bugscope.plans.profile import dataset_profile, read_store, write_profile
+    from bugscope.streaming import refresh
+
+    from tests.rows import lexicon
+
+    work = local(fresh_dir(spark, "test-refresh-history"))
+    source, store = f"{work}/source", f"{work}/store"
+    os.makedirs(source)
+    rows = spark.read.parquet(f"{data_root()}/sf0.001/bug_rows.parquet")
+    model = train(spark.createDataFrame(
+        [("en", "the window does not open"), ("it", "la finestra non si apre")], "lang string, text string"))
+    _, parts = slices(spark, 3)
+    write_profile(dataset_profile(parts[0], lexicon(spark), model), store)
+    for i, part in enumerate(parts[1:]):
+        land(part, source, i)
+        refresh.stream_profile_refresh(spark, source, f"{work}/entries", store, f"{work}/cp", lexicon(spark), model,
+                                       glob="slice-*.parquet")
+    want = dataset_profile(rows, lexicon(spark), model).select("family", F.col("metric").alias("qualifier"), "key", "n", "dataset")
+    assert canon(read_store(spark, store).select(*want.columns).collect()) == canon(want.collect())
