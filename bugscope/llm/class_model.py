@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugscope.llm.batches import slices
 from bugscope.llm.components import stored
 from bugscope.llm.languages import is_held_out
 
@@ -26,10 +25,12 @@ from bugscope.llm.languages import is_held_out
 ONE_IN = 20_000
 ENDING_BYTES = 3
 CLASSES, EXCHANGES = 64, 12
+#: Log-likelihood for each pair of neighbours that another exchange must gain.
+LEAST_GAIN = 0.001
 #: Weight of the overall class shares against a class's own followers, in tokens.
 PRIOR_TOKENS = 50.0
-#: Distinct words that a task counts before it hands them on, and tokens of texts that are scored with one dictionary.
-COUNTED_WORDS, GROUP_TOKENS = 500_000, 2_000_000
+#: Distinct words and neighbours that a task gathers before it hands on their counts, and tokens of texts scored with one dictionary.
+COUNTED_WORDS, COUNTED_PAIRS, GROUP_TOKENS = 500_000, 8_000_000, 2_000_000
 #: The token that ends every text; no word is empty.
 END = b""
 
@@ -87,19 +88,25 @@ def count_unit_pairs(texts: DataFrame, units: Units) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, width = shared.value.of, shared.value.count
         end = int(of([END])[0])
-        pairs, times = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        met: list[np.ndarray] = []
+        waiting = 0
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            pairs, times = np.unique(np.concatenate(met), return_counts=True)
+            a, b = np.divmod(pairs, width)
+            for i in range(0, len(pairs), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000]) for x in (a.astype(np.int32), b.astype(np.int32), times)], names=["a", "b", "n"])
+
         for batch in batches:
-            for part in slices(batch):
-                own = []
-                for text in part.column("text"):
-                    unit = of(tokens(text.as_py()))
-                    own.append(np.append(end, unit[:-1]) * width + unit)
-                new, n = np.unique(np.concatenate(own), return_counts=True)
-                pairs, place = np.unique(np.append(pairs, new), return_inverse=True)
-                times = np.bincount(place, weights=np.append(times, n)).astype(np.int64)
-        a, b = np.divmod(pairs, width)
-        for i in range(0, len(pairs), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000]) for x in (a.astype(np.int32), b.astype(np.int32), times)], names=["a", "b", "n"])
+            for text in batch.column("text"):
+                unit = of(tokens(text.as_py()))
+                met.append(np.append(end, unit[:-1]) * width + unit)
+                waiting += len(unit)
+                if waiting > COUNTED_PAIRS:
+                    yield from rows()
+                    met, waiting = [], 0
+        if met:
+            yield from rows()
 
     return texts.select("text").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
@@ -130,19 +137,29 @@ def class_pairs(before: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return found
 
 
-def best_classes(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The class in which each unit makes the class bigrams likeliest while the others stay."""
+def exchange(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Move each unit in turn to the class in which the class bigrams become likeliest.
+
+    Counts between classes follow every move; those between a unit and the classes of
+    its neighbours are of the start.
+    """
     before, after = neighbours
-    own = np.arange(len(classes)), classes
-    pairs = class_pairs(before, classes)
-    log = lambda x: np.log(np.maximum(x, 0) + 0.1)
-    sizes, ends = pairs.sum(axis=1), pairs.sum(axis=0)
-    n_before, n_after = before.sum(axis=1), after.sum(axis=1)
-    gain = before @ log(pairs).T + after @ log(pairs) - np.outer(n_before, log(sizes)) - np.outer(n_after, log(ends))
-    # In its own class a unit is judged by the others there.
-    gain[own] = (before * log(pairs[classes] - before)).sum(axis=1) + (after * log(pairs.T[classes] - after)).sum(axis=1)
-    gain[own] -= n_before * log(sizes[classes] - n_before) + n_after * log(ends[classes] - n_after)
-    return gain.argmax(axis=1)
+    classes, pairs = classes.copy(), class_pairs(before, classes)
+    part = lambda x: x * np.log(np.maximum(x, 1))
+    for unit in range(len(classes)):
+        out, into, n = before[unit], after[unit], np.array([before[unit].sum(), after[unit].sum()])
+        own = classes[unit]
+        pairs[own] -= out
+        pairs[:, own] -= into
+        np.maximum(pairs, 0, out=pairs)  # neighbours may have moved since they were counted
+        sizes = np.stack([pairs.sum(axis=1), pairs.sum(axis=0)])
+        gain = (part(pairs + out) - part(pairs)).sum(axis=1) + (part(pairs.T + into) - part(pairs.T)).sum(axis=1)
+        gain -= (part(sizes + n[:, None]) - part(sizes)).sum(axis=0)
+        best = int(gain.argmax())
+        pairs[best] += out
+        pairs[:, best] += into
+        classes[unit] = best
+    return classes
 
 
 def class_likelihood(pairs: np.ndarray) -> float:
@@ -154,18 +171,22 @@ def class_likelihood(pairs: np.ndarray) -> float:
 def exchange_classes(pairs: DataFrame, units: int) -> tuple[np.ndarray, np.ndarray]:
     """Class of each unit and the class bigrams of the best assignment found.
 
-    Units move together, every other one at a time, so that neighbours don't swap places
-    for ever. Each step is one pass over the unit pairs; the driver holds CLASSES numbers
-    for each unit.
+    Each step is one pass over the unit pairs; the driver holds CLASSES numbers for each
+    unit. It ends when two steps in a row gain less than LEAST_GAIN for each pair.
     """
     classes = np.arange(units) % CLASSES
-    turn = np.random.default_rng(5).integers(0, 2, units)
     best = (-np.inf, classes, np.zeros((CLASSES, CLASSES)))
-    for step in range(EXCHANGES + 1):
+    idle = 0
+    for _ in range(EXCHANGES + 1):
         neighbours = class_neighbours(pairs, classes)
         found = class_pairs(neighbours[0], classes)
-        best = max(best, (class_likelihood(found), classes, found), key=lambda x: x[0])
-        classes = np.where(turn == step % 2, best_classes(neighbours, classes), classes)
+        reached = class_likelihood(found)
+        idle = 0 if reached - best[0] > LEAST_GAIN * found.sum() else idle + 1
+        if reached > best[0]:
+            best = (reached, classes, found)
+        if idle == 2:
+            break
+        classes = exchange(neighbours, classes)
     return best[1], best[2]
 
 
@@ -223,7 +244,7 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, model: ClassModel) -> Da
         return pa.table({"part": pa.repeat(group["part"][0], len(found)), "word": pa.array(list(found), pa.binary())})
 
     sought = rows.groupBy("part").applyInArrow(distinct, "part long, word binary")
-    counted = sought.join(vocabulary, "word", "left").select("part", "word", F.coalesce("n", F.lit(0)).alias("n"))
+    counted = sought.join(vocabulary.hint("shuffle_hash"), "word", "left").select("part", "word", F.coalesce("n", F.lit(0)).alias("n"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(group: pa.Table, counts: pa.Table) -> pa.Table:
