@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STATE_COLUMNS = ("product", "component", "assignee", "status", "resolution", "summary")
 
 
-def latest_state(rows: DataFrame, count_versions: bool = True) -> DataFrame:
+def latest_state(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
     """One row per (dataset, bug_id): the row with the greatest ``changed``,
-    then the greatest ``fetched_at``.
+    then the greatest ``fetched_at``, then the greatest ``columns`` in order.
 
-    The choice is a ``max`` over a struct ordered by those two fields, so it
-    is a plain hash aggregate: partial maxima are taken before the shuffle and
-    a bug exported many times never gathers its rows in one place. Rows still
-    tied are identical, and the struct comparison picks one deterministically.
-    ``versions`` counts the rows of the key when asked for.
+    The choice is a ``max`` over a struct of those fields: partial maxima are
+    taken before the shuffle, and a bug exported many times never gathers its
+    rows in one place. Ties are settled by all state columns; pass fewer to
+    read less where a tie can't matter. ``versions`` counts the rows of the key.
     """
-    state = F.struct("changed", "fetched_at", *STATE_COLUMNS)
-    aggs = [F.max(state).alias("s")]
-    if count_versions:
-        aggs.append(F.count(F.lit(1)).alias("versions"))
-    grouped = rows.groupBy("dataset", "bug_id").agg(*aggs)
-    cols = ["dataset", "bug_id", *[f"s.{c}" for c in STATE_COLUMNS], "s.changed", "s.fetched_at"]
-    if count_versions:
-        cols.append("versions")
-    return grouped.select(*cols)
+    state = F.struct("changed", "fetched_at", *columns)
+    grouped = rows.groupBy("dataset", "bug_id").agg(F.max(state).alias("s"), F.count(F.lit(1)).alias("versions"))
+    return grouped.select("dataset", "bug_id", *[f"s.{c}" for c in columns], "s.changed", "s.fetched_at", "versions")
 
 
 def source_key() -> Column:
@@ -34,39 +29,32 @@ def source_key() -> Column:
     return F.concat_ws("@", F.col("export_file"), F.col("fetched_at").cast("string"))
 
 
-def merge_states(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def row_counts(rows: DataFrame) -> DataFrame:
+    """How often each row of each slice occurs, a row being known by a hash:
+    ``(dataset, source, bug_id, row, n)``."""
+    row = F.xxhash64("changed", *STATE_COLUMNS).alias("row")
+    return rows.groupBy("dataset", source_key().alias("source"), "bug_id", row).agg(F.count(F.lit(1)).alias("n"))
+
+
+def new_counts(incoming: DataFrame, applied: DataFrame) -> DataFrame:
+    """The part of the ``incoming`` row counts that goes beyond those already ``applied``."""
+    key = ["dataset", "source", "bug_id", "row"]
+    before = applied.groupBy(*key).agg(F.sum("n").alias("before"))
+    added = incoming.join(before, key, "left").withColumn("n", F.col("n") - F.coalesce("before", F.lit(0)))
+    return added.where("n > 0").drop("before")
+
+
+def merge_states(current: DataFrame, incoming: DataFrame, added: DataFrame) -> DataFrame:
     """Upsert ``incoming`` bug rows into ``current`` states.
 
-    A state is replaced only by one with a greater (changed, fetched_at), so an
-    older slice arriving late never overwrites a newer state. Each state keeps
-    ``sources``, the row count of every slice (export file and fetch time) that
-    contributed to it; counts of the same slice are combined with ``max``, so
-    applying a slice twice changes nothing, and ``versions`` is their sum. A
-    slice is all rows downloaded together (one export file and fetch time) and
-    is expected to arrive in one piece.
-    Both steps are hash aggregates with map-side partial aggregation.
+    A state is replaced only by one that is greater in the order of
+    :func:`latest_state`, so an older slice arriving late never overwrites a
+    newer state. ``versions`` grows by the row counts in ``added``.
     """
     state = F.struct("changed", "fetched_at", *STATE_COLUMNS)
-    parts = incoming.select(
-        "dataset", "bug_id", state.alias("s"), source_key().alias("source"), F.lit(1).cast("long").alias("rows")
-    )
-    if current is not None:
-        old = current.select(
-            "dataset", "bug_id", F.struct("changed", "fetched_at", *STATE_COLUMNS).alias("s"),
-            F.explode("sources").alias("source", "rows"),
-        )
-        per_source = (
-            parts.groupBy("dataset", "bug_id", "source").agg(F.max("s").alias("s"), F.sum("rows").alias("rows"))
-            .unionByName(old)
-            .groupBy("dataset", "bug_id", "source").agg(F.max("s").alias("s"), F.max("rows").alias("rows"))
-        )
-    else:
-        per_source = parts.groupBy("dataset", "bug_id", "source").agg(F.max("s").alias("s"), F.sum("rows").alias("rows"))
-    merged = per_source.groupBy("dataset", "bug_id").agg(
-        F.max("s").alias("s"),
-        F.sum("rows").alias("versions"),
-        F.map_from_entries(F.collect_list(F.struct("source", "rows"))).alias("sources"),
-    )
-    return merged.select(
-        "dataset", "bug_id", *[f"s.{c}" for c in STATE_COLUMNS], "s.changed", "s.fetched_at", "versions", "sources"
-    )
+    none = F.lit(0).cast("long").alias("versions")
+    parts = current.select("dataset", "bug_id", state.alias("s"), "versions")
+    parts = parts.unionByName(incoming.select("dataset", "bug_id", state.alias("s"), none))
+    parts = parts.unionByName(added.select("dataset", "bug_id", F.col("n").alias("versions")), allowMissingColumns=True)
+    merged = parts.groupBy("dataset", "bug_id").agg(F.max("s").alias("s"), F.sum("versions").alias("versions"))
+    return merged.select("dataset", "bug_id", *[f"s.{c}" for c in STATE_COLUMNS], "s.changed", "s.fetched_at", "versions")

@@ -8,10 +8,12 @@ from pyspark.sql import types as T
 
 from bugscope.operators import counts, people
 from bugscope.operators.rows import profiled_rows
-from bugscope.operators.state import STATE_COLUMNS, latest_state, merge_states
+from bugscope.operators.state import STATE_COLUMNS, latest_state, merge_states, new_counts, row_counts
 from bugscope.session import fresh_dir
 from bugscope.sources.tables import read_bug_rows
-from bugscope.sources.writers import read_by_dataset, stage, write_by_dataset
+from bugscope.sources.writers import read_batches, write_batch
+
+OUTPUT_COLUMNS = ("dataset", "bug_id", *STATE_COLUMNS, "changed", "fetched_at", "versions")
 
 STATE_SCHEMA = T.StructType([
     T.StructField("bug_id", T.LongType()),
@@ -19,38 +21,65 @@ STATE_SCHEMA = T.StructType([
     T.StructField("changed", T.TimestampNTZType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("versions", T.LongType()),
-    T.StructField("sources", T.MapType(T.StringType(), T.LongType())),
     T.StructField("dataset", T.StringType()),
 ])
 
-OUTPUT_COLUMNS = ("dataset", "bug_id", *STATE_COLUMNS, "changed", "fetched_at", "versions")
+APPLIED_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("bug_id", T.LongType()),
+    T.StructField("row", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("dataset", T.StringType()),
+])
+
+MERGED_SCHEMA = T.StructType([T.StructField("dataset", T.StringType())])
 
 
-def upsert_current_state(spark: SparkSession, table: str, slices: DataFrame, staging: str,
-                         exists: bool = True) -> None:
+def upsert_current_state(spark: SparkSession, table: str, slices: DataFrame, merge_id: int | None = None) -> None:
     """Merge bug-row ``slices`` into the current-state table at ``table``.
 
-    Only the datasets the slices touch are read (partition pruning on the
-    semi-join of their names), merged, staged under ``staging`` and written
-    back with dynamic partition overwrite; other datasets stay untouched.
+    The merge reads the newest states of the datasets that the slices touch and
+    writes them as a new version, then lists those datasets under the merge's
+    number; readers take each dataset's newest listed version, so a merge that
+    stops midway is never seen and a repeated one replaces its leftovers. A
+    record of applied rows beside the states keeps ``versions`` exact when a
+    slice is applied again or arrives in parts. Identical rows of one slice must
+    arrive together: in a later part they look like the same rows again.
+    ``merge_id`` must rise from merge to merge; it defaults to the next free one.
     """
-    incoming = profiled_rows(slices) if "dataset" not in slices.columns else slices
-    if not exists:
-        write_by_dataset(merge_states(None, incoming), table)
-        return
-    touched = [r["dataset"] for r in incoming.select("dataset").distinct().collect()]
-    current = read_by_dataset(spark, table, STATE_SCHEMA).filter(F.col("dataset").isin(touched))
-    write_by_dataset(stage(spark, merge_states(current, incoming), staging), table)
+    merges = read_batches(spark, f"{table}/merges", MERGED_SCHEMA)
+    if merge_id is None:
+        last = merges.agg(F.max("batch_id")).first()[0]
+        merge_id = 0 if last is None else last + 1
+    merges = merges.where(F.col("batch_id") < merge_id)
+    incoming = profiled_rows(slices)
+    touched = incoming.select("dataset").distinct()
+    counted = row_counts(incoming)
+    applied = read_batches(spark, f"{table}/applied", APPLIED_SCHEMA).join(merges, ["dataset", "batch_id"], "left_semi")
+    applied = applied.join(counted.select("dataset", "source").distinct(), ["dataset", "source"], "left_semi")
+    write_batch(new_counts(counted, applied), f"{table}/applied", merge_id, ("dataset",))
+
+    added = read_batches(spark, f"{table}/applied", APPLIED_SCHEMA).where(F.col("batch_id") == merge_id)
+    added = added.join(touched, "dataset", "left_semi")
+    current = _newest_states(spark, table, merges).join(touched, "dataset", "left_semi")
+    write_batch(merge_states(current, incoming, added), f"{table}/states", merge_id, ("dataset",))
+    write_batch(touched, f"{table}/merges", merge_id)
+
+
+def _newest_states(spark: SparkSession, table: str, merges: DataFrame) -> DataFrame:
+    newest = merges.groupBy("dataset").agg(F.max("batch_id").alias("batch_id"))
+    return read_batches(spark, f"{table}/states", STATE_SCHEMA).join(newest, ["dataset", "batch_id"], "left_semi")
 
 
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:
-    return read_by_dataset(spark, table, STATE_SCHEMA).select(*OUTPUT_COLUMNS)
+    """Every bug's state after the last complete merge of its dataset."""
+    return _newest_states(spark, table, read_batches(spark, f"{table}/merges", MERGED_SCHEMA)).select(*OUTPUT_COLUMNS)
 
 
 def bug_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert all bug rows into a fresh current-state table and read it back."""
     work = fresh_dir(spark, "current-state")
-    upsert_current_state(spark, f"{work}/table", read_bug_rows(spark, folder), f"{work}/staging-0", exists=False)
+    upsert_current_state(spark, f"{work}/table", read_bug_rows(spark, folder))
     return read_current_state(spark, f"{work}/table")
 
 

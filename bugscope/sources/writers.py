@@ -6,8 +6,11 @@ datasets present in the written DataFrame are replaced and all others stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -44,3 +47,28 @@ def table_exists(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write the output of one micro-batch or merge under ``batch_id``. Partitions are
+    overwritten dynamically, so replaying the batch replaces its first
+    attempt instead of adding to it."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, "batch_id")
+        .parquet(table)
+    )
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All batch outputs of ``table`` (with ``batch_id``), or an empty frame
+    when no batch has written yet."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(table)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], full)
+        raise

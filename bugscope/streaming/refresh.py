@@ -10,8 +10,8 @@ from bugscope import rules
 from bugscope.operators.language import LanguageModel
 from bugscope.plans.profile import profile_entries, profile_from_entries, read_store, write_profile
 from bugscope.sources.tables import BUG_ROWS_SCHEMA
-from bugscope.sources.writers import stage, table_exists
-from bugscope.streaming.common import file_stream, newest_per_dataset, read_batches, run_until_caught_up, write_batch
+from bugscope.sources.writers import read_batches, stage, table_exists, write_batch
+from bugscope.streaming.common import file_stream, newest_per_dataset, run_until_caught_up
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()),
