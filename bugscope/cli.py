@@ -3,10 +3,12 @@
     ingest  --exports PATH... --table PATH --quarantine PATH
             Parse raw export files (plain or bzip2 CSV) into a bug table
             partitioned by dataset and file; malformed lines go to the quarantine.
-    profile --tables DIR --store PATH
+    profile --tables DIR --store PATH [--exports PATH... [--names FILE]]
             Profile every dataset of DIR/bug_rows.parquet into the metric
             store, replacing only those datasets. The lexicon and the labelled
-            language samples are read from the same folder.
+            language samples are read from the same folder. With --exports, raw
+            export files are profiled instead, with the name list in FILE, by
+            default names.txt beside the first export.
     report  --store PATH --out PATH [--format parquet|json|csv]
             Merge the stored metrics into the global report.
 """
@@ -19,11 +21,11 @@ import os
 
 from bugscope.plans.ingest import ingest_lines
 from bugscope.plans.language import trained_model
-from bugscope.plans.profile import dataset_profile, read_store, write_profile
+from bugscope.plans.profile import dataset_profile, profile_export_lines, read_store, write_profile
 from bugscope.plans.report import build_report, publish_report, with_labels
 from bugscope.session import build_session, fresh_dir
 from bugscope.sources.exports import read_export_files
-from bugscope.sources.tables import read_bug_rows, read_name_lexicon
+from bugscope.sources.tables import read_bug_rows, read_lexicon_text, read_name_lexicon
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -36,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     profile = jobs.add_parser("profile")
     profile.add_argument("--tables", required=True)
     profile.add_argument("--store", required=True)
+    profile.add_argument("--exports", nargs="+")
+    profile.add_argument("--names")
     report = jobs.add_parser("report")
     report.add_argument("--store", required=True)
     report.add_argument("--out", required=True)
@@ -48,6 +52,10 @@ def main(argv: list[str] | None = None) -> None:
         ingest_lines(spark, lines, args.table, args.quarantine, fresh_dir(spark, "ingest-staging"))
     elif args.job == "profile":
         model = trained_model(spark, args.tables)
+        if args.exports:
+            names = args.names or f"{os.path.dirname(args.exports[0]) or '.'}/names.txt"
+            profile_export_lines(read_export_files(spark, args.exports), read_lexicon_text(spark, names), model, args.store)
+            return
         write_profile(dataset_profile(read_bug_rows(spark, args.tables), read_name_lexicon(spark, args.tables), model),
                       args.store)
     else:

@@ -24,6 +24,7 @@ from bugscope.operators import language, people
 from bugscope.operators.rows import profiled_rows, with_dataset
 from bugscope.plans.language import trained_model
 from bugscope.session import fresh_dir
+from bugscope.sources.exports import TEXT_FIELDS, parse_lines
 from bugscope.sources.tables import STORED_METRICS_SCHEMA, read_bug_rows, read_name_lexicon, read_stored_metrics
 from bugscope.sources.writers import read_by_dataset, stage, write_by_dataset
 
@@ -152,6 +153,22 @@ def write_profile(profile: DataFrame, store: str) -> None:
     write_by_dataset(as_store_rows(profile), store)
 
 
+def profile_export_lines(lines: DataFrame, lexicon: DataFrame, model: language.LanguageModel, store: str) -> None:
+    """Profile raw export ``lines`` (export_file, line_no, line) into the store.
+
+    Malformed lines count for nothing, but an export that has only those is still
+    profiled, with zero scalars."""
+    parsed = parse_lines(lines)
+    changed = F.when(F.col("accepted"), F.col("changed")).alias("changed")
+    write_profile(dataset_profile(parsed.select("export_file", "bug_id", *TEXT_FIELDS, changed), lexicon, model), store)
+
+
+def scalar_table(stored: DataFrame) -> DataFrame:
+    """Stored scalars as one row per dataset and one column per metric."""
+    scalars = stored.where(F.col("key").isNull())
+    return scalars.groupBy("dataset").pivot("qualifier", list(rules.SCALAR_METRICS)).agg(F.first("n"))
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     return read_by_dataset(spark, store, STORE_SCHEMA).select(*[f.name for f in STORED_METRICS_SCHEMA.fields])
 

@@ -128,3 +128,21 @@ def test_line_numbers_at_file_edges(spark, tmp_path):
     lines = read_export_files(spark, [str(tmp_path / n) for n in ("a.csv", "b.csv", "c.csv")])
     got = sorted((os.path.basename(r["export_file"]), r["line_no"], r["line"]) for r in lines.collect())
     assert got == [("a.csv", 1, "x"), ("a.csv", 2, "y"), ("c.csv", 1, "")]
+
+
+def test_files_in_splits_and_names_with_signs(spark, tmp_path):
+    # Made-up lines; the files are cut into many splits.
+    lines = [f"line {i} " + "x" * (i % 97) for i in range(20000)]
+    name = "my bugs% a+b.csv"
+    (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8")
+    with bz2.open(tmp_path / f"{name}.bz2", "wt", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        got = read_export_files(spark, [str(tmp_path)]).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert {os.path.basename(r["export_file"]) for r in got} == {name, f"{name}.bz2"}
+    assert len(got) == 2 * len(lines) and all(lines[r["line_no"] - 1] == r["line"] for r in got)
