@@ -222,3 +222,20 @@ def consistent_view(store: DataFrame, metrics=rules.ALL_METRICS) -> DataFrame:
     return run_of_rows(store).join(complete, ["dataset", "run_started"], "left_semi").select(
         "dataset", F.col("qualifier").alias("metric"), "key", "n", "run_started"
     )
+
+
+def profile_changes(store: DataFrame) -> DataFrame:
+    """What the latest version of each metric cell changed against the one before it.
+
+    A version is all rows of a cell with one write time. One row per key whose
+    count differs, a missing key counting 0; cells written once are left out.
+    """
+    cell = ["dataset", "family", "qualifier"]
+    newest = Window.partitionBy(*cell).orderBy(F.desc("written_at"))
+    versions = store.select(*cell, "written_at").distinct().withColumn("age", F.row_number().over(newest)).where("age <= 2")
+    compared = versions.join(versions.where("age = 2").select(*cell), cell, "left_semi")
+    counts = store.join(compared, [*cell, "written_at"]).groupBy(*cell, "key").agg(
+        *[F.coalesce(F.max(F.when(F.col("age") == age, F.col("n"))), F.lit(0)).alias(name) for age, name in ((2, "before"), (1, "after"))]
+    )
+    changed = counts.where("before <> after").withColumn("change", F.col("after") - F.col("before"))
+    return changed.withColumnRenamed("qualifier", "metric")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bugscope.operators import counts, people
+from bugscope.operators import counts, lifecycle, people
 from bugscope.operators.rows import profiled_rows
 from bugscope.operators.state import STATE_COLUMNS, latest_state, merge_states, new_counts, row_counts
 from bugscope.session import fresh_dir
@@ -96,3 +96,11 @@ def current_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def assignee_workload(spark: SparkSession, folder: str) -> DataFrame:
     return people.assignee_workload(current_states(spark, folder))
+
+
+def time_to_close(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.time_to_close(profiled_rows(read_bug_rows(spark, folder)))
+
+
+def open_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.open_backlog(profiled_rows(read_bug_rows(spark, folder)))

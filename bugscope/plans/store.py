@@ -120,3 +120,8 @@ def metrics_scan(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'store-scan')}/store"
     write_by_dataset(read_stored_metrics(spark, folder).select(*[f.name for f in STORE_SCHEMA.fields]), path)
     return read_store(spark, path)
+
+
+def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that differ between the last two versions of each stored metric."""
+    return store.profile_changes(read_stored_metrics(spark, folder))
