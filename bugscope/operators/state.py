@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STATE_COLUMNS = ("product", "component", "assignee", "status", "resolution", "summary")
 
 
-def latest_state(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+def latest_state(rows: DataFrame) -> DataFrame:
     """One row per (dataset, bug_id): the row with the greatest ``changed``,
-    then the greatest ``fetched_at``, then the greatest ``columns`` in order.
+    then the greatest ``fetched_at``, then the greatest ``STATE_COLUMNS`` in order.
 
     The choice is a ``max`` over a struct of those fields: partial maxima are
     taken before the shuffle, and a bug exported many times never gathers its
-    rows in one place. Ties are settled by all state columns; pass fewer to
-    read less where a tie can't matter. ``versions`` counts the rows of the key.
+    rows in one place. ``versions`` counts the rows of the key.
     """
-    state = F.struct("changed", "fetched_at", *columns)
+    state = F.struct("changed", "fetched_at", *STATE_COLUMNS)
     grouped = rows.groupBy("dataset", "bug_id").agg(F.max(state).alias("s"), F.count(F.lit(1)).alias("versions"))
-    return grouped.select("dataset", "bug_id", *[f"s.{c}" for c in columns], "s.changed", "s.fetched_at", "versions")
+    return grouped.select("dataset", "bug_id", *[f"s.{c}" for c in STATE_COLUMNS], "s.changed", "s.fetched_at", "versions")
 
 
 def source_key() -> Column:

@@ -1,7 +1,8 @@
 """Language identification of bug summaries, learned from labelled samples.
 
-Samples whose ``sample_id % 5`` is 0 are held out for evaluation; all others
-train the model. Held-out labels never reach the model.
+Counts and profiles use a model of all labelled samples. To judge the method,
+samples whose ``sample_id % 5`` is 0 are held out from another model, which the
+others train.
 """
 
 from __future__ import annotations
@@ -21,10 +22,8 @@ def held_out_fold() -> Column:
 
 
 def trained_model(spark: SparkSession, folder: str) -> language.LanguageModel:
-    """A model trained on the training fold of the labelled samples."""
-    samples = read_language_samples(spark, folder)
-    train_part, _ = language.held_out(samples, held_out_fold())
-    return language.train(train_part)
+    """A model trained on all labelled samples."""
+    return language.train(language.training_rows(read_language_samples(spark, folder)))
 
 
 def language_profiles(spark: SparkSession, folder: str) -> DataFrame:
