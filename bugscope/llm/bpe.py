@@ -27,7 +27,7 @@ from bugscope.llm.batches import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose tokens a worker remembers.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 600_000
 #: Most bytes of a piece that merges in step with others, and most pieces that do so at once.
 SHORT, IN_STEP = 64, 8192
 #: Leaf value of a position where no pair starts.

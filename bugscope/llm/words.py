@@ -15,6 +15,8 @@ _BYTE = np.arange(256, dtype=np.uint64)
 _LOWER = _BYTE + np.where((_BYTE >= 65) & (_BYTE <= 90), 32, 0).astype(np.uint64) + np.uint64(1)
 _BLANK = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone modulo 2^64
+#: Bytes that are hashed together, unless a single word is longer.
+PART_BYTES = 1 << 22
 _powers = np.ones((2, 1), dtype=np.uint64)
 
 
@@ -56,18 +58,34 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def hashed_words(texts: pa.Array) -> Words:
     """64-bit hashes of all words of a string array; null texts have none."""
     data, edges = joined_bytes(texts)
-    blank = np.empty(len(data) + 1, dtype=bool)
-    blank[:-1], blank[-1] = _BLANK[data], True
+    places, hashes, start = [], [], 0
+    while start < len(data):
+        stop = min(start + PART_BYTES, len(data))
+        while stop < len(data) and not (cuts := np.flatnonzero(_BLANK[data[start:stop]])).size:
+            stop = min(stop + PART_BYTES, len(data))  # one very long word
+        if stop < len(data):
+            stop = start + int(cuts[-1]) + 1
+        inner = edges[np.searchsorted(edges, start) : np.searchsorted(edges, stop)]
+        begins, found = _hashed_part(data[start:stop], np.unique(inner) - start)
+        places.append(begins + start)
+        hashes.append(found)
+        start = stop
+    begins = np.concatenate([np.empty(0, dtype=np.int64), *places])
+    first = np.searchsorted(begins, edges)
+    return Words(np.concatenate([np.empty(0, dtype=np.uint64), *hashes]), first[:-1], np.diff(first))
+
+
+def _hashed_part(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins, and its hash; a word also ends where a text begins."""
+    blank = np.append(_BLANK[data], True)
     begins = ~blank[:-1]
     begins[1:] &= blank[:-2]
-    inner = edges[:-1][(edges[:-1] < len(data)) & (edges[:-1] < edges[1:])]
-    begins[inner] = ~blank[inner]  # words end with their text
+    begins[breaks] = ~blank[breaks]
     ends = ~blank[:-1] & blank[1:]
-    ends[inner[inner > 0] - 1] = ~blank[inner[inner > 0] - 1]
+    before = breaks[breaks > 0] - 1
+    ends[before] = ~blank[before]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     power, undo = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_LOWER[data] * power[: len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[begins]) * undo[begins])
-    first = np.searchsorted(begins, edges)
-    return Words(hashes, first[:-1], np.diff(first))
+    return begins, mixed((sums[ends] - sums[begins]) * undo[begins])

@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 
-from bugscope.llm import minhash
+from bugscope.llm import minhash, words
 from bugscope.llm.words import hashed_words
 
 
@@ -27,12 +27,21 @@ def brute_force(rows, width):
 
 def test_words_end_with_blanks_and_texts():
     texts = ["one Two", None, "", "two\tTHREE\x0bone ", " ", "onetwo", "É é x"]
-    words = hashed_words(pa.array(texts))
-    assert words.counts.tolist() == [2, 0, 0, 3, 0, 1, 2]
-    one, two, two_again, three, one_again, joined = words.hashes[:6]
+    found = hashed_words(pa.array(texts))
+    assert found.counts.tolist() == [2, 0, 0, 3, 0, 1, 2]
+    one, two, two_again, three, one_again, joined = found.hashes[:6]
     assert one == one_again and two == two_again and len({one, two, three, joined}) == 4
     sliced = hashed_words(pa.array(texts).slice(3, 3))
-    assert sliced.hashes.tolist() == words.hashes[2:6].tolist()
+    assert sliced.hashes.tolist() == found.hashes[2:6].tolist()
+
+
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    texts = pa.array(["", "ab " * 50 + "x" * 30, None, "y" * 25, "z", " a  b ", "", "word"])
+    whole = hashed_words(texts)
+    for size in (1, 7, 16, 40):
+        monkeypatch.setattr(words, "PART_BYTES", size)
+        for one, other in zip(whole, hashed_words(texts)):
+            assert one.tolist() == other.tolist()
 
 
 def test_groups_as_by_brute_force(spark, monkeypatch):
