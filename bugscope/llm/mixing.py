@@ -198,7 +198,7 @@ def with_shards(sized: DataFrame, plan: MixPlan) -> DataFrame:
     results = ("source_size", "target", "shards")
     rows = _dealt(sized.select(*(F.col(c).alias(f"in_{c}") for c in sized.columns if c not in results), "doc_id", "source", "size"), plan.pieces)
     # The plan grows with the documents but is small on disk, where repeated values are packed: no broadcast.
-    taken = plan.taken.withColumnsRenamed({"source": "_source", "piece": "_piece"}).hint("merge")
+    taken = plan.taken.withColumnsRenamed({"source": "_source", "piece": "_piece"}).hint("shuffle_hash")
     joined = rows.join(taken, F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("_piece")), "left")
     more = F.col("whole") | F.coalesce(F.array_contains("added", F.col("name")), F.lit(False))
     copies = F.coalesce(F.col("passes") + more.cast("int"), F.lit(0)).cast("int")

@@ -16,7 +16,7 @@ _LOWER = _BYTE + np.where((_BYTE >= 65) & (_BYTE <= 90), 32, 0).astype(np.uint64
 _BLANK = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone modulo 2^64
 #: Bytes that are hashed together, unless a single word is longer.
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 20
 _powers = np.ones((2, 1), dtype=np.uint64)
 
 
