@@ -4,12 +4,15 @@ A filter is the cap around a direction. Directions are product codes: one short
 code word for each part of the vector, so that all caps that hold a vector can be
 listed by extending code words part by part and dropping those that can't reach
 the edge any more. Vectors that share a cap are compared exactly.
+
+Caps get smaller as the table grows, and a linked pair shares one less often. So there
+are several independent sets of caps, each in its own random rotation, as many as it
+takes for a pair to be missed equally rarely at every size, whatever the vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -21,29 +24,68 @@ from bugscope.llm.batches import groups
 from bugscope.llm.components import components, stored
 from bugscope.llm.search import is_finite_vector
 
-#: Parts of a code word, caps that hold a vector on average, and unrelated vectors that share a cap.
-PARTS, CAPS_PER_VECTOR, CAP_ROWS = 2, 40, 64
+#: Parts of a code word, caps of a set that hold a vector on average, and unrelated vectors that share a cap.
+PARTS, CAPS_PER_VECTOR, CAP_ROWS = 2, 10, 64
+#: Chance that a pair just similar enough to be linked shares no cap, and pairs that measure it for one set.
+MISSED, SAMPLE_PAIRS = 1e-4, 1000
 #: Vectors of one cap that are compared in one step; larger caps are cut into tiles.
 TILE_ROWS = 1000
 
 
+def share_beyond(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cosines from 1 to -1, and the share of all directions that are at least so close to a given one."""
+    angles = np.linspace(0, np.pi, 200_001)
+    shares = np.cumsum(np.sin(angles) ** (width - 2))
+    return np.cos(angles), shares / shares[-1]
+
+
 class CapFilters:
-    """Caps for about ``rows`` vectors of ``width`` components."""
+    """Sets of caps for about ``rows`` vectors of ``width`` components, to find pairs of cosine ``least`` or more."""
 
-    def __init__(self, rows: int, width: int, seed: int = 7):
-        self.words = max(4, round((rows * CAPS_PER_VECTOR / CAP_ROWS) ** (1 / PARTS)))
+    def __init__(self, rows: int, width: int, least: float, seed: int = 7):
         self.size = -(-max(width, PARTS) // PARTS)
+        cosines, shares = share_beyond(PARTS * self.size)
+        # A cap narrower than the angle of a link would hardly ever hold both ends.
+        share = max(min(0.5, CAP_ROWS / max(rows, 1)), float(np.interp(-least, -cosines, shares)))
+        self.edge = float(np.interp(share, shares, cosines))
+        self.words = max(4, round((CAPS_PER_VECTOR / share) ** (1 / PARTS)))
         random = np.random.default_rng(seed)
+        self.sets = [self._draw(random)]
+        missed = max(self._missed(random, least), 1 / SAMPLE_PAIRS)
+        if missed < 1:
+            self.sets += [self._draw(random) for _ in range(int(np.ceil(np.log(MISSED) / np.log(missed))) - 1)]
+
+    def _draw(self, random: np.random.Generator) -> np.ndarray:
+        """Code words of each part, as the components of vectors before a random rotation: PARTS x width x words."""
         codes = random.standard_normal((PARTS, self.words, self.size))
-        self.codes = codes / np.linalg.norm(codes, axis=2, keepdims=True) / PARTS**0.5
-        share = min(0.5, CAPS_PER_VECTOR / self.words**PARTS)
-        self.edge = NormalDist().inv_cdf(1 - share) / (PARTS * self.size) ** 0.5
+        codes /= np.linalg.norm(codes, axis=2, keepdims=True) * PARTS**0.5
+        turn = np.linalg.qr(random.standard_normal((PARTS * self.size, PARTS * self.size)))[0]
+        return np.stack([turn[:, i * self.size : (i + 1) * self.size] @ codes[i].T for i in range(PARTS)])
+
+    def _missed(self, random: np.random.Generator, least: float) -> float:
+        """Share of random pairs of cosine ``least`` that have no cap of the first set in common."""
+        one, other = random.standard_normal((2, SAMPLE_PAIRS, PARTS * self.size))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (one * other).sum(axis=1, keepdims=True) * one
+        other *= max(0.0, 1 - least**2) ** 0.5 / np.linalg.norm(other, axis=1, keepdims=True)
+        return 1 - self.sharing(one, least * one + other).mean()
+
+    def sharing(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each row of ``ones`` has a cap in common with the same row of ``others``."""
+        caps = len(self.sets) * self.words**PARTS
+        keys = [row * caps + cap for row, cap in (self.holding(ones), self.holding(others))]
+        return np.isin(np.arange(len(ones)), np.intersect1d(*keys) // caps)
 
     def holding(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and cap numbers of all caps that hold each row, in order of the rows."""
-        padded = np.zeros((len(units), PARTS * self.size))
-        padded[:, : units.shape[1]] = units
-        scores = [padded[:, i * self.size : (i + 1) * self.size] @ self.codes[i].T for i in range(PARTS)]
+        found = [self._holding(units, codes) for codes in self.sets]
+        rows = np.concatenate([row for row, _ in found])
+        caps = np.concatenate([cap + i * self.words**PARTS for i, (_, cap) in enumerate(found)])
+        order = np.argsort(rows, kind="stable")
+        return rows[order], caps[order]
+
+    def _holding(self, units: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores = [units @ part[: units.shape[1]] for part in codes]
         reach = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]  # best that the parts from i on add
         row, cap, sofar = np.arange(len(units)), np.zeros(len(units), dtype=np.int64), np.zeros(len(units))
         for i in range(PARTS):
@@ -89,7 +131,7 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     valid = vectors.where(usable).select("vec_id", "embedding")
     distinct = valid.groupBy("embedding").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
     rows, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    filters = CapFilters(rows, width)
+    filters = CapFilters(rows, width, least)
 
     def find_caps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
