@@ -1,8 +1,7 @@
 """Licence scan: ordered signature rules behind a keyword test.
 
-Texts are reduced to lower-case words joined by single spaces. A text that holds
-none of the root words is done. For the others, the rules whose keyword occurs are
-applied in order, the most specific first; what a rule has matched is blanked out,
+Texts are reduced to lower-case words joined by single spaces. The rules whose keyword
+occurs are applied in order, the most specific first; what a rule has matched is blanked out,
 so that a detection inside it (``general public license`` inside ``gnu lesser
 general public license version 3``) isn't reported again. All of it is built from
 SQL functions.
@@ -23,10 +22,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases whose places are reported, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: At least one of these is in every text that a rule can match.
-ROOT_WORDS = ("licen", "copyright", "copyleft", "public domain", "creative commons", "all rights reserved", "gpl", "spdx", "cc0", "confidential")
-
-#: Label, keyword and pattern of each licence, more specific names before those that they contain.
+#: Label, keyword (part of all that the pattern matches) and pattern of each licence, more specific names before those that they contain.
 LICENSES = (
     ("agpl-3.0-or-later", "affero", r"(?:gnu )?affero general public license(?: agpl)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?3(?: 0)? or (?:any later|at your option|later|newer)"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: agpl)?(?: version| v)? ?3(?: 0)?"),
@@ -88,7 +84,8 @@ LICENSES = (
     ("ofl-1.1", "open font", r"(?:sil )?open font license(?: version| v)?(?: 1 [01])?"),
     ("isc", "isc", r"isc license"),
     ("zlib", "zlib", r"zlib(?: libpng)? license"),
-    ("libpng", "libpng", r"(?:libpng|png reference library) license"),
+    ("libpng", "libpng", r"libpng license"),
+    ("libpng", "png reference", r"png reference library license"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "what the", r"do what the \w+ you want to public license"),
     ("bsl-1.0", "boost", r"boost software license(?: version| v)?(?: 1 0)?"),
@@ -168,23 +165,27 @@ def scan_licenses(docs: DataFrame, rules: list[Signature] | None = None, phrases
     lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     found = docs.select(*others, lower.alias("_lower")).withColumn("n_words", F.regexp_count("_lower", F.lit(WORD)).cast("long"))
 
-    # Keywords of more than one word may be split by other blanks in the text, so the first test takes first words only.
-    roots = sorted({root.split()[0] for root in ROOT_WORDS} | {phrase.split()[-1] for phrase in phrases})
-    hinted = F.lit(False)
-    for root in roots:
-        hinted = hinted | F.contains("_lower", F.lit(root))
     joined = F.concat(F.lit(" "), F.regexp_replace("_lower", f"{NOT_WORD}+", " "), F.lit(" "))
-    found = found.withColumn("_words", F.when(hinted, joined)).drop("_lower")
+    found = found.withColumn("_words", joined).drop("_lower")
 
+    # Only texts that hold a phrase are split to find its place.
+    held = F.lit(False)
+    for phrase in phrases:
+        held = held | F.contains("_words", F.lit(f" {' '.join(phrase.split())} "))
     words = F.filter(F.split("_words", " +"), lambda w: w != "")
-    found = found.withColumn("_each", F.when(F.col("_words").isNotNull(), words))
+    found = found.withColumn("_each", F.when(held, words))
     labelled = lambda label: lambda i: F.struct(i.alias("at"), F.lit(label).alias("label"))
     places = [F.transform(phrase_places(F.col("_each"), phrase), labelled(label)) for phrase, label in phrases.items()]
     none = "array<struct<at:int,label:string>>"
     found = found.withColumn("places", F.coalesce(F.concat(*places), F.array().cast(none))).drop("_each")
 
-    listed = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in rule._asdict().items())) for rule in rules))
-    active = F.filter(listed, lambda r: F.contains("_words", r["keyword"]))
+    # Each keyword is sought once, however many rules it has.
+    by_keyword: dict[str, list[Column]] = {}
+    for at, rule in enumerate(rules):
+        fields = [F.lit(at).alias("at"), *(F.lit(v).alias(k) for k, v in rule._asdict().items())]
+        by_keyword.setdefault(rule.keyword, []).append(F.struct(*fields))
+    listed = F.array(*(F.struct(F.lit(keyword).alias("keyword"), F.array(*group).alias("rules")) for keyword, group in by_keyword.items()))
+    active = F.array_sort(F.flatten(F.transform(F.filter(listed, lambda k: F.contains("_words", k["keyword"])), lambda k: k["rules"])))
     detections = "array<struct<label:string,phrase:string,times:int,confidence:double>>"
     start = F.struct(F.col("_words").alias("left"), F.array().cast(detections).alias("found"))
 
@@ -200,8 +201,7 @@ def scan_licenses(docs: DataFrame, rules: list[Signature] | None = None, phrases
         return F.when(F.regexp_like(text, pattern), blanked).otherwise(state)
 
     folded = F.aggregate(active, start, apply, lambda state: state["found"])
-    detected = F.when(F.col("_words").isNotNull(), folded)
-    return found.withColumn("detections", F.coalesce(detected, F.array().cast(detections))).drop("_words")
+    return found.withColumn("detections", folded).drop("_words")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,38 @@
+import re
+
+from bugscope.llm.licenses import LICENSES, scan_licenses
+
+
+def examples(pattern: str) -> set[str]:
+    """Texts that a licence's pattern matches: every choice of its groups, the shortest of the rest."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group:
+        choices = group[1].split("|") + [""] * bool(group[2])
+        return {text for choice in choices for text in examples(pattern[: group.start()] + choice + pattern[group.end() :])}
+    plain = re.sub(r"\[[^]]*(.)\]\+?", r"\1", pattern).replace(r"\w+", "x")
+    return {re.sub(r".\?", "", plain)}
+
+
+def test_every_name_is_found_when_it_is_the_whole_text(spark):
+    texts = sorted({text for _, _, pattern in LICENSES for text in examples(pattern)})
+    assert len(texts) > len(LICENSES)
+    found = scan_licenses(spark.createDataFrame([(text,) for text in texts], "text string"))
+    assert [r.text for r in found.where("size(detections) = 0").collect()] == []
+
+
+def test_short_notices_without_the_word_licence(spark):
+    # Notices made up for the test.
+    notices = {
+        "Released as CC BY-SA 4.0": "cc-by-sa",
+        "Apache 2.0": "apache-2.0",
+        "BSD 3-Clause": "bsd-3-clause",
+        "CeCILL-B": "cecill",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+    }
+    found = scan_licenses(spark.createDataFrame([(text,) for text in notices], "text string")).collect()
+    assert {r.text: [d.label for d in r.detections] for r in found} == {text: [label] for text, label in notices.items()}
+
+
+def test_texts_without_words(spark):
+    found = scan_licenses(spark.createDataFrame([(None,), ("",), (" .",)], "text string")).collect()
+    assert [(r.n_words, r.places, r.detections) for r in found] == [(0, [], [])] * 3
