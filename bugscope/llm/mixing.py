@@ -20,12 +20,13 @@ from bugscope.llm.components import stored
 
 #: Words of an output shard unless stated, most shards, and blocks of an average shard.
 SHARD_WORDS, MOST_SHARDS, SHARD_BLOCKS = 4_000_000, 8192, 32
-#: Documents of an average piece, most pieces of a source, and words beyond a source's last full piece to fill the rest from.
+#: Documents of an average piece, most pieces of a source, and words beyond a source's last full piece to fill the rest from;
+#: longer documents have pieces of their own.
 PIECE_DOCUMENTS, MOST_PIECES, FILL_WORDS = 32, 1 << 20, 50_000
 #: Random orders in which the rest is tried to be filled.
 ORDERS = 16
 
-_EACH = ["source_size", "target", "passes", "rest", "blocks"]
+_EACH = ["source_size", "short_size", "target", "passes", "rest", "blocks"]
 
 
 def word_count(text: Column) -> Column:
@@ -133,7 +134,8 @@ def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_word
     pieces = min(MOST_PIECES, max(1, documents // PIECE_DOCUMENTS))
     dealt = _dealt(sized, pieces)
 
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    short_words = F.sum(F.when(F.col("size") <= FILL_WORDS, F.col("size")).otherwise(0))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), short_words.alias("short_size"))
     matched = totals.join(weights.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     sources = capped_targets(matched, most).withColumn("passes", F.floor(ratio + 1e-12))
@@ -141,19 +143,29 @@ def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_word
     block_words = max(1.0, words / (shards * SHARD_BLOCKS))
     sources = stored(sources.withColumn("blocks", F.ceil(F.greatest(F.lit(1.0), F.col("source_size") / block_words))), "sources")
 
-    # Where each piece lies on its source's line of words.
+    # Where each piece lies on its source's line of words: those of long documents come after the others.
     held = dealt.groupBy("source", "piece").agg(F.sum("size").alias("words"))
     held = _with_source(held, sources.select("source", *_EACH))
     line = Window.partitionBy("source").orderBy("piece")
     end = F.sum("words").over(line.rowsBetween(Window.unboundedPreceding, 0))
     placed = held.withColumn("start", end - F.col("words"))
     placed = placed.withColumn("block", F.least(F.floor(F.col("start") * F.col("blocks") / F.greatest("source_size", F.lit(1))), F.col("blocks") - 1))
-    placed = stored(placed.withColumn("whole", (F.col("start") + F.col("words") <= F.col("rest")) & (F.col("rest") > 0)), "pieces")
-
-    # The rest of the last pass comes from documents of the next pieces, as many as fit.
-    reached = F.max(F.when(F.col("whole"), F.col("start") + F.col("words")).otherwise(0))
-    short = placed.groupBy("source").agg(reached.alias("reached"), F.first("rest").alias("rest")).where("rest > reached")
-    near = _with_source(placed.where("not whole").select("source", "piece", "start"), short).where(F.col("start") < F.col("reached") + FILL_WORDS)
+    placed = placed.withColumn("long", F.col("piece") >= pieces).withColumn("at", F.col("start") - F.when(F.col("long"), F.col("short_size")).otherwise(0))
+
+    # The rest of the last pass takes its share of the long documents, or more if the others don't suffice, then whole pieces of those.
+    fair = F.col("rest") * (1 - F.col("short_size") / F.greatest("source_size", F.lit(1)))
+    chance = F.pmod(F.xxhash64("source", "piece", "words"), F.lit(1 << 40)) / float(1 << 40)
+    due = (F.col("at") + chance * F.col("words") < fair) | (F.col("at") < F.col("rest") - F.col("short_size"))
+    long_taken = F.col("long") & due & (F.col("at") + F.col("words") <= F.col("rest"))
+    placed = placed.withColumn("long_reached", F.sum(F.when(long_taken, F.col("words")).otherwise(0)).over(Window.partitionBy("source")))
+    whole = F.when(F.col("long"), long_taken).otherwise(F.col("at") + F.col("words") <= F.col("rest") - F.col("long_reached"))
+    placed = stored(placed.withColumn("whole", whole & (F.col("rest") > 0)), "pieces")
+
+    # What is still missing comes from documents of the next pieces, as many as fit.
+    reached = F.sum(F.when(F.col("whole") & ~F.col("long"), F.col("words")).otherwise(0))
+    short = placed.groupBy("source").agg((reached + F.first("long_reached")).alias("reached"), F.first("rest").alias("rest")).where("rest > reached")
+    near = _with_source(placed.where("not whole").select("source", "piece", "at", "long", "long_reached"), short)
+    near = near.where(F.col("at") < F.when(F.col("long"), F.col("long_reached")).otherwise(F.col("reached") - F.col("long_reached")) + FILL_WORDS)
     near = near.select(F.col("source").alias("_source"), F.col("piece").alias("_piece"), (F.col("rest") - F.col("reached")).alias("room"))
     offered = dealt.where("size > 0").join(near, F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("_piece")))
     offered = offered.groupBy("source", "name", "room").agg(F.sum("size").alias("size"))
@@ -162,7 +174,7 @@ def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_word
     filled = filled.select("source", fill_up(F.col("documents"), F.col("room")).alias("added"))
 
     # Each pass over a block is one draw; the tree says how many draws of a source each shard gets.
-    part = F.max((F.col("start") < F.col("rest")).cast("int"))
+    part = F.max(F.col("whole").cast("int"))
     draws = placed.groupBy("source", "block").agg((F.first("passes") + part).alias("draws"))
     counts = draws.groupBy("source").agg(F.sum("draws").alias("quota"))
     listed = F.array_sort(F.collect_list(F.struct(F.col("source").isNull().alias("last"), "source", "quota")))
@@ -181,7 +193,9 @@ def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_word
 
     blocks = to_shards.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.transform("draws", lambda d: d["shard"]).alias("shards"))
     planned = placed.join(blocks, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left").drop("_source", "_block")
-    extra = filled.select("source", F.explode("added").alias("name")).groupBy("source", F.pmod("name", F.lit(pieces)).alias("piece"))
+    extra = filled.select("source", F.explode("added").alias("name"))
+    either = F.array(F.pmod("name", F.lit(pieces)), F.pmod("name", F.lit(pieces)) + pieces)  # the name doesn't tell a long document
+    extra = extra.select("source", "name", F.explode(either).alias("piece")).groupBy("source", "piece")
     extra = extra.agg(F.collect_set("name").alias("added")).select(F.col("source").alias("_source"), F.col("piece").alias("_piece"), "added")
     planned = planned.join(extra, F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("_piece")), "left")
     planned = planned.select("source", "piece", "source_size", "target", "passes", "whole", "added", "shards")
@@ -216,8 +230,9 @@ def draw_mix(mixed: DataFrame) -> DataFrame:
 
 
 def _dealt(sized: DataFrame, pieces: int) -> DataFrame:
-    """Add each document's hash, its ``name``, and the piece that it belongs to."""
-    return sized.withColumn("name", F.xxhash64("doc_id", "size")).withColumn("piece", F.pmod("name", F.lit(pieces)))
+    """Add each document's hash, its ``name``, and the piece that it belongs to; those of long documents are numbered from ``pieces`` on."""
+    apart = F.when(F.col("size") > FILL_WORDS, pieces).otherwise(0)
+    return sized.withColumn("name", F.xxhash64("doc_id", "size")).withColumn("piece", F.pmod("name", F.lit(pieces)) + apart)
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
