@@ -1,15 +1,16 @@
 """Hard negatives for anchors: differently labelled rows that score nearly as high as a positive.
 
 Each task joins a block of anchors with a shard of the rows by threshold. The shard is an
-inverted index over parts of the vectors. For a threshold, a row's components from some
-part on are left out of the search when the norm of what is left there can't make up a
-match. Scores are accumulated over the rest, rows are dropped once their score so far and
-the remaining norms stay below the threshold, and the few that are left are computed in
-full. The threshold begins high and is lowered only while a window of scores lacks rows.
+inverted index over parts of the vectors. Scores are accumulated part by part; a row's
+remaining components are left out once its score so far and the norms that remain can't
+reach the threshold. The threshold begins high and is lowered only while a window of
+scores lacks rows; the search then goes on where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,48 +20,52 @@ from bugscope.llm.components import stored
 from bugscope.llm.search import is_finite_vector
 
 #: Rows of a shard and anchors of a block; components of an index part.
-SHARD_ROWS, BLOCK_ANCHORS, PART = 10_000, 10_000, 8
+SHARD_ROWS, BLOCK_ANCHORS, PART = 10_000, 10_000, 16
 #: Thresholds of the successive searches, from the lowest score of any window (0) to the highest that can be reached (1).
 LEVELS = (0.75, 0.625, 0.5, 0.0)
 
 
 class NormIndex:
-    """Postings of a shard's vectors, in each part ordered by the norm of the components from there on."""
+    """A shard's vectors by parts of their components, with the norms that remain from each part on."""
 
     def __init__(self, vectors: np.ndarray):
         self.terms = np.argsort(-(vectors.astype(float) ** 2).sum(axis=0), kind="stable")  # most weight first
-        self.vectors = vectors[:, self.terms]
         self.starts = list(range(0, vectors.shape[1], PART))
-        self.tails = self._tails(self.vectors)
-        self.longest = float(self.tails[:, 0].max(initial=0.0))
-        self.postings = []
-        for part, start in enumerate(self.starts):
-            rows = np.argsort(-self.tails[:, part], kind="stable")
-            self.postings.append((rows, -self.tails[rows, part], np.ascontiguousarray(self.vectors[rows, start : start + PART])))
+        self.postings = [np.ascontiguousarray(vectors[:, self.terms[start : start + PART]]) for start in self.starts]
+        self.tails = self._tails(vectors[:, self.terms])
+        self.longest = float(self.tails[0].max(initial=0.0))
 
     def _tails(self, vectors: np.ndarray) -> np.ndarray:
-        """Norms from each part on, and 0 after the last, a little rounded up."""
+        """Norms from each part on, a little rounded up, and 0 after the last: parts x vectors."""
         squares = np.add.reduceat(vectors.astype(float) ** 2, self.starts, axis=1)
         sums = np.cumsum(squares[:, ::-1], axis=1)[:, ::-1]
-        return np.pad(np.sqrt(sums) * (1 + 1e-9), ((0, 0), (0, 1)))
+        return np.ascontiguousarray(np.pad(np.sqrt(sums) * (1 + 1e-9), ((0, 0), (0, 1))).T)
+
+    def search(self, query: np.ndarray) -> Callable[[float], tuple[np.ndarray, np.ndarray]]:
+        """A function that gives row numbers and inner products of all rows that reach a threshold.
 
-    def at_least(self, query: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and inner products of all rows that reach ``least``."""
+        It may be asked for lower and lower thresholds and goes on from the scores that it
+        has accumulated: a part of a row is read at most once, and only if the row's score so
+        far and the norms that remain can reach the threshold.
+        """
         query = query[self.terms]
-        tails = self._tails(query[None])[0]
-        score = np.zeros(len(self.vectors), dtype=self.vectors.dtype)
-        live = self.tails[:, 0] * tails[0] >= least
-        for part, (rows, ordered, values) in enumerate(self.postings):
-            # Rows further down have too little left to match on this part and later ones alone.
-            indexed = len(rows) if least <= 0 else int(np.searchsorted(ordered, -least / max(tails[0], 1e-300), side="right"))
-            at = np.flatnonzero(live[rows[:indexed]])
-            rows = rows[at]
-            start = self.starts[part]
-            score[rows] += values[at] @ query[start : start + PART]
-            live[rows] = score[rows] + self.tails[rows, part + 1] * tails[part + 1] >= least
-        found = np.flatnonzero(live)
-        exact = self.vectors[found] @ query
-        return found[exact >= least], exact[exact >= least]
+        rest = self._tails(query[None])[:, 0]
+        score = np.zeros(len(self.postings[0]), dtype=query.dtype)
+        bound = self.tails[0] * rest[0]
+        done = np.zeros(len(score), dtype=np.int16)
+
+        def at_least(least: float) -> tuple[np.ndarray, np.ndarray]:
+            for part, values in enumerate(self.postings):
+                at = np.flatnonzero((done == part) & (bound >= least))
+                if at.size:
+                    start = self.starts[part]
+                    score[at] += (values if at.size == len(values) else values[at]) @ query[start : start + PART]
+                    bound[at] = score[at] + self.tails[part + 1][at] * rest[part + 1]
+                    done[at] = part + 1
+            found = np.flatnonzero(bound >= least)
+            return found, score[found]
+
+        return at_least
 
 
 def fill_windows(index: NormIndex, ids: np.ndarray, allowed: np.ndarray, query: np.ndarray, windows: list[tuple[float, float]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -69,9 +74,10 @@ def fill_windows(index: NormIndex, ids: np.ndarray, allowed: np.ndarray, query:
     lowest = max(-reach, min(low for low, _ in windows))
     highest = min(reach, max(high for _, high in windows))
     found: list[tuple[np.ndarray, np.ndarray]] = []
+    at_least = index.search(query)
     for level in LEVELS:
         least = lowest + level * (highest - lowest)
-        rows, scores = index.at_least(query, least - 1e-9 * abs(least))  # a window's edge may be rounded
+        rows, scores = at_least(least - 1e-9 * abs(least))  # a window's edge may be rounded
         rows, scores = rows[allowed[rows]], scores[allowed[rows]]
         order = np.lexsort((ids[rows], -scores))
         rows, scores = rows[order], scores[order]

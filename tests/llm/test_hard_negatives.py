@@ -38,8 +38,9 @@ def test_index_finds_every_row_above_any_threshold():
     index = mining.NormIndex(vectors)
     for query in vectors[:20]:
         scores = vectors @ query
-        for least in (*np.quantile(scores, [0, 0.3, 0.99, 1]), -np.inf, 0):
-            rows, found = index.at_least(query, least)
+        search = index.search(query)
+        for least in (*np.quantile(scores, [1, 0.99, 0.3]), 0, scores.min(), -np.inf):
+            rows, found = search(least)
             assert rows.tolist() == np.flatnonzero(scores >= least).tolist() and (found == scores[rows]).all()
 
 
