@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -173,20 +174,28 @@ def _coded(placed: DataFrame) -> DataFrame:
 
 def _audited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts, costs and edits of whole conversations from the codes of their pieces."""
+    fault = [{chr(ord("A") + 4 * role + kind) for role in range(4)} for kind in range(4)]
+    legal = {(a, b) for x, y in ("su", "ua", "au") for a in _letters(x) for b in _letters(y)}
     letters = str.maketrans("uaUA", "IIRR")
     for batch in batches:
+        rows = []
         for conv, pieces in zip(batch.column("conv_id").to_pylist(), batch.column("pieces").to_pylist()):
-            codes = np.frombuffer("".join(p["codes"] for p in pieces).encode(), dtype=np.uint8).astype(np.int64) - ord("A")
-            cost, edits, tail = cheapest_edits(codes)
-            faults, roles = np.bincount(codes % 4, minlength=4).tolist(), codes // 4
-            legal = np.isin(roles[:-1] * 4 + roles[1:], [INITIALS.index(a) * 4 + INITIALS.index(b) for a, b in ("su", "ua", "au")])
+            codes = "".join(p["codes"] for p in pieces)
+            cost, edits, tail = cheapest_edits(np.frombuffer(codes.encode(), dtype=np.uint8).astype(np.int64) - ord("A"))
             # Four characters for each row: an inserted turn, the row's edit, and turns added after the last row.
             cells = [edit.rjust(2, ".") + ".." for edit in edits]
             cells[-1] = cells[-1][:2] + tail.ljust(2, ".")
-            starts = np.cumsum([0, *(len(p["codes"]) for p in pieces)]).tolist()
-            steps = [{"first": p["first"], "edits": "".join(cells[a:b])} for p, a, b in zip(pieces, starts, starts[1:])]
-            values = (conv, faults[2], faults[3], faults[1], len(legal) - int(legal.sum()), cost, ("".join(edits) + tail).translate(letters), steps)
-            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _AUDIT)], schema=_AUDIT)
+            ends = list(accumulate(len(p["codes"]) for p in pieces))
+            counts = {name: sum(map(codes.count, fault[kind])) for kind, name in enumerate(FAULTS) if kind}
+            illegal = sum(pair not in legal for pair in zip(codes, codes[1:]))
+            steps = [{"first": p["first"], "edits": "".join(cells[end - len(p["codes"]) : end])} for p, end in zip(pieces, ends)]
+            rows.append({"conv_id": conv, **counts, "illegal": illegal, "cost": cost, "audit": ("".join(edits) + tail).translate(letters), "steps": steps})
+        yield pa.RecordBatch.from_pylist(rows, schema=_AUDIT)
+
+
+def _letters(initial: str) -> str:
+    """Codes of all rows whose role has this initial."""
+    return "".join(chr(ord("A") + 4 * INITIALS.index(initial) + kind) for kind in range(4))
 
 
 _AUDIT = pa.schema([
@@ -238,19 +247,22 @@ def text_digests(turns: DataFrame) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = lambda: pa.RecordBatch.from_pydict({"conv_id": [current], "repaired_sha256": [sha.hexdigest()]})
-        current, sha = None, hashlib.sha256()
+        current, sha, done = None, hashlib.sha256(), []
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array([conv for conv, _ in done], pa.int64()), pa.array([x for _, x in done], pa.string())], names=["conv_id", "repaired_sha256"])
         for batch in batches:
-            for conv, role, text in zip(*(batch.column(c) for c in ("conv_id", "role", "text"))):
-                if conv.as_py() != current:
-                    if current is not None:
-                        yield row()
-                    current, sha = conv.as_py(), hashlib.sha256()
-                else:
+            for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+                if conv == current:
                     sha.update(b"\n")
+                else:
+                    if current is not None:
+                        done.append((current, sha.hexdigest()))
+                    current, sha = conv, hashlib.sha256()
                 sha.update(f"{role}:{text}".encode())
+            yield rows()
+            done.clear()
         if current is not None:
-            yield row()
+            done.append((current, sha.hexdigest()))
+            yield rows()
 
     dealt = turns.repartition("conv_id").sortWithinPartitions("conv_id", "at", "part")
     return dealt.select("conv_id", "role", "text").mapInArrow(digest, "conv_id long, repaired_sha256 string")

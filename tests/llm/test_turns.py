@@ -57,7 +57,7 @@ def test_block_lookups_find_the_first_of_the_cheapest_audits():
 MADE_UP = {
     1: [(0, "system", "Be brief."), (1, "user", "Hi?"), (2, "assistant", "Hello."), (5, "user", "Bye."), (6, "assistant", "Bye.")],
     2: [(0, "assistant", "I begin."), (1, "assistant", "And go on, cut off"), (1, "assistant", "And go on, cut off")],
-    3: [(None, "user", "No turn."), (None, "tool", " \t\n"), (3, "assistant", "Ça va !")],
+    3: [(None, "tool", " \t\n"), (None, "user", "No turn."), (3, "assistant", "Ça va !")],
     4: [(2, "", ""), (2, None, None)],
     5: [(i, "user" if i % 2 else "assistant", f"{'x' * (i % 7 * 500)} {i % 40}{'.' * (i % 5 > 0)}") for i in range(120)],
 }
