@@ -80,13 +80,15 @@ def training_rows(samples: DataFrame) -> DataFrame:
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn profiles from ``(lang, text)`` rows.
 
-    Gram counts are a distributed aggregate, pivoted to one row per gram with
-    one weight per language and written to the shared folder, since scoring joins with it. One job
+    Gram counts are a distributed aggregate, written once: the totals and the profile
+    both read them. The profile has one row per gram with one weight per language
+    and is written too, since scoring joins with it. One job
     brings back the language list, the per-language totals and the
     vocabulary size, a handful of numbers bounded by the number of languages.
     """
+    spark = labelled.sparkSession
     grams = labelled.select("lang", F.explode(text_grams(F.col("text"))).alias("gram"))
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
+    counts = stage(spark, grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")), fresh_dir(spark, "gram-counts"))
     zero = F.lit(0).cast("long")
     per_lang = (
         counts.groupBy("lang").agg(F.sum("c").alias("grams"), zero.alias("docs"), zero.alias("vocabulary"))
@@ -112,7 +114,6 @@ def train(labelled: DataFrame) -> LanguageModel:
         for i, (x, d) in enumerate(zip(languages, denominators))
     ]
     # Written once: Spark knows the size of a file and picks the scoring join by it.
-    spark = labelled.sparkSession
     profiles = stage(spark, wide.select("gram", *weights), fresh_dir(spark, "language-profiles"))
     return LanguageModel(languages, priors, unseen, profiles)
 

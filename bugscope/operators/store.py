@@ -8,6 +8,8 @@ The store holds one row per scalar cell or histogram entry:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,6 +114,25 @@ def category_shares(latest: DataFrame) -> DataFrame:
     return sums.select("tot_bugs", F.inline(entries)).select(
         "category", F.col("n").cast("long").alias("n"), pct("n", "tot_bugs").alias("pct")
     )
+def share_label(share: str = "pct"):
+    """A percentage as a report shows it: at most two decimals, true halves to the even digit, then ``%``."""
+    return F.expr(f"format_number({share}, '#.##') || '%'")
+
+
+def report_labels(latest: DataFrame) -> DataFrame:
+    """The report's ten percentages, each by name with its exact value and its label."""
+    named = {"security": "Security", "memory": "Memory", "io": "I/O", "network": "Network", "others": "Others"}
+    name = F.element_at(F.create_map(*(F.lit(x) for pair in named.items() for x in pair)), F.col("category"))
+    status, resolution = status_shares(latest), resolution_shares(latest)
+    parts = [
+        status.select(F.lit("Open").alias("share"), F.col("open_pct").alias("pct")),
+        status.select(F.lit("Closed"), "closed_pct"),
+        resolution.select(F.lit("Fixed"), "fixed_pct"),
+        resolution.select(F.lit("Invalid"), "invalid_pct"),
+        category_shares(latest).select(name, "pct"),
+        lexicon_user_share(latest).select(F.lit("Italian's users"), "pct"),
+    ]
+    return reduce(DataFrame.union, parts).withColumn("label", share_label())
 
 
 def lexicon_user_share(latest: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope import functions as fx
-from bugscope.operators import counts, mentions, people, vocabulary
+from bugscope.operators import counts, downloads, mentions, people, vocabulary
 from bugscope.operators.graph import function_clusters
 from bugscope.operators.ranking import top_per_group
 from bugscope.operators.rows import profiled_rows, with_dataset
@@ -271,3 +271,13 @@ def assignee_load_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return per_dataset.groupBy("assignee", "year").agg(
         F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("datasets")
     )
+
+
+def related_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products of each dataset with the similarity of their vocabularies."""
+    return vocabulary.related_products(_rows(spark, folder))
+
+
+def plan_export_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows of days in which to download each dataset again, 10,000 bugs at most in each."""
+    return downloads.download_windows(_rows(spark, folder))

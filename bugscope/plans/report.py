@@ -80,7 +80,7 @@ CSV_SCHEMA = "section string, rank int, key string, n long, pct double, pct_labe
 
 def with_labels(report: DataFrame) -> DataFrame:
     """Add ``pct_label``: the share with at most two decimals, for display."""
-    return report.withColumn("pct_label", F.expr("format_number(pct, '#.##')"))
+    return report.withColumn("pct_label", store.share_label())
 
 
 #: Written and read alike, so that keys with outer blanks, empty keys and keys with line breaks come back as they were.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bugscope.operators import counts, lifecycle, people
 from bugscope.operators.rows import profiled_rows
-from bugscope.operators.state import STATE_COLUMNS, latest_state, merge_states, new_counts, row_counts
+from bugscope.operators.state import STATE_COLUMNS, latest_state, merge_states, new_counts, row_counts, source_key
 from bugscope.session import fresh_dir
 from bugscope.sources.tables import read_bug_rows
 from bugscope.sources.writers import read_batches, write_batch
@@ -45,35 +47,44 @@ def upsert_current_state(spark: SparkSession, table: str, slices: DataFrame, mer
     record of applied rows beside the states keeps ``versions`` exact when a
     slice is applied again or arrives in parts. Identical rows of one slice must
     arrive together: in a later part they look like the same rows again.
-    ``merge_id`` must rise from merge to merge; it defaults to the next free one.
+    ``merge_id`` must rise from merge to merge, and a repeated merge must bring the same
+    slices; it defaults to a number under which nothing was ever written, so what a
+    stopped merge left behind is never taken for another's. Datasets without new rows
+    are left as they are.
     """
     merges = read_batches(spark, f"{table}/merges", MERGED_SCHEMA)
     if merge_id is None:
-        last = merges.agg(F.max("batch_id")).first()[0]
-        merge_id = 0 if last is None else last + 1
+        merge_id = unused_number(merges, *(read_batches(spark, f"{table}/{part}", schema) for part, schema in (("applied", APPLIED_SCHEMA), ("states", STATE_SCHEMA))))
     merges = merges.where(F.col("batch_id") < merge_id)
     incoming = profiled_rows(slices)
-    touched = incoming.select("dataset").distinct()
-    counted = row_counts(incoming)
     applied = read_batches(spark, f"{table}/applied", APPLIED_SCHEMA).join(merges, ["dataset", "batch_id"], "left_semi")
-    applied = applied.join(counted.select("dataset", "source").distinct(), ["dataset", "source"], "left_semi")
-    write_batch(new_counts(counted, applied), f"{table}/applied", merge_id, ("dataset",))
+    applied = applied.join(incoming.select("dataset", source_key().alias("source")).distinct(), ["dataset", "source"], "left_semi")
+    write_batch(new_counts(row_counts(incoming), applied), f"{table}/applied", merge_id, ("dataset",))
 
     added = read_batches(spark, f"{table}/applied", APPLIED_SCHEMA).where(F.col("batch_id") == merge_id)
-    added = added.join(touched, "dataset", "left_semi")
-    current = _newest_states(spark, table, merges).join(touched, "dataset", "left_semi")
-    write_batch(merge_states(current, incoming, added), f"{table}/states", merge_id, ("dataset",))
+    touched = added.select("dataset").distinct()
+    current = newest_version(spark, f"{table}/states", STATE_SCHEMA, merges).join(touched, "dataset", "left_semi")
+    merged = merge_states(current, incoming.join(touched, "dataset", "left_semi"), added)
+    write_batch(merged, f"{table}/states", merge_id, ("dataset",))
     write_batch(touched, f"{table}/merges", merge_id)
 
 
-def _newest_states(spark: SparkSession, table: str, merges: DataFrame) -> DataFrame:
+def unused_number(*tables: DataFrame) -> int:
+    """A batch number above all that ``tables`` hold."""
+    used = reduce(DataFrame.union, (t.select("batch_id") for t in tables)).agg(F.max("batch_id")).first()[0]
+    return 0 if used is None else used + 1
+
+
+def newest_version(spark: SparkSession, table: str, schema: T.StructType, merges: DataFrame) -> DataFrame:
+    """The rows of ``table`` that the last listed merge of each dataset wrote."""
     newest = merges.groupBy("dataset").agg(F.max("batch_id").alias("batch_id"))
-    return read_batches(spark, f"{table}/states", STATE_SCHEMA).join(newest, ["dataset", "batch_id"], "left_semi")
+    return read_batches(spark, table, schema).join(newest, ["dataset", "batch_id"], "left_semi")
 
 
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:
     """Every bug's state after the last complete merge of its dataset."""
-    return _newest_states(spark, table, read_batches(spark, f"{table}/merges", MERGED_SCHEMA)).select(*OUTPUT_COLUMNS)
+    merges = read_batches(spark, f"{table}/merges", MERGED_SCHEMA)
+    return newest_version(spark, f"{table}/states", STATE_SCHEMA, merges).select(*OUTPUT_COLUMNS)
 
 
 def bug_current_state(spark: SparkSession, folder: str) -> DataFrame:

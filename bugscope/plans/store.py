@@ -115,13 +115,15 @@ def other_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the stored metrics into a store partitioned by dataset and read
-    every row back with the store's explicit schema."""
-    path = f"{fresh_dir(spark, 'store-scan')}/store"
-    write_by_dataset(read_stored_metrics(spark, folder).select(*[f.name for f in STORE_SCHEMA.fields]), path)
-    return read_store(spark, path)
+    """Every row of the metric store, read in place with its explicit schema."""
+    return read_stored_metrics(spark, folder)
 
 
 def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Counts that differ between the last two versions of each stored metric."""
     return store.profile_changes(read_stored_metrics(spark, folder))
+
+
+def report_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's ten percentages as text, as a published report shows them."""
+    return store.report_labels(_latest(spark, folder))

@@ -19,7 +19,7 @@ ENTRY_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("dataset", T.StringType()),
 ])
-
+DATASET_SCHEMA = T.StructType([T.StructField("dataset", T.StringType())])
 
 #: Scalars that a profile derives from its other counts.
 DERIVED_METRICS = ("bugs_invalid", "italian_users")
@@ -50,17 +50,22 @@ def stream_profile_refresh(spark: SparkSession, source: str, entries: str, store
     after their last batch, writes the new running counts under its batch id
     in ``entries`` and derives the profile from them. A dataset that the store
     holds already, from a batch profile of earlier slices, goes on from the
-    stored counts. The work per batch grows with the slices and the touched
+    stored counts. These are copied, and the dataset is listed, before the store
+    changes, so a replayed batch never takes its own first attempt for history.
+    The work per batch grows with the slices and the touched
     datasets' distinct keys, not with the history. A replayed batch starts
     again from the same earlier counts and overwrites its own output, so a
     restart changes nothing."""
+    seeded = f"{entries}-seeded"
+
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = stage(spark, profile_entries(df, model), f"{entries}-staging/{batch_id}/fresh")
         touched = fresh.select("dataset").distinct()
-        counted = read_batches(spark, entries, ENTRY_SCHEMA).where(F.col("batch_id") < batch_id).select("dataset").distinct()
-        new = touched.join(counted, "dataset", "left_anti")
+        known = read_batches(spark, seeded, DATASET_SCHEMA).select("dataset").distinct()
+        new = stage(spark, touched.join(known, "dataset", "left_anti"), f"{entries}-staging/{batch_id}/new")
         if table_exists(spark, store):
             write_batch(entries_of_stored(read_store(spark, store).join(new, "dataset", "left_semi")), entries, STORED_BATCH, ("dataset",))
+        write_batch(new, seeded, batch_id)
         before = newest_per_dataset(spark, entries, ENTRY_SCHEMA, touched, batch_id)
         totals = before.unionByName(fresh).groupBy("dataset", "metric", "key").agg(F.sum("n").cast("long").alias("n"))
         write_batch(totals, entries, batch_id, ("dataset",))

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from bugscope.operators.rows import profiled_rows
 from bugscope.operators.state import latest_state
+from bugscope.plans import state
 from bugscope.plans.state import read_current_state, upsert_current_state
 from bugscope.session import fresh_dir
 from bugscope.sources.tables import BUG_ROWS_SCHEMA
@@ -50,3 +52,24 @@ def test_repeats_late_slices_parts_and_stopped_merges(spark):
     write_batch(half, f"{table}/states", 1000, ("dataset",))
     check()
     check(newer)
+
+
+def test_counts_of_a_stopped_merge_are_not_taken_for_another_one(spark, monkeypatch):
+    table = f"{fresh_dir(spark, 'test-stopped')}/state"
+    older = rows(spark, (1, "a", "NEW", 1, 1), (7, "b", "NEW", 1, 1))
+    newer = rows(spark, (1, "a", "FIXED", 6, 7), (3, "a", "NEW", 6, 7))
+    upsert_current_state(spark, table, older)
+
+    def stop(df, path, *args):
+        write_batch(df, path, *args)
+        if path.endswith("/applied"):
+            raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(state, "write_batch", stop)
+        with pytest.raises(InterruptedError):
+            upsert_current_state(spark, table, newer)
+    for part, known in ((older, older), (newer, older.union(newer)), (newer, older.union(newer))):
+        upsert_current_state(spark, table, part)
+        want = latest_state(profiled_rows(known))
+        assert canon(read_current_state(spark, table).select(*want.columns).collect()) == canon(want.collect())

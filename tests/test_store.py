@@ -154,6 +154,14 @@ def test_upsert_keeps_other_datasets(spark):
 def test_share_labels_have_at_most_two_decimals(spark):
     from bugscope.plans.report import with_labels
 
-    df = spark.createDataFrame([(44.444444,), (150.0,), (-11.111,), (None,)], "pct double")
-    got = [r["pct_label"] for r in with_labels(df).collect()]
-    assert got == ["44.44", "150", "-11.11", None]
+    labels = {44.444444: "44.44%", 150.0: "150%", -11.111: "-11.11%", 0.5: "0.5%", 0.125: "0.12%", 0.375: "0.38%", -0.001: "-0%", 12345.0: "12345%", None: None}
+    df = spark.createDataFrame([(pct,) for pct in labels], "pct double")
+    assert {r["pct"]: r["pct_label"] for r in with_labels(df).collect()} == labels
+
+
+def test_report_labels_without_bugs(spark):
+    from bugscope.operators.store import report_labels
+
+    empty = spark.createDataFrame([], "dataset string, metric string, key string, n long")
+    rows = report_labels(empty).collect()
+    assert len({r["share"] for r in rows}) == 10 and all(r["pct"] is None and r["label"] is None for r in rows)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from bugscope.operators import counts, mentions, quality
@@ -167,3 +168,25 @@ def test_profile_refresh_goes_on_from_the_stored_profile(spark):
                                        glob="slice-*.parquet")
     want = dataset_profile(rows, lexicon(spark), model).select("family", F.col("metric").alias("qualifier"), "key", "n", "dataset")
     assert canon(read_store(spark, store).select(*want.columns).collect()) == canon(want.collect())
+
+
+@pytest.mark.parametrize("stored_before", [False, True])
+def test_profile_refresh_counts_a_repeated_first_batch_once(spark, stored_before):
+    from bugscope.operators.language import train
+    from bugscope.plans.profile import dataset_profile, read_store, write_profile
+    from bugscope.streaming import refresh
+
+    from tests.rows import lexicon
+
+    work = local(fresh_dir(spark, "test-refresh-replay"))
+    source, store = f"{work}/source", f"{work}/store"
+    os.makedirs(source)
+    model = train(spark.createDataFrame([("en", "the window does not open"), ("it", "la finestra non si apre")], "lang string, text string"))
+    rows, parts = slices(spark, 2)
+    if stored_before:
+        write_profile(dataset_profile(parts[0], lexicon(spark), model), store)
+    land(parts[1], source, 0)
+    for attempt in range(2):  # without its checkpoint the second run begins with the same batch again
+        refresh.stream_profile_refresh(spark, source, f"{work}/entries", store, f"{work}/cp-{attempt}", lexicon(spark), model, glob="slice-*.parquet")
+    want = dataset_profile(rows if stored_before else parts[1], lexicon(spark), model).select("family", F.col("metric").alias("qualifier"), "key", "n", "dataset")
+    assert canon(read_store(spark, store).select(*want.columns).collect()) == canon(want.collect())
