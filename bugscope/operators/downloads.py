@@ -21,23 +21,25 @@ def download_windows(rows: DataFrame, most: int = DOWNLOAD_BUGS) -> DataFrame:
     """
     last = rows.groupBy("dataset", "bug_id").agg(F.to_date(F.max("changed")).alias("day"))
     daily = last.groupBy("dataset", "day").agg(F.count(F.lit(1)).alias("bugs"))
-    counts = daily.groupBy("dataset").agg(F.map_from_entries(F.collect_list(F.struct("day", "bugs"))).alias("bugs"), F.min("day").alias("first"), F.max("day").alias("last"))
-    days = counts.select("dataset", "bugs", F.sequence("first", "last", F.expr("interval 1 day")).alias("days"))
+    span = daily.groupBy("dataset").agg(F.explode(F.sequence(F.min("day"), F.max("day"), F.expr("interval 1 day"))).alias("day"))
+    every = span.join(daily, ["dataset", "day"], "left").select("dataset", F.struct("day", F.coalesce("bugs", F.lit(0)).alias("bugs")).alias("day"))
+    days = every.groupBy("dataset").agg(F.array_sort(F.collect_list("day")).alias("days"))
 
-    # Numbers each day's window while counting the bugs in it so far.
-    state = lambda window, held, done: F.struct(window.alias("window"), held.alias("held"), done.alias("done"))
+    # The window that is being filled, and those before it.
+    window = lambda first, end, bugs: F.struct(first.alias("from_day"), end.alias("to_day"), bugs.alias("bugs"))
+    state = lambda done, first, end, bugs: F.struct(done.alias("done"), window(first, end, bugs).alias("open"))
 
     def place(s: Column, day: Column) -> Column:
-        n = F.coalesce(F.try_element_at("bugs", day), F.lit(0))
-        fits = s["held"] + n <= most
-        window = s["window"] + F.when(fits, 0).otherwise(1)
-        return state(window, F.when(fits, s["held"] + n).otherwise(n), F.array_append(s["done"], F.struct(window.alias("window"), day.alias("day"), n.alias("bugs"))))
-
-    none = F.array().cast("array<struct<window: int, day: date, bugs: bigint>>")
-    placed = F.aggregate("days", state(F.lit(0), F.lit(most + 1).cast("long"), none), place, lambda s: s["done"])
-    windows = days.select("dataset", F.inline(placed)).groupBy("dataset", "window")
-    bugs = F.sum("bugs").alias("bugs")
-    return windows.agg(F.min("day").alias("from_day"), F.max("day").alias("to_day"), bugs).withColumn("complete", F.col("bugs") <= most)
+        open_, n = s["open"], day["bugs"]
+        fits = open_["bugs"].isNull() | (open_["bugs"] + n <= most)
+        longer = state(s["done"], F.coalesce(open_["from_day"], day["day"]), day["day"], F.coalesce(open_["bugs"], F.lit(0)) + n)
+        return F.when(fits, longer).otherwise(state(F.array_append(s["done"], open_), day["day"], day["day"], n))
+
+    kind = "struct<from_day: date, to_day: date, bugs: bigint>"
+    start = F.struct(F.array().cast(f"array<{kind}>").alias("done"), F.lit(None).cast(kind).alias("open"))
+    windows = F.aggregate("days", start, place, lambda s: F.array_append(s["done"], s["open"]))
+    numbered = days.select("dataset", F.posexplode(windows).alias("at", "window")).select("dataset", (F.col("at") + 1).alias("window_no"), "window.*")
+    return numbered.select("dataset", F.col("window_no").alias("window"), "from_day", "to_day", "bugs", (F.col("bugs") <= most).alias("complete"))
 
 
 def tracker_name(dataset: Column) -> Column:
