@@ -1,30 +1,35 @@
 """Scores of texts under a class-based bigram model (Brown clusters).
 
 Words are assigned to classes by exchange: a word moves to the class in which the
-class bigrams of the corpus become likeliest. A text's probability is that of its
-sequence of classes times that of each word within its class. Counts cover every word
-of the training texts; only the frequent words and word endings, whose number is bounded
-by their share of the corpus, are moved one by one. A rarer word follows its ending.
+class bigrams of the corpus become likeliest. A text's probability is that of each class
+after the class before it times that of each word within its class.
+
+Exchange runs in two steps. Frequent words and word endings, whose number is bounded by
+their share of the corpus, are moved one by one on the driver; that gives each word a class
+by which it is known to its follower. Then all rarer words of the training texts are moved
+in Spark, each by its own counts of the classes before it, until the corpus gains little.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.llm.components import stored
 from bugscope.llm.languages import is_held_out
 
-#: A word or an ending that makes up at least one in so many tokens is moved on its own; there are at most twice as many.
+#: A word or an ending that makes up at least one in so many tokens is moved on the driver; there are at most twice as many.
 ONE_IN = 20_000
 ENDING_BYTES = 3
-CLASSES, EXCHANGES = 64, 12
+CLASSES, EXCHANGES, WORD_EXCHANGES = 64, 12, 4
 #: Log-likelihood for each pair of neighbours that another exchange must gain.
 LEAST_GAIN = 0.001
 #: Weight of the overall class shares against a class's own followers, in tokens.
@@ -81,34 +86,89 @@ def frequent_units(vocabulary: DataFrame, total: int) -> Units:
     return Units({w: i for i, w in enumerate(words)}, {w: i for i, w in enumerate(endings, len(words))})
 
 
-def count_unit_pairs(texts: DataFrame, units: Units) -> DataFrame:
-    """a, b and n for neighbouring units of all texts; a text's first word follows an end."""
+def count_predecessors(texts: DataFrame, units: Units) -> DataFrame:
+    """How often each word follows each unit: word, unit, before (units) and n (as many counts).
+
+    A text's first word follows an end. A word is one row; only a frequent one has a row
+    for each unit before it, so that it isn't gathered in one task.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(units)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, width = shared.value.of, shared.value.count
-        end = int(of([END])[0])
+        units, width = shared.value, shared.value.count
+        index: defaultdict[bytes, int] = defaultdict(lambda: len(index))
         met: list[np.ndarray] = []
         waiting = 0
 
         def rows() -> Iterator[pa.RecordBatch]:
-            pairs, times = np.unique(np.concatenate(met), return_counts=True)
-            a, b = np.divmod(pairs, width)
+            words = list(index)
+            unit = units.of(words)
+            places = np.concatenate(met)
+            ends = np.append(True, places[:-1] == index[END])  # every text ends in one
+            before = np.where(ends, unit[index[END]], unit[np.append(0, places[:-1])])
+            pairs, times = np.unique(places * width + before, return_counts=True)
+            word, before = np.divmod(pairs, width)
+            salt = np.where(unit[word] < len(units.words), before, -1)
+            words = pa.array(words, pa.binary())
             for i in range(0, len(pairs), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000]) for x in (a.astype(np.int32), b.astype(np.int32), times)], names=["a", "b", "n"])
+                part = slice(i, i + 100_000)
+                numbers = [pa.array(x[part].astype(np.int32)) for x in (unit[word], salt, before, times)]
+                yield pa.RecordBatch.from_arrays([words.take(pa.array(word[part])), *numbers], names=["word", "unit", "salt", "a", "n"])
 
         for batch in batches:
             for text in batch.column("text"):
-                unit = of(tokens(text.as_py()))
-                met.append(np.append(end, unit[:-1]) * width + unit)
-                waiting += len(unit)
-                if waiting > COUNTED_PAIRS:
+                found = tokens(text.as_py())
+                met.append(np.fromiter(map(index.__getitem__, found), dtype=np.int64, count=len(found)))
+                waiting += len(found)
+                if waiting > COUNTED_PAIRS or len(index) > COUNTED_WORDS:
                     yield from rows()
+                    index.clear()
                     met, waiting = [], 0
         if met:
             yield from rows()
 
-    return texts.select("text").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([x for x in (held, batch) if x is not None]).combine_chunks() if held is not None or batch is not None else None
+            if rows is None or not len(rows):
+                continue
+            word, salt = rows["word"].combine_chunks(), rows["salt"].to_numpy()
+            new = pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False) | (salt[1:] != salt[:-1])
+            starts = np.append(0, np.flatnonzero(new) + 1)
+            end = len(rows) if batch is None else int(starts[-1])  # the last word may go on
+            held = rows.slice(end).to_batches()[0] if end < len(rows) else None
+            starts = starts[starts < end]
+            if len(starts):
+                offsets = pa.array(np.append(starts, end).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(offsets, rows[c].combine_chunks()[:end]) for c in ("a", "n")]
+                yield pa.RecordBatch.from_arrays([word.take(pa.array(starts)), rows["unit"].combine_chunks().take(pa.array(starts)), *lists], names=["word", "unit", "before", "n"])
+
+    met = texts.select("text").mapInArrow(count, "word binary, unit int, salt int, a int, n int")
+    summed = met.repartition("word", "salt").groupBy("word", "unit", "salt", "a").agg(F.sum("n").alias("n"))
+    in_order = summed.sortWithinPartitions("word", "salt").select("word", "unit", "salt", "a", "n")
+    return in_order.mapInArrow(gather, "word binary, unit int, before array<int>, n array<long>")
+
+
+def unit_pairs(predecessors: DataFrame, units: int) -> DataFrame:
+    """a, b and n: how often unit b follows unit a."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, before, n = _flat(batch)
+            pairs, place = np.unique(before * units + batch.column("unit").to_numpy()[row], return_inverse=True)
+            a, b = np.divmod(pairs, units)
+            times = np.bincount(place, weights=n, minlength=len(pairs)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(times)], names=["a", "b", "n"])
+
+    return predecessors.mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, unit before and count of every entry of a batch of predecessors."""
+    lists = batch.column("before")
+    rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+    return rows, lists.flatten().to_numpy().astype(np.int64), batch.column("n").flatten().to_numpy()
 
 
 def class_neighbours(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
@@ -190,6 +250,49 @@ def exchange_classes(pairs: DataFrame, units: int) -> tuple[np.ndarray, np.ndarr
     return best[1], best[2]
 
 
+def best_classes(batch: pa.RecordBatch, frequent: int, known: np.ndarray, follow: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Likeliest class of each word of a batch of predecessors, and how often it follows each class.
+
+    ``known`` has the classes of the units, ``follow`` how often each class follows each and
+    ``size`` the tokens of each class. Frequent words, the first units, keep theirs.
+    """
+    row, before, n = _flat(batch)
+    met = np.bincount(row * len(size) + known[before], weights=n, minlength=batch.num_rows * len(size)).reshape(-1, len(size))
+    unit = batch.column("unit").to_numpy()
+    gain = met @ np.log(follow + 0.1) - met.sum(axis=1, keepdims=True) * np.log(size + 1)
+    return np.where(unit < frequent, known[unit], gain.argmax(axis=1)), met
+
+
+def exchange_words(predecessors: DataFrame, frequent: int, known: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class bigrams from which all words pick their class, and those that result.
+
+    In each pass every word moves to the class that is likeliest after the classes before
+    it. That never makes the corpus less likely; it ends when a pass gains less than LEAST_GAIN a token. Only the counts between classes are gathered.
+    """
+    shape = (CLASSES, CLASSES)
+    before, reached = pairs, -np.inf
+    for _ in range(WORD_EXCHANGES):
+        follow, size = before, before.sum(axis=0)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape)
+            for batch in batches:
+                chosen, met = best_classes(batch, frequent, known, follow, size)
+                for kind in np.unique(chosen):
+                    sums[:, kind] += met[chosen == kind].sum(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["place", "n"])
+
+        rows = predecessors.mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+        after = np.zeros(CLASSES * CLASSES)
+        after[rows["place"]] = rows["n"]
+        after = after.reshape(shape)
+        now = class_likelihood(after)
+        if now - reached <= LEAST_GAIN * after.sum():
+            break
+        reached, before = now, after
+    return follow, after
+
+
 class ClassModel(NamedTuple):
     """Everything but the word counts: sizes of the corpus, classes of the units, and log10 probabilities."""
 
@@ -199,29 +302,36 @@ class ClassModel(NamedTuple):
     classes: np.ndarray
     follow: np.ndarray  # of a class after a class
     class_total: np.ndarray  # what a word's count + 1 is divided by within its class
+    unknown: np.ndarray  # of a word that training never met, after a class
 
 
-def learn_classes(texts: DataFrame, vocabulary: DataFrame) -> ClassModel:
-    """Fit the model to column ``text``, whose token counts ``vocabulary`` holds."""
+def learn_classes(texts: DataFrame, vocabulary: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Fit the model to column ``text``, whose token counts ``vocabulary`` holds.
+
+    Returns it with the table of all words: word, n and class.
+    """
     total, words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     units = frequent_units(vocabulary, total)
-    classes, pairs = exchange_classes(stored(count_unit_pairs(texts, units), "pairs"), units.count)
-    shared = texts.sparkSession.sparkContext.broadcast((units, classes))
+    predecessors = stored(count_predecessors(texts, units), "predecessors")
+    classes, pairs = exchange_classes(stored(unit_pairs(predecessors, units.count), "pairs"), units.count)
+    frequent = len(units.words)
+    follow, pairs = exchange_words(predecessors, frequent, classes, pairs)
+    size = follow.sum(axis=0)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, classes = shared.value
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            group = classes[units.of(batch.column("word").to_pylist())]
-            n = np.bincount(group, weights=batch.column("n").to_numpy(), minlength=CLASSES)
-            rows = [pa.array(np.arange(CLASSES)), pa.array(np.bincount(group, minlength=CLASSES)), pa.array(n.astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(rows, names=["class", "words", "n"])
+            chosen, met = best_classes(batch, frequent, classes, follow, size)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(met.sum(axis=1).astype(np.int64)), pa.array(chosen.astype(np.int32))], names=["word", "n", "class"])
 
+    # A frequent word has several rows.
+    chosen = predecessors.mapInArrow(choose, "word binary, n long, class int")
+    chosen = stored(chosen.groupBy("word").agg(F.sum("n").alias("n"), F.first("class").alias("class")), "classes")
     sizes = np.ones(CLASSES)  # each class keeps room for one unknown word
-    for row in vocabulary.mapInArrow(measure, "class long, words long, n long").groupBy("class").agg(F.sum("words") + F.sum("n")).collect():
+    for row in chosen.groupBy("class").agg(F.count("*") + F.sum("n")).collect():
         sizes[row[0]] += row[1]
     share = sizes / sizes.sum()
-    follow = (pairs + PRIOR_TOKENS * share) / (pairs.sum(axis=1, keepdims=True) + PRIOR_TOKENS)
-    return ClassModel(total, words, units, classes, np.log10(follow), np.log10(sizes))
+    likely = (pairs + PRIOR_TOKENS * share) / (pairs.sum(axis=1, keepdims=True) + PRIOR_TOKENS)
+    return ClassModel(total, words, units, classes, np.log10(likely), np.log10(sizes), np.log10(likely @ (1 / sizes))), chosen
 
 
 def score_texts(docs: DataFrame, vocabulary: DataFrame, model: ClassModel) -> DataFrame:
@@ -230,7 +340,7 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, model: ClassModel) -> Da
     ``docs`` has doc_id, held_out and text; null texts count as empty ones, which are only
     an end. Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (single words with one added to every count) and score (the
-    class model). Texts are dealt to groups of bounded length, each of which is scored
+    class model). ``vocabulary`` has word, n and class. Texts are dealt to groups of bounded length, each of which is scored
     with the counts of just its own words.
     """
     words = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] / 6
@@ -244,23 +354,23 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, model: ClassModel) -> Da
         return pa.table({"part": pa.repeat(group["part"][0], len(found)), "word": pa.array(list(found), pa.binary())})
 
     sought = rows.groupBy("part").applyInArrow(distinct, "part long, word binary")
-    counted = sought.join(vocabulary.hint("shuffle_hash"), "word", "left").select("part", "word", F.coalesce("n", F.lit(0)).alias("n"))
+    counted = sought.join(vocabulary, "word", "left").select("part", "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(0)).alias("class"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(group: pa.Table, counts: pa.Table) -> pa.Table:
         model = shared.value
         words, n = counts["word"].to_pylist(), counts["n"].to_numpy()
         place = {w: i for i, w in enumerate(words)}.__getitem__
-        kind = model.classes[model.units.of(words)]
+        known, kind = model.classes[model.units.of(words)], counts["class"].to_numpy()
         base = np.log10(n + 1) - np.log10(model.tokens + model.words + 1)
         inside = np.log10(n + 1) - model.class_total[kind]
-        end = kind[place(END)]
+        end = known[place(END)]
         found = []
         for text in group["text"]:
             at = np.fromiter(map(place, tokens(text.as_py())), dtype=np.int64)
-            kinds = kind[at]
-            steps = model.follow[np.append(end, kinds[:-1]), kinds]
-            found.append((len(at), int((n[at] > 0).sum()), float(base[at].sum()), float(inside[at].sum() + steps.sum())))
+            before = np.append(end, known[at[:-1]])
+            steps = np.where(n[at] > 0, inside[at] + model.follow[before, kind[at]], model.unknown[before])
+            found.append((len(at), int((n[at] > 0).sum()), float(base[at].sum()), float(steps.sum())))
         columns = list(zip(*found))
         return pa.table({
             "doc_id": group["doc_id"], "held_out": group["held_out"], "n_tokens": pa.array(columns[0], pa.int64()), "n_known": pa.array(columns[1], pa.int64()),
@@ -276,4 +386,5 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", is_held_out(7, 2).alias("held_out"))
     training = docs.where("not held_out")
     vocabulary = stored(count_tokens(training), "vocabulary")
-    return score_texts(docs, vocabulary, learn_classes(training, vocabulary))
+    model, words = learn_classes(training, vocabulary)
+    return score_texts(docs, words, model)

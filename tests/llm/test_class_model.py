@@ -32,8 +32,8 @@ def test_scores_of_seen_and_unseen_texts(spark):
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, held_out boolean, text string, score int")
     training = docs.where("not held_out")
     vocabulary = count_tokens(training)
-    model = learn_classes(training, vocabulary)
-    got = score_texts(docs, vocabulary, model).collect()
+    model, words = learn_classes(training, vocabulary)
+    got = score_texts(docs, words, model).collect()
     assert len(got) == len(rows)
 
     split = lambda t: (t or "").lower().split() + [""]
@@ -49,10 +49,27 @@ def test_scores_of_seen_and_unseen_texts(spark):
 
     # All followers of a class and all words of a class, the unknown one included, add up to one.
     assert np.allclose((10**model.follow).sum(axis=1), 1)
-    words = list(counts)
-    kinds = model.classes[model.units.of([w.encode() for w in words])]
-    inside = np.bincount(kinds, weights=[counts[w] + 1 for w in words], minlength=class_model.CLASSES) + 1
+    found = {r.word.decode(): (r.n, r["class"]) for r in words.collect()}
+    assert {w: n for w, (n, _) in found.items()} == counts
+    inside = np.bincount([k for _, k in found.values()], weights=[n + 1 for n, _ in found.values()], minlength=class_model.CLASSES) + 1
     assert np.allclose(inside, 10**model.class_total)
+    assert np.allclose(10**model.unknown, (10**model.follow / inside).sum(axis=1))
+
+
+def test_rare_words_move_by_the_classes_before_them(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CLASSES", 4)
+    monkeypatch.setattr(class_model, "ONE_IN", 50)
+    monkeypatch.setattr(class_model, "COUNTED_PAIRS", 500)
+    random = np.random.default_rng(2)
+    # After "the" comes one of 300 rare names, after "to" one of 300 rare verbs; their endings tell nothing.
+    rare = random.permutation(600)
+    text = lambda: " ".join(f"the w{rare[random.integers(300)]}x to w{rare[300 + random.integers(300)]}x" for _ in range(30))
+    texts = spark.createDataFrame([(text(),) for _ in range(80)], "text string").repartition(3)
+    model, words = learn_classes(texts, count_tokens(texts))
+    kinds = {r.word.decode(): r["class"] for r in words.collect()}
+    names, verbs = ({kinds[f"w{i}x"] for i in part if f"w{i}x" in kinds} for part in (rare[:300], rare[300:]))
+    assert not names & verbs
+    assert set(model.units.words) <= {b"", b"the", b"to"}
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["only one"]])
@@ -60,6 +77,7 @@ def test_little_to_learn_from(spark, texts):
     docs = spark.createDataFrame([(1, True, "a b")] + [(2, False, t) for t in texts], "doc_id long, held_out boolean, text string")
     training = docs.where("not held_out")
     vocabulary = count_tokens(training)
-    got = score_texts(docs, vocabulary, learn_classes(training, vocabulary)).where("doc_id = 1").first()
+    model, words = learn_classes(training, vocabulary)
+    got = score_texts(docs, words, model).where("doc_id = 1").first()
     assert got.n_tokens == 3 and np.isfinite(got.score) and np.isfinite(got.base_score)
-    assert score_texts(docs.where("false"), vocabulary, learn_classes(training, vocabulary)).count() == 0
+    assert score_texts(docs.where("false"), words, model).count() == 0
