@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -86,89 +85,34 @@ def frequent_units(vocabulary: DataFrame, total: int) -> Units:
     return Units({w: i for i, w in enumerate(words)}, {w: i for i, w in enumerate(endings, len(words))})
 
 
-def count_predecessors(texts: DataFrame, units: Units) -> DataFrame:
-    """How often each word follows each unit: word, unit, before (units) and n (as many counts).
-
-    A text's first word follows an end. A word is one row; only a frequent one has a row
-    for each unit before it, so that it isn't gathered in one task.
-    """
+def count_unit_pairs(texts: DataFrame, units: Units) -> DataFrame:
+    """a, b and n for neighbouring units of all texts; a text's first word follows an end."""
     shared = texts.sparkSession.sparkContext.broadcast(units)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, width = shared.value, shared.value.count
-        index: defaultdict[bytes, int] = defaultdict(lambda: len(index))
+        of, width = shared.value.of, shared.value.count
+        end = int(of([END])[0])
         met: list[np.ndarray] = []
         waiting = 0
 
         def rows() -> Iterator[pa.RecordBatch]:
-            words = list(index)
-            unit = units.of(words)
-            places = np.concatenate(met)
-            ends = np.append(True, places[:-1] == index[END])  # every text ends in one
-            before = np.where(ends, unit[index[END]], unit[np.append(0, places[:-1])])
-            pairs, times = np.unique(places * width + before, return_counts=True)
-            word, before = np.divmod(pairs, width)
-            salt = np.where(unit[word] < len(units.words), before, -1)
-            words = pa.array(words, pa.binary())
+            pairs, times = np.unique(np.concatenate(met), return_counts=True)
+            a, b = np.divmod(pairs, width)
             for i in range(0, len(pairs), 100_000):
-                part = slice(i, i + 100_000)
-                numbers = [pa.array(x[part].astype(np.int32)) for x in (unit[word], salt, before, times)]
-                yield pa.RecordBatch.from_arrays([words.take(pa.array(word[part])), *numbers], names=["word", "unit", "salt", "a", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000]) for x in (a.astype(np.int32), b.astype(np.int32), times)], names=["a", "b", "n"])
 
         for batch in batches:
             for text in batch.column("text"):
-                found = tokens(text.as_py())
-                met.append(np.fromiter(map(index.__getitem__, found), dtype=np.int64, count=len(found)))
-                waiting += len(found)
-                if waiting > COUNTED_PAIRS or len(index) > COUNTED_WORDS:
+                unit = of(tokens(text.as_py()))
+                met.append(np.append(end, unit[:-1]) * width + unit)
+                waiting += len(unit)
+                if waiting > COUNTED_PAIRS:
                     yield from rows()
-                    index.clear()
                     met, waiting = [], 0
         if met:
             yield from rows()
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in chain(batches, [None]):
-            rows = pa.Table.from_batches([x for x in (held, batch) if x is not None]).combine_chunks() if held is not None or batch is not None else None
-            if rows is None or not len(rows):
-                continue
-            word, salt = rows["word"].combine_chunks(), rows["salt"].to_numpy()
-            new = pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False) | (salt[1:] != salt[:-1])
-            starts = np.append(0, np.flatnonzero(new) + 1)
-            end = len(rows) if batch is None else int(starts[-1])  # the last word may go on
-            held = rows.slice(end).to_batches()[0] if end < len(rows) else None
-            starts = starts[starts < end]
-            if len(starts):
-                offsets = pa.array(np.append(starts, end).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(offsets, rows[c].combine_chunks()[:end]) for c in ("a", "n")]
-                yield pa.RecordBatch.from_arrays([word.take(pa.array(starts)), rows["unit"].combine_chunks().take(pa.array(starts)), *lists], names=["word", "unit", "before", "n"])
-
-    met = texts.select("text").mapInArrow(count, "word binary, unit int, salt int, a int, n int")
-    summed = met.repartition("word", "salt").groupBy("word", "unit", "salt", "a").agg(F.sum("n").alias("n"))
-    in_order = summed.sortWithinPartitions("word", "salt").select("word", "unit", "salt", "a", "n")
-    return in_order.mapInArrow(gather, "word binary, unit int, before array<int>, n array<long>")
-
-
-def unit_pairs(predecessors: DataFrame, units: int) -> DataFrame:
-    """a, b and n: how often unit b follows unit a."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, before, n = _flat(batch)
-            pairs, place = np.unique(before * units + batch.column("unit").to_numpy()[row], return_inverse=True)
-            a, b = np.divmod(pairs, units)
-            times = np.bincount(place, weights=n, minlength=len(pairs)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(times)], names=["a", "b", "n"])
-
-    return predecessors.mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-
-
-def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row number, unit before and count of every entry of a batch of predecessors."""
-    lists = batch.column("before")
-    rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
-    return rows, lists.flatten().to_numpy().astype(np.int64), batch.column("n").flatten().to_numpy()
+    return texts.select("text").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def class_neighbours(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
@@ -250,42 +194,119 @@ def exchange_classes(pairs: DataFrame, units: int) -> tuple[np.ndarray, np.ndarr
     return best[1], best[2]
 
 
-def best_classes(batch: pa.RecordBatch, frequent: int, known: np.ndarray, follow: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def count_predecessors(texts: DataFrame, units: Units, classes: np.ndarray) -> DataFrame:
+    """For each word that is no unit of its own, how often it follows each class: word, before (classes) and n (as many counts)."""
+    shared = texts.sparkSession.sparkContext.broadcast((units, classes))
+    width = CLASSES
+
+    def sparse(words: pa.Array, met: np.ndarray) -> pa.RecordBatch:
+        row, before = np.nonzero(met)
+        offsets = pa.array(np.searchsorted(row, np.arange(len(met) + 1)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (before.astype(np.int8), met[row, before].astype(np.int64))]
+        return pa.RecordBatch.from_arrays([words, *lists], names=["word", "before", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, classes = shared.value
+        index: defaultdict[bytes, int] = defaultdict(lambda: len(index))
+        met: list[np.ndarray] = []
+        waiting = 0
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            words = list(index)
+            known = classes[units.of(words)]
+            rare = np.array([w not in units.words for w in words])
+            places = np.concatenate(met)
+            before = known[np.append(index[END], places[:-1])]  # every text ends in an end, so the next one follows it
+            kept = rare[places]
+            pairs, times = np.unique(places[kept] * width + before[kept], return_counts=True)
+            word, before = np.divmod(pairs, width)
+            named = pa.array(words, pa.binary())
+            for start in range(0, len(words), 50_000):
+                a, b = np.searchsorted(word, [start, start + 50_000])
+                counts = np.zeros((min(50_000, len(words) - start), width))
+                counts[word[a:b] - start, before[a:b]] = times[a:b]
+                chosen = np.flatnonzero(rare[start : start + 50_000])
+                yield sparse(named.take(pa.array(chosen + start)), counts[chosen])
+
+        for batch in batches:
+            for text in batch.column("text"):
+                found = tokens(text.as_py())
+                met.append(np.fromiter(map(index.__getitem__, found), dtype=np.int64, count=len(found)))
+                waiting += len(found)
+                if waiting > COUNTED_PAIRS or len(index) > COUNTED_WORDS:
+                    yield from rows()
+                    index.clear()
+                    met, waiting = [], 0
+        if met:
+            yield from rows()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums of the rows of each word, which come one after the other."""
+        last, held = None, np.zeros(width)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            words = batch.column("word")
+            new = np.append(words[0].as_py() != last, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
+            group = np.cumsum(new)  # from 1, or from 0 if the last word goes on
+            row, before, n = _flat(batch)
+            met = np.bincount(group[row] * width + before, weights=n, minlength=(group[-1] + 1) * width).reshape(-1, width)
+            met[0] += held
+            names = pa.concat_arrays([pa.array([last], pa.binary()), words.filter(pa.array(new))])
+            done = slice(0 if last is not None else 1, group[-1])
+            yield sparse(names[done], met[done])
+            last, held = names[-1].as_py(), met[-1]
+        if last is not None:
+            yield sparse(pa.array([last], pa.binary()), held[None])
+
+    schema = "word binary, before array<tinyint>, n array<long>"
+    return texts.select("text").mapInArrow(count, schema).repartition("word").sortWithinPartitions("word").mapInArrow(add_up, schema)
+
+
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, class before and count of every entry of a batch of predecessors."""
+    lists = batch.column("before")
+    rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+    return rows, lists.flatten().to_numpy().astype(np.int64), batch.column("n").flatten().to_numpy()
+
+
+def best_classes(batch: pa.RecordBatch, follow: np.ndarray | None, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Likeliest class of each word of a batch of predecessors, and how often it follows each class.
 
-    ``known`` has the classes of the units, ``follow`` how often each class follows each and
-    ``size`` the tokens of each class. Frequent words, the first units, keep theirs.
+    ``follow`` tells how often each class follows each; without it words begin in the class that most often stands before them.
     """
     row, before, n = _flat(batch)
-    met = np.bincount(row * len(size) + known[before], weights=n, minlength=batch.num_rows * len(size)).reshape(-1, len(size))
-    unit = batch.column("unit").to_numpy()
-    gain = met @ np.log(follow + 0.1) - met.sum(axis=1, keepdims=True) * np.log(size + 1)
-    return np.where(unit < frequent, known[unit], gain.argmax(axis=1)), met
+    met = np.bincount(row * width + before, weights=n, minlength=batch.num_rows * width).reshape(-1, width)
+    if follow is None:
+        return met.argmax(axis=1), met
+    gain = met @ np.log(follow + 0.1) - met.sum(axis=1, keepdims=True) * np.log(follow.sum(axis=0) + 1)
+    return gain.argmax(axis=1), met
 
 
-def exchange_words(predecessors: DataFrame, frequent: int, known: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class bigrams from which all words pick their class, and those that result.
+def exchange_words(predecessors: DataFrame, fixed: np.ndarray) -> tuple[np.ndarray | None, np.ndarray]:
+    """Class bigrams by which each rarer word picks its class, and those that result.
 
     In each pass every word moves to the class that is likeliest after the classes before
-    it. That never makes the corpus less likely; it ends when a pass gains less than LEAST_GAIN a token. Only the counts between classes are gathered.
+    it; ``fixed`` has the bigrams that end in a frequent word. That never makes the corpus
+    less likely. It ends when a pass gains less than LEAST_GAIN a token. Only the counts
+    between classes are gathered.
     """
-    shape = (CLASSES, CLASSES)
-    before, reached = pairs, -np.inf
+    width = len(fixed)
+    before, reached = None, -np.inf
     for _ in range(WORD_EXCHANGES):
-        follow, size = before, before.sum(axis=0)
+        follow = before
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
+            sums = np.zeros((width, width))
             for batch in batches:
-                chosen, met = best_classes(batch, frequent, known, follow, size)
-                for kind in np.unique(chosen):
-                    sums[:, kind] += met[chosen == kind].sum(axis=0)
+                chosen, met = best_classes(batch, follow, width)
+                sums += met.T @ np.eye(width)[chosen]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["place", "n"])
 
         rows = predecessors.mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-        after = np.zeros(CLASSES * CLASSES)
-        after[rows["place"]] = rows["n"]
-        after = after.reshape(shape)
+        after = fixed.copy().ravel()
+        after[rows["place"]] += rows["n"]
+        after = after.reshape(fixed.shape)
         now = class_likelihood(after)
         if now - reached <= LEAST_GAIN * after.sum():
             break
@@ -312,25 +333,26 @@ def learn_classes(texts: DataFrame, vocabulary: DataFrame) -> tuple[ClassModel,
     """
     total, words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     units = frequent_units(vocabulary, total)
-    predecessors = stored(count_predecessors(texts, units), "predecessors")
-    classes, pairs = exchange_classes(stored(unit_pairs(predecessors, units.count), "pairs"), units.count)
-    frequent = len(units.words)
-    follow, pairs = exchange_words(predecessors, frequent, classes, pairs)
-    size = follow.sum(axis=0)
+    pairs = stored(count_unit_pairs(texts, units), "pairs")
+    classes, _ = exchange_classes(pairs, units.count)
+    frequent = class_neighbours(pairs.where(F.col("b") < len(units.words)), classes)[1]
+    fixed = class_pairs(frequent, classes).T  # how often each class precedes the frequent words of each
+    predecessors = stored(count_predecessors(texts, units, classes), "predecessors")
+    follow, found = exchange_words(predecessors, fixed)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen, met = best_classes(batch, frequent, classes, follow, size)
+            chosen, met = best_classes(batch, follow, len(fixed))
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(met.sum(axis=1).astype(np.int64)), pa.array(chosen.astype(np.int32))], names=["word", "n", "class"])
 
-    # A frequent word has several rows.
-    chosen = predecessors.mapInArrow(choose, "word binary, n long, class int")
-    chosen = stored(chosen.groupBy("word").agg(F.sum("n").alias("n"), F.first("class").alias("class")), "classes")
+    own = texts.sparkSession.createDataFrame([(w, int(classes[i])) for w, i in units.words.items()], "word binary, class int")
+    chosen = predecessors.mapInArrow(choose, "word binary, n long, class int").union(vocabulary.join(own, "word").select("word", "n", "class"))
+    chosen = stored(chosen, "classes")
     sizes = np.ones(CLASSES)  # each class keeps room for one unknown word
     for row in chosen.groupBy("class").agg(F.count("*") + F.sum("n")).collect():
         sizes[row[0]] += row[1]
     share = sizes / sizes.sum()
-    likely = (pairs + PRIOR_TOKENS * share) / (pairs.sum(axis=1, keepdims=True) + PRIOR_TOKENS)
+    likely = (found + PRIOR_TOKENS * share) / (found.sum(axis=1, keepdims=True) + PRIOR_TOKENS)
     return ClassModel(total, words, units, classes, np.log10(likely), np.log10(sizes), np.log10(likely @ (1 / sizes))), chosen
 
 

@@ -57,19 +57,19 @@ def test_scores_of_seen_and_unseen_texts(spark):
 
 
 def test_rare_words_move_by_the_classes_before_them(spark, monkeypatch):
-    monkeypatch.setattr(class_model, "CLASSES", 4)
+    monkeypatch.setattr(class_model, "CLASSES", 8)
     monkeypatch.setattr(class_model, "ONE_IN", 50)
     monkeypatch.setattr(class_model, "COUNTED_PAIRS", 500)
     random = np.random.default_rng(2)
     # After "the" comes one of 300 rare names, after "to" one of 300 rare verbs; their endings tell nothing.
     rare = random.permutation(600)
-    text = lambda: " ".join(f"the w{rare[random.integers(300)]}x to w{rare[300 + random.integers(300)]}x" for _ in range(30))
+    text = lambda: " ".join(f"see the w{rare[random.integers(300)]}x try to w{rare[300 + random.integers(300)]}x" for _ in range(30))
     texts = spark.createDataFrame([(text(),) for _ in range(80)], "text string").repartition(3)
     model, words = learn_classes(texts, count_tokens(texts))
     kinds = {r.word.decode(): r["class"] for r in words.collect()}
     names, verbs = ({kinds[f"w{i}x"] for i in part if f"w{i}x" in kinds} for part in (rare[:300], rare[300:]))
     assert not names & verbs
-    assert set(model.units.words) <= {b"", b"the", b"to"}
+    assert set(model.units.words) <= {b"", b"see", b"the", b"try", b"to"}
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["only one"]])
