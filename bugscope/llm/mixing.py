@@ -224,9 +224,12 @@ def with_shards(sized: DataFrame, plan: MixPlan) -> DataFrame:
 
 
 def draw_mix(mixed: DataFrame) -> DataFrame:
-    """One row for every copy, with its ``shard`` in place of ``shards``: shards lie together and each is shuffled."""
-    rows = mixed.select("*", F.posexplode("shards").alias("copy", "shard")).drop("shards")
-    return rows.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "copy")).drop("copy")
+    """One row for every copy, with its ``shard`` in place of ``shards``: shards lie together and each is shuffled.
+
+    An earlier column ``shard`` is replaced.
+    """
+    rows = mixed.drop("shard").select("*", F.posexplode("shards").alias("_copy", "shard")).drop("shards")
+    return rows.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "_copy")).drop("_copy")
 
 
 def _dealt(sized: DataFrame, pieces: int) -> DataFrame:
