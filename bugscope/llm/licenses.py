@@ -23,6 +23,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 #: Label, keyword (part of all that the pattern matches) and pattern of each licence, more specific names before those that they contain.
+#: Names that are ordinary words too need a complete version or a licence word beside them.
 LICENSES = (
     ("agpl-3.0-or-later", "affero", r"(?:gnu )?affero general public license(?: agpl)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?3(?: 0)? or (?:any later|at your option|later|newer)"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: agpl)?(?: version| v)? ?3(?: 0)?"),
@@ -47,13 +48,13 @@ LICENSES = (
     ("apache-2.0", "apache", r"apache(?: software)? license(?: version| v)? ?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)? license(?: version| v)? ?1 1"),
     ("apache-1.0", "apache", r"apache(?: software)? license(?: version| v)? ?1(?: 0)?"),
-    ("apache-2.0", "apache", r"apache 2(?: 0)?(?: license)?"),
+    ("apache-2.0", "apache", r"apache (?:2 0(?: license)?|2 license)"),
     ("mit-0", "mit", r"mit no attribution(?: license)?"),
     ("mit", "mit", r"mit licen[cs]e"),
     ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|four clause bsd|original bsd)(?: license)?"),
-    ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd)(?: license)?"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd)(?: license)?"),
+    ("bsd-4-clause", "bsd", r"(?:(?:bsd 4 clause|4 clause bsd|four clause bsd)(?: license)?|original bsd license)"),
+    ("bsd-3-clause", "bsd", r"(?:(?:bsd 3 clause|3 clause bsd|three clause bsd)(?: license)?|(?:new|modified|revised) bsd license)"),
+    ("bsd-2-clause", "bsd", r"(?:(?:bsd 2 clause|2 clause bsd|two clause bsd)(?: license)?|(?:simplified |free)bsd license)"),
     ("0bsd", "bsd", r"(?:0bsd|zero clause bsd|bsd zero clause)(?: license)?"),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e"),
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
@@ -70,7 +71,7 @@ LICENSES = (
     ("cc-by-nc", "cc by", r"cc by nc(?: [1234] 0)?"),
     ("cc-by-nd", "cc by", r"cc by nd(?: [1234] 0)?"),
     ("cc-by-sa", "cc by", r"cc by sa(?: [1234] 0)?"),
-    ("cc-by", "cc by", r"cc by(?: [1234] 0)?"),
+    ("cc-by", "cc by", r"(?:cc by (?:[1234] 0|license)|under (?:the |a )?cc by)"),
     ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: [1234] 0)?"),
     ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: [1234] 0)?"),
     ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?: [1234] 0)?"),
@@ -91,7 +92,7 @@ LICENSES = (
     ("bsl-1.0", "boost", r"boost software license(?: version| v)?(?: 1 0)?"),
     ("busl-1.1", "business source", r"business source license(?: version| v)?(?: 1 1)?"),
     ("sspl-1.0", "server side", r"server side public license(?: version| v)?(?: 1)?"),
-    ("elastic-2.0", "elastic", r"elastic license(?: version| v)?(?: 2 0)?"),
+    ("elastic-2.0", "elastic", r"(?:elastic license(?: version| v)? ?2(?: 0)?|under the elastic license)"),
     ("commons-clause", "commons clause", r"commons clause(?: license)?"),
     ("polyform", "polyform", r"polyform (?:noncommercial|small business|shield|strict|perimeter) license"),
     ("artistic-2.0", "artistic", r"artistic license(?: version| v)? ?2(?: 0)?"),

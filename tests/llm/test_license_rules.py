@@ -36,3 +36,10 @@ def test_short_notices_without_the_word_licence(spark):
 def test_texts_without_words(spark):
     found = scan_licenses(spark.createDataFrame([(None,), ("",), (" .",)], "text string")).collect()
     assert [(r.n_words, r.places, r.detections) for r in found] == [(0, [], [])] * 3
+
+
+def test_ordinary_sentences_have_no_licence(spark):
+    # Sentences made up for the test.
+    texts = ["It runs FreeBSD on old hardware.", "Apache 2.4 with PHP", "Send the cc by mail to Pat.", "An elastic license plate", "A new BSD release", "Licensed under CC BY", "FreeBSD license"]
+    found = scan_licenses(spark.createDataFrame([(text,) for text in texts], "text string")).collect()
+    assert {r.text: [d.label for d in r.detections] for r in found if r.detections} == {"Licensed under CC BY": ["cc-by"], "FreeBSD license": ["bsd-2-clause"]}
