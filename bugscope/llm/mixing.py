@@ -6,11 +6,13 @@ part of one more. How many of each source's blocks go to which output shard is d
 by a tree: each node splits its counts between its two halves as if blocks were drawn
 from an urn without replacement, so every shard gets its exact share of all blocks and
 a random, fair share of each source. Only counts pass through the tree; documents move
-once, to their shards.
+once, to their shards. Shards and pieces keep their size, so their number grows with
+the documents, and a source's pieces and blocks are numbered in many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 
 from bugscope.llm.components import stored
 
-#: Words of an output shard unless stated, most shards, and blocks of an average shard.
-SHARD_WORDS, MOST_SHARDS, SHARD_BLOCKS = 4_000_000, 8192, 32
-#: Documents of an average piece, most pieces of a source, and words beyond a source's last full piece to fill the rest from;
-#: longer documents have pieces of their own.
-PIECE_DOCUMENTS, MOST_PIECES, FILL_WORDS = 32, 1 << 20, 50_000
+#: Words of an output shard unless stated, and blocks of an average shard.
+SHARD_WORDS, SHARD_BLOCKS = 4_000_000, 32
+#: Documents of an average piece, and words beyond a source's last full piece to fill the rest from; longer documents have pieces of their own.
+PIECE_DOCUMENTS, FILL_WORDS = 32, 50_000
+#: Rows of a source that are numbered in one task, about.
+RUN_ROWS = 4096
+#: Levels of the tree that one task splits before its nodes are spread, and sources that are listed in one step.
+TOP_LEVELS, LISTED = 8, 1000
 #: Random orders in which the rest is tried to be filled.
 ORDERS = 16
 
@@ -51,44 +56,104 @@ def capped_targets(sources: DataFrame, most: float) -> DataFrame:
     return share.withColumn("target", F.least(cap, F.col("weight") * F.max("_share").over(everything))).drop("_share")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def drawn_count(n: Column, others: Column, free: Column, chance: Column) -> Column:
+    """How many of ``free`` places go to a source with ``n`` blocks when it shares the urn with ``others``.
+
+    Inverts the hypergeometric distribution at ``chance`` (0 to 1). Counts more than ten
+    standard deviations from the mean, and ten more, are left out: their chance is below
+    what a double can add to the rest.
+    """
+    every = (n + others).cast("double")
+    mean = free * n / every
+    spread = 10 * F.sqrt(mean * (others / every) * ((every - free) / F.greatest(every - 1, F.lit(1.0)))) + 10
+    first = F.greatest(F.lit(0), free - others, F.floor(mean - spread))
+    last = F.least(n, free, F.ceil(mean + spread))
+    urn = F.struct(*(c.cast("double").alias(k) for k, c in {"n": n, "others": others, "free": free, "chance": chance}.items()), first.alias("first"), last.alias("last"))
+
+    def choose(u: Column) -> Column:
+        counts = F.sequence(u["first"], u["last"])
+        next_weight = lambda w, x: w * (u["n"] - x) * (u["free"] - x) / ((x + 1) * (u["others"] - u["free"] + x + 1))
+        walk = lambda w, total, at: F.struct(w.alias("weight"), total.alias("total"), at.alias("at"))
+        start = walk(F.lit(1.0), F.lit(0.0), u["first"])
+        everything = F.aggregate(counts, start, lambda s, x: walk(next_weight(s["weight"], x), s["total"] + s["weight"], x), lambda s: s["total"])
+        reach = lambda limit: F.aggregate(
+            counts,
+            start,
+            lambda s, x: F.when(s["total"] <= limit, walk(next_weight(s["weight"], x), s["total"] + s["weight"], x)).otherwise(s),
+            lambda s: s["at"],
+        )
+        return bound(everything * u["chance"], reach)
+
+    return bound(urn, choose)
+
+
 def split_counts(counts: Column, share: Column, node: Column) -> Column:
     """Blocks of each source that go to the left when ``share`` of all blocks are drawn from an urn.
 
-    Blocks are met one by one; each goes left with the chance that the places still free
-    there have among the blocks still to come. That gives the multivariate
-    hypergeometric distribution and fills the left exactly.
+    Sources are met one by one; each gets its part of the places still free on the left,
+    drawn against all blocks still to come. That gives the multivariate hypergeometric
+    distribution and fills the left exactly.
     """
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda sofar, n: sofar + n)
     urn = lambda left, free, taken: F.struct(left.alias("left"), free.alias("free"), taken.alias("taken"))
-    zero = F.lit(0).cast("long")
 
-    def draw(state: Column, _: Column) -> Column:
+    def source(state: Column, n: Column) -> Column:
         chance = F.pmod(F.xxhash64(node, state["left"]), F.lit(1 << 40)) / float(1 << 40)
-        goes = (chance * state["left"] < state["free"]).cast("long")
-        return urn(state["left"] - 1, state["free"] - goes, state["taken"] + goes)
+        drawn = drawn_count(n, state["left"] - n, state["free"], chance)
+        return bound(drawn, lambda x: urn(state["left"] - n, state["free"] - x, F.array_append(state["taken"], x)))
 
-    def source(state: Column, n: Column) -> Column:
-        each = F.when(n > 0, F.sequence(F.lit(1).cast("long"), n)).otherwise(F.array().cast("array<bigint>"))
-        drawn = F.aggregate(each, urn(state["left"], state["free"], zero), draw)
-        return F.struct(drawn["left"].alias("left"), drawn["free"].alias("free"), F.array_append(state["taken"], drawn["taken"]).alias("taken"))
+    def part(state: Column, some: Column) -> Column:
+        each = F.aggregate(some, urn(state["left"], state["free"], F.array().cast("array<bigint>")), source)
+        return bound(each, lambda e: urn(e["left"], e["free"], F.array_append(state["taken"], e["taken"])))
 
-    start = urn(total, F.round(total * share).cast("long"), F.array().cast("array<bigint>"))
-    return F.aggregate(counts, start, source, lambda state: state["taken"])
+    # Appending copies the list, so long lists are made of shorter ones.
+    parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(counts) / LISTED).cast("int")), lambda i: F.slice(counts, i * LISTED + 1, LISTED))
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda sofar, n: sofar + n)
+    start = lambda all_: urn(all_, F.round(all_ * share).cast("long"), F.array().cast("array<array<bigint>>"))
+    return bound(total, lambda all_: F.aggregate(parts, start(all_), part, lambda state: F.flatten(state["taken"])))
 
 
 def shard_quotas(counts: DataFrame, shards: int) -> DataFrame:
-    """One row per shard with the number of blocks of each source; ``counts`` is one row with an array ``quota``."""
-    nodes = counts.select("quota", F.lit(0).alias("shard"), F.lit(shards).alias("width"))
-    for _ in range((shards - 1).bit_length()):
+    """Blocks of each source that each shard gets: shard, source and n, above 0.
+
+    ``counts`` has source and quota, one row each. A node lists only the sources that it has blocks of.
+    """
+    item = lambda source, n: F.struct(source.isNull().alias("last"), source.alias("source"), n.cast("long").alias("n"))
+    listed = F.array_sort(F.collect_list(item(F.col("source"), F.col("quota"))))
+    nodes = counts.where("quota > 0").agg(listed.alias("quota")).select("quota", F.lit(0).alias("shard"), F.lit(shards).alias("width"))
+    for level in range((shards - 1).bit_length()):
+        if level == TOP_LEVELS:
+            nodes = nodes.repartition(1 << TOP_LEVELS, "shard")
         half = F.floor(F.col("width") / 2).cast("int")
-        left = split_counts(F.col("quota"), half / F.col("width"), F.col("shard") * 65536 + F.col("width"))
+        left = split_counts(F.col("quota.n"), half / F.col("width"), F.xxhash64("shard", "width"))
         # The generator keeps the levels apart, so that no draw is repeated inside the next.
         nodes = nodes.select("*", half.alias("half"), F.explode(F.array(left)).alias("left"))
-        right = F.zip_with("quota", "left", lambda a, b: a - b)
+        given = lambda count: F.filter(F.zip_with("quota", "left", lambda q, n: item(q["source"], count(q["n"], n))), lambda q: q["n"] > 0)
         child = lambda quota, shard, width: F.struct(quota.alias("quota"), shard.alias("shard"), width.alias("width"))
-        both = F.array(child(F.col("left"), F.col("shard"), F.col("half")), child(right, F.col("shard") + F.col("half"), F.col("width") - F.col("half")))
-        nodes = nodes.select(F.explode(both).alias("node")).select("node.*").where("width > 0")
-    return nodes.select("shard", "quota")
+        lower = child(given(lambda _, n: n), F.col("shard"), F.col("half"))
+        upper = child(given(lambda q, n: q - n), F.col("shard") + F.col("half"), F.col("width") - F.col("half"))
+        nodes = nodes.select(F.explode(F.array(lower, upper)).alias("node")).select("node.*").where("width > 0")
+    return nodes.select("shard", F.explode("quota").alias("item")).select("shard", "item.source", "item.n")
+
+
+def running_total(rows: DataFrame, value: str, run: Column, *order: Column | str) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over the rows of the same source that come earlier.
+
+    Rows are ordered by ``run``, a number that few of them share, then ``order``. Only one
+    row per run is ordered in a source's own task.
+    """
+    rows = rows.withColumn("_run", run)
+    runs = rows.groupBy("source", "_run").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy("source").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(F.col("source").alias("_source"), F.col("_run").alias("_same"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"))
+    joined = rows.join(runs, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_run") == F.col("_same")))
+    inside = Window.partitionBy("source", "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_earlier") + F.coalesce(F.sum(value).over(inside), F.lit(0))
+    return joined.withColumn("before", total).drop("_source", "_run", "_same", "_earlier")
 
 
 def fill_up(documents: Column, room: Column) -> Column:
@@ -130,8 +195,7 @@ def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_word
     gives the same mix.
     """
     documents, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    shards = min(MOST_SHARDS, max(1, round(words / shard_words)))
-    pieces = min(MOST_PIECES, max(1, documents // PIECE_DOCUMENTS))
+    shards, pieces = max(1, round(words / shard_words)), max(1, documents // PIECE_DOCUMENTS)
     dealt = _dealt(sized, pieces)
 
     short_words = F.sum(F.when(F.col("size") <= FILL_WORDS, F.col("size")).otherwise(0))
@@ -146,9 +210,7 @@ def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_word
     # Where each piece lies on its source's line of words: those of long documents come after the others.
     held = dealt.groupBy("source", "piece").agg(F.sum("size").alias("words"))
     held = _with_source(held, sources.select("source", *_EACH))
-    line = Window.partitionBy("source").orderBy("piece")
-    end = F.sum("words").over(line.rowsBetween(Window.unboundedPreceding, 0))
-    placed = held.withColumn("start", end - F.col("words"))
+    placed = running_total(held, "words", F.floor(F.col("piece") / RUN_ROWS), "piece").withColumnRenamed("before", "start")
     placed = placed.withColumn("block", F.least(F.floor(F.col("start") * F.col("blocks") / F.greatest("source_size", F.lit(1))), F.col("blocks") - 1))
     placed = placed.withColumn("long", F.col("piece") >= pieces).withColumn("at", F.col("start") - F.when(F.col("long"), F.col("short_size")).otherwise(0))
 
@@ -157,8 +219,9 @@ def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_word
     chance = F.pmod(F.xxhash64("source", "piece", "words"), F.lit(1 << 40)) / float(1 << 40)
     due = (F.col("at") + chance * F.col("words") < fair) | (F.col("at") < F.col("rest") - F.col("short_size"))
     long_taken = F.col("long") & due & (F.col("at") + F.col("words") <= F.col("rest"))
-    placed = placed.withColumn("long_reached", F.sum(F.when(long_taken, F.col("words")).otherwise(0)).over(Window.partitionBy("source")))
-    whole = F.when(F.col("long"), long_taken).otherwise(F.col("at") + F.col("words") <= F.col("rest") - F.col("long_reached"))
+    placed = placed.withColumn("long_taken", long_taken)
+    placed = _with_source(placed, placed.groupBy("source").agg(F.sum(F.when(F.col("long_taken"), F.col("words")).otherwise(0)).alias("long_reached")))
+    whole = F.when(F.col("long"), F.col("long_taken")).otherwise(F.col("at") + F.col("words") <= F.col("rest") - F.col("long_reached"))
     placed = stored(placed.withColumn("whole", whole & (F.col("rest") > 0)), "pieces")
 
     # What is still missing comes from documents of the next pieces, as many as fit.
@@ -175,21 +238,16 @@ def plan_mix(sized: DataFrame, weights: DataFrame, most: float = 3.0, shard_word
 
     # Each pass over a block is one draw; the tree says how many draws of a source each shard gets.
     part = F.max(F.col("whole").cast("int"))
-    draws = placed.groupBy("source", "block").agg((F.first("passes") + part).alias("draws"))
-    counts = draws.groupBy("source").agg(F.sum("draws").alias("quota"))
-    listed = F.array_sort(F.collect_list(F.struct(F.col("source").isNull().alias("last"), "source", "quota")))
-    row = counts.agg(listed.alias("listed"))
-    quotas = shard_quotas(row.select(F.transform("listed", lambda x: x["quota"]).alias("quota")), shards)
-    numbered = row.select(F.posexplode("listed").alias("number", "item")).select("number", "item.source")
-    given = quotas.select("shard", F.posexplode("quota").alias("number", "n")).where("n > 0")
-    runs = F.array_sort(F.collect_list(F.struct("shard", "n")))
-    in_order = F.flatten(F.transform(runs, lambda x: F.array_repeat(x["shard"], x["n"].cast("int"))))
-    given = numbered.join(given.groupBy("number").agg(in_order.alias("in_order")), "number").drop("number")
-    passes = draws.where("draws > 0").select("source", "block", F.explode(F.expr("sequence(1L, draws)")).alias("pass"))
-    permuted = Window.partitionBy("source").orderBy(F.xxhash64("block", "pass"), "block", "pass")
-    drawn = _with_source(passes.withColumn("at", F.row_number().over(permuted)), given)
-    drawn = drawn.select("source", "block", F.struct("pass", F.get("in_order", F.col("at") - 1).alias("shard")).alias("draw"))
-    to_shards = drawn.groupBy("source", "block").agg(F.array_sort(F.collect_list("draw")).alias("draws"))
+    draws = stored(placed.groupBy("source", "block").agg((F.first("passes") + part).alias("draws")).where("draws > 0"), "draws")
+    quotas = stored(shard_quotas(draws.groupBy("source").agg(F.sum("draws").alias("quota")), shards), "quotas")
+    places = running_total(quotas, "n", F.floor(F.col("shard") / RUN_ROWS), "shard")
+    places = places.select("source", "shard", F.explode(F.expr("sequence(before, before + n - 1)")).alias("place"))
+    passes = draws.select("source", "block", F.explode(F.expr("sequence(1L, draws)")).alias("pass"), F.lit(1).alias("one"))
+    permuted = F.xxhash64("block", "pass")
+    passes = running_total(passes, "one", F.pmod(permuted, F.lit(1 + shards * SHARD_BLOCKS // RUN_ROWS)), permuted, "block", "pass")
+    places = places.withColumnRenamed("source", "_source")
+    drawn = passes.join(places, F.col("source").eqNullSafe(F.col("_source")) & (F.col("before") == F.col("place")))
+    to_shards = drawn.groupBy("source", "block").agg(F.array_sort(F.collect_list(F.struct("pass", "shard"))).alias("draws"))
 
     blocks = to_shards.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.transform("draws", lambda d: d["shard"]).alias("shards"))
     planned = placed.join(blocks, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left").drop("_source", "_block")
@@ -212,7 +270,7 @@ def with_shards(sized: DataFrame, plan: MixPlan) -> DataFrame:
     results = ("source_size", "target", "shards")
     rows = _dealt(sized.select(*(F.col(c).alias(f"in_{c}") for c in sized.columns if c not in results), "doc_id", "source", "size"), plan.pieces)
     # The plan grows with the documents but is small on disk, where repeated values are packed: no broadcast.
-    taken = plan.taken.withColumnsRenamed({"source": "_source", "piece": "_piece"}).hint("shuffle_hash")
+    taken = plan.taken.withColumnsRenamed({"source": "_source", "piece": "_piece"}).hint("merge")
     joined = rows.join(taken, F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("_piece")), "left")
     more = F.col("whole") | F.coalesce(F.array_contains("added", F.col("name")), F.lit(False))
     copies = F.coalesce(F.col("passes") + more.cast("int"), F.lit(0)).cast("int")

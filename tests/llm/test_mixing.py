@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bugscope.llm.mixing import capped_targets, draw_mix, plan_mix, repeating_weights, shard_quotas, with_shards, word_count
+from bugscope.llm.mixing import capped_targets, draw_mix, drawn_count, plan_mix, repeating_weights, running_total, shard_quotas, with_shards, word_count
 
 
 def test_targets_share_again_what_full_sources_leave(spark):
@@ -22,15 +22,47 @@ def test_targets_share_again_what_full_sources_leave(spark):
     assert got == pytest.approx({s: 3 * n if s in full else weights[s] * share for s, n in sizes.items()})
 
 
+def quota_table(spark, quota, shards):
+    """Blocks by shard and source."""
+    rows = spark.createDataFrame(list(quota.items()), "source string, quota long")
+    table = {(r.shard, r.source): r.n for r in shard_quotas(rows, shards).collect()}
+    return np.array([[table.pop((shard, source), 0) for source in quota] for shard in range(shards)])
+
+
 def test_shards_get_their_exact_share_of_blocks(spark):
-    quota = [400, 3, 0, 97, 141]
-    got = shard_quotas(spark.createDataFrame([(quota,)], "quota array<long>"), 7).collect()
-    counts = np.array([r.quota for r in sorted(got, key=lambda r: r.shard)])
-    assert counts.shape == (7, 5) and counts.sum(axis=0).tolist() == quota
-    assert max(abs(counts.sum(axis=1) - sum(quota) / 7)) < 2
+    quota = {"a": 400, "b": 3, "c": 0, None: 97, "d": 141}
+    counts = quota_table(spark, quota, 7)
+    assert counts.sum(axis=0).tolist() == list(quota.values())
+    assert max(abs(counts.sum(axis=1) - sum(quota.values()) / 7)) < 2
     assert all(35 < n < 80 for n in counts[:, 0])
 
 
+def test_many_shards_and_sources(spark):
+    quota = {"hot": 12_000} | {f"site {i}": 1 + i % 3 for i in range(3000)}
+    counts = quota_table(spark, quota, 600)
+    assert counts.sum(axis=0).tolist() == list(quota.values())
+    assert counts.sum(axis=1).min() >= 29 and counts.sum(axis=1).max() <= 31
+    # 30 of 18,000 blocks, of which 12,000 are hot.
+    assert abs(counts[:, 0].std() - (30 * 2 / 3 * 1 / 3) ** 0.5) < 0.4
+
+
+@pytest.mark.parametrize("n, others, free", [(5, 7, 6), (1, 0, 1), (3, 40, 0), (4, 2, 6), (90_000, 210_000, 150_000)])
+def test_draws_follow_the_urn(spark, n, others, free):
+    chances = spark.range(2000).select(((F.col("id") + 0.5) / 2000).alias("chance"))
+    long = lambda x: F.lit(x).cast("long")
+    got = np.array([r[0] for r in chances.select(drawn_count(long(n), long(others), long(free), F.col("chance"))).collect()])
+    every = n + others
+    mean, spread = free * n / every, (free * n / every * others / every * (every - free) / max(every - 1, 1)) ** 0.5
+    assert got.min() >= max(0, free - others) and got.max() <= min(n, free)
+    assert got.mean() == pytest.approx(mean, abs=0.01 + spread / 100) and got.std() == pytest.approx(spread, rel=0.03)
+
+
+def test_running_totals_by_source(spark):
+    rows = [(s, i, i * 7 % 5) for s in ("a", None) for i in range(50)]
+    got = running_total(spark.createDataFrame(rows, "source string, i int, n int"), "n", F.floor(F.col("i") / 8), "i").collect()
+    assert sorted((r.i, r.before) for r in got) == sorted((i, sum(j * 7 % 5 for j in range(i))) for _, i, _ in rows)
+
+
 def sample(spark):
     random = np.random.default_rng(8)
     rows = [(i, ["hot", "hot", "hot", "b", "c", None, "tiny"][random.integers(0, 7) if i > 5 else 6], int(random.pareto(2) * 200)) for i in range(3000)]
