@@ -1,10 +1,10 @@
 """Licence scan: ordered signature rules behind a keyword test.
 
 Texts are reduced to lower-case words joined by single spaces. The rules whose keyword
-occurs are applied in order, the most specific first; what a rule has matched is blanked out,
-so that a detection inside it (``general public license`` inside ``gnu lesser
-general public license version 3``) isn't reported again. All of it is built from
-SQL functions.
+occurs are applied in order, the most specific first. The words that a rule has matched
+are marked, and a match of marked words only is suppressed: it lies inside what was
+found before (``mit license`` inside ``released under the mit license``). A match that
+reaches beyond them counts. All of it is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: What separates words once A-Z are in lower case: ASCII other than digits and letters.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+#: Stands before a word that a rule has matched, in place of the space.
+MARK = "\t"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Phrases whose places are reported, with their labels.
@@ -34,11 +36,11 @@ LICENSES = (
     ("lgpl-2.0", "library", r"(?:gnu )?library general public license(?: version| v)? ?2(?: 0)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: ?v?[23](?: [01])?)?"),
-    ("gpl-3.0-or-later", "general public", r"(?:gnu )?general public license(?: gpl)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?3(?: 0)? or (?:any later|at your option|later|newer)"),
-    ("gpl-2.0-or-later", "general public", r"(?:gnu )?general public license(?: gpl)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?2(?: 0)? or (?:any later|at your option|later|newer)"),
-    ("gpl-3.0", "general public", r"(?:gnu )?general public license(?: gpl)?(?: version| v)? ?3(?: 0)?"),
-    ("gpl-2.0", "general public", r"(?:gnu )?general public license(?: gpl)?(?: version| v)? ?2(?: 0)?"),
-    ("gpl-1.0", "general public", r"(?:gnu )?general public license(?: gpl)?(?: version| v)? ?1(?: 0)?"),
+    ("gpl-3.0-or-later", "general public", r"(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public license(?: gpl)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?3(?: 0)? or (?:any later|at your option|later|newer)"),
+    ("gpl-2.0-or-later", "general public", r"(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public license(?: gpl)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?2(?: 0)? or (?:any later|at your option|later|newer)"),
+    ("gpl-3.0", "general public", r"(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public license(?: gpl)?(?: version| v)? ?3(?: 0)?"),
+    ("gpl-2.0", "general public", r"(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public license(?: gpl)?(?: version| v)? ?2(?: 0)?"),
+    ("gpl-1.0", "general public", r"(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public license(?: gpl)?(?: version| v)? ?1(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: version| v)? ?3(?: 0)?"),
     ("gpl-3.0", "gplv3", r"(?:gnu )?gplv3"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: version| v)? ?2(?: 0)?"),
@@ -71,7 +73,7 @@ LICENSES = (
     ("cc-by-nc", "cc by", r"cc by nc(?: [1234] 0)?"),
     ("cc-by-nd", "cc by", r"cc by nd(?: [1234] 0)?"),
     ("cc-by-sa", "cc by", r"cc by sa(?: [1234] 0)?"),
-    ("cc-by", "cc by", r"(?:cc by (?:[1234] 0|license)|under (?:the |a )?cc by)"),
+    ("cc-by", "cc by", r"(?:cc by (?:[1234] 0|license)|under (?:the |a )?cc by(?! nc| nd| sa))"),
     ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: [1234] 0)?"),
     ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: [1234] 0)?"),
     ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?: [1234] 0)?"),
@@ -183,7 +185,8 @@ def scan_licenses(docs: DataFrame, rules: list[Signature] | None = None, phrases
     # Each keyword is sought once, however many rules it has.
     by_keyword: dict[str, list[Column]] = {}
     for at, rule in enumerate(rules):
-        fields = [F.lit(at).alias("at"), *(F.lit(v).alias(k) for k, v in rule._asdict().items())]
+        marked = rule._replace(pattern=rule.pattern.replace(" ", f"[ {MARK}]"))
+        fields = [F.lit(at).alias("at"), *(F.lit(v).alias(k) for k, v in marked._asdict().items())]
         by_keyword.setdefault(rule.keyword, []).append(F.struct(*fields))
     listed = F.array(*(F.struct(F.lit(keyword).alias("keyword"), F.array(*group).alias("rules")) for keyword, group in by_keyword.items()))
     active = F.array_sort(F.flatten(F.transform(F.filter(listed, lambda k: F.contains("_words", k["keyword"])), lambda k: k["rules"])))
@@ -192,14 +195,21 @@ def scan_licenses(docs: DataFrame, rules: list[Signature] | None = None, phrases
 
     def apply(state: Column, rule: Column) -> Column:
         text, pattern = state["left"], rule["pattern"]
-        match = F.struct(
-            rule["label"].alias("label"),
-            F.trim(F.regexp_substr(text, pattern)).alias("phrase"),
-            F.regexp_count(text, pattern).alias("times"),
-            rule["confidence"].alias("confidence"),
-        )
-        blanked = F.struct(F.regexp_replace(text, pattern, F.lit(" #")).alias("left"), F.array_append(state["found"], match).alias("found"))
-        return F.when(F.regexp_like(text, pattern), blanked).otherwise(state)
+        matches = F.regexp_extract_all(text, pattern, F.lit(0))
+
+        def report(fresh: Column) -> Column:
+            match = F.struct(
+                rule["label"].alias("label"),
+                F.trim(F.translate(F.get(fresh, F.lit(0)), MARK, " ")).alias("phrase"),
+                F.size(fresh).alias("times"),
+                rule["confidence"].alias("confidence"),
+            )
+            between = F.split(text, pattern)
+            marked = F.zip_with(between, matches, lambda b, m: F.concat(b, F.coalesce(F.translate(m, " ", MARK), F.lit(""))))
+            return F.when(F.size(fresh) > 0, F.struct(F.array_join(marked, "").alias("left"), F.array_append(state["found"], match).alias("found"))).otherwise(state)
+
+        reported = F.get(F.transform(F.array(F.filter(matches, lambda m: F.contains(m, F.lit(" ")))), report), F.lit(0))
+        return F.when(F.regexp_like(text, pattern), reported).otherwise(state)
 
     folded = F.aggregate(active, start, apply, lambda state: state["found"])
     return found.withColumn("detections", folded).drop("_words")

@@ -30,7 +30,7 @@ def test_places_and_detections(spark):
     for i, text in TEXTS.items():
         assert (got[i].n_words, sorted(map(tuple, got[i].places))) == places(text)
     labels = {i: [d.label for d in r.detections] for i, r in got.items()}
-    assert labels == {1: ["mit", "mit"], 2: ["lgpl-2.1"], 3: ["gpl-2.0", "apache-2.0"], 4: [], 5: ["gpl-3.0"] and labels[5], 6: ["cc-by-nc"], 7: [], 8: [], 9: [], 10: ["mit"]}
+    assert labels == {1: ["mit", "mit"], 2: ["lgpl-2.1"], 3: ["gpl-2.0", "apache-2.0"], 4: [], 5: [], 6: ["cc-by-nc"], 7: [], 8: [], 9: [], 10: ["mit"]}
     assert got[1].detections[0].phrase == "released under the mit license" and got[1].detections[1].times == 2
     assert got[10].detections[0].times == 3000
     assert scan_licenses(docs.where("false")).count() == 0
