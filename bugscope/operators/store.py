@@ -260,3 +260,26 @@ def profile_changes(store: DataFrame) -> DataFrame:
     )
     changed = counts.where("before <> after").withColumn("change", F.col("after") - F.col("before"))
     return changed.withColumnRenamed("qualifier", "metric")
+
+
+def audit_metrics(latest: DataFrame) -> DataFrame:
+    """Stored metrics that contradict others of their dataset, with the value or limit expected.
+
+    A metric's value is the sum of its counts, 0 if it is missing. Every bug has one year, hour,
+    product, component and assignee, so those histograms must add up to all bugs; subsets must
+    not exceed the set they come from. Datasets whose metrics agree give no row.
+    """
+    # Only the number of user keys matters, so other histograms are summed whole.
+    user = F.when(F.col("metric") == "bugs_per_user", F.struct("key"))
+    sums = latest.groupBy("dataset", "metric", user.alias("user")).agg(F.sum("n").alias("n"))
+    value = {m: F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("n"))), F.lit(0)).cast("long") for m in rules.ALL_METRICS}
+    sums = sums.groupBy("dataset").agg(*[v.alias(m) for m, v in value.items()], F.count("user").alias("users"))
+
+    total = F.col("tot_bugs")
+    equal = {m: total for m in ("bugs_per_year", "bugs_per_hour", "bugs_per_program", "bugs_per_component", "bugs_per_user")}
+    equal["bugs_invalid"] = F.col("bugs_closed") - F.col("bugs_fixed")
+    limit = {m: total for m in ("bugs_fixed", *rules.CATEGORY_METRICS.values(), "bugs_languages")}
+    limit |= {"bugs_open": total - F.col("bugs_closed"), "italian_users": F.col("users")}
+    broken = [(m, e, F.col(m) != e) for m, e in equal.items()] + [(m, e, F.col(m) > e) for m, e in limit.items()]
+    checks = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), e.alias("expected"), b.alias("broken")) for m, e, b in broken])
+    return sums.select("dataset", F.inline(checks)).where("broken").drop("broken")

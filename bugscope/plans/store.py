@@ -127,3 +127,8 @@ def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
 def report_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The report's ten percentages as text, as a published report shows them."""
     return store.report_labels(_latest(spark, folder))
+
+
+def audit_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored metrics that don't add up within their dataset."""
+    return store.audit_metrics(_latest(spark, folder))

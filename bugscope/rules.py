@@ -43,6 +43,9 @@ CATEGORY_METRICS = {"security": "security_bugs", "memory": "memory_bugs", "io":
 # alternative is tried first at each position.
 FUNCTION_PATTERN = r"[a-z_][a-z0-9]*_[a-z0-9_]*_[a-z0-9^.]*|[a-z0-9_]+ ?\(\)"
 
+# A frame of a call stack in a lower-cased summary, with its function's name as the group.
+FRAME_PATTERN = r"#[0-9]+ +(?:0x[0-9a-f]+ in )?([^ (]+) ?\("
+
 # Assignee tokens: maximal runs of the letters a to z, without lower-casing.
 NAME_TOKEN_PATTERN = r"[a-z]+"
 
