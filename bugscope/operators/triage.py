@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugscope import rules
 from bugscope.functions import function_mentions, is_fixed, is_open, summary_text, summary_words
 from bugscope.operators.ranking import top_per_group
+from bugscope.session import fresh_dir
+from bugscope.sources.writers import stage
 
 #: Texts of up to SHORT words meet by SHARED of their words at once, longer ones by single words.
 SHORT, SHARED = 16, 4
 
+#: Entries of points, and of asked functions, that one task takes at a time when it adds up points.
+CELLS = 100_000
+
 
 def crash_stacks(rows: DataFrame, pattern: str = rules.FRAME_PATTERN) -> DataFrame:
     """Distinct call stacks pasted into summaries, with the bugs and datasets that show them.
@@ -103,20 +110,58 @@ def likely_duplicates(bugs: DataFrame, texts: DataFrame, percent: int = 80) -> D
     return best.select("dataset", "bug_id", "best.original", (-F.col("best.distance")).alias("similarity")).unionByName(copies)
 
 
-def suggest_assignees(states: DataFrame, k: int = rules.REPORT_TOP_K) -> DataFrame:
+def suggest_assignees(states: DataFrame, k: int = rules.REPORT_TOP_K, cells: int = CELLS) -> DataFrame:
     """For each open bug, the ``k`` assignees who fixed most bugs that mention the same functions.
 
     Each fixed bug of the dataset gives its assignee one point for every function it shares with
-    the open one. Points are summed per function and assignee before they meet the open bugs,
-    and open bugs that mention the same functions are answered together.
+    the open one. Open bugs that mention the same functions are answered together. Pasted call
+    stacks make long lists of functions that thousands of assignees share in part, so the sums of
+    all assignees are never kept: the assignees of a dataset are dealt into blocks and the lists
+    into tiles of about ``cells`` entries, one task adds up the points of a block for one list
+    after the other, and only its ``k`` best go on.
     """
+    spark = states.sparkSession
+    work = fresh_dir(spark, "suggested-assignees")
     functions = F.array_sort(F.array_distinct(function_mentions(summary_text("summary"))))
     bugs = states.select("dataset", "bug_id", "assignee", is_open("status").alias("open"), is_fixed("resolution").alias("fixed"), functions.alias("functions"))
-    bugs = bugs.where(F.size("functions") > 0)
-    fixed = bugs.where("not open and fixed and assignee is not null")
-    points = fixed.select("dataset", "assignee", F.explode("functions").alias("function")).groupBy("dataset", "function", "assignee").agg(F.count(F.lit(1)).alias("points"))
+    bugs = stage(spark, bugs.where((F.size("functions") > 0) & F.expr("open or fixed and assignee is not null")), f"{work}/bugs")
+    fixed = bugs.where("not open").select("dataset", "assignee", F.explode("functions").alias("function"))
+    points = stage(spark, fixed.groupBy("dataset", "function", "assignee").agg(F.count(F.lit(1)).alias("points")), f"{work}/points")
     waiting = bugs.where("open").select("dataset", "bug_id", "functions")
-    asked = waiting.select("dataset", "functions").distinct().withColumn("function", F.explode("functions"))
-    scores = asked.join(points, ["dataset", "function"]).groupBy("dataset", "functions", "assignee").agg(F.sum("points").alias("score"))
-    top = top_per_group(scores, ["dataset", "functions"], [F.desc("score"), F.asc("assignee")], k)
+    asked = stage(spark, waiting.select("dataset", "functions").distinct(), f"{work}/asked")
+
+    blocks = points.groupBy("dataset").agg(F.ceil(F.count(F.lit(1)) / cells).cast("int").alias("blocks"))
+    tiles = asked.groupBy("dataset").agg(F.ceil(F.sum(F.size("functions")) / cells).cast("int").alias("tiles"))
+    shape = F.broadcast(blocks.join(tiles, "dataset"))
+    block, tile = F.expr("pmod(xxhash64(assignee), blocks)").cast("int"), F.expr("pmod(xxhash64(functions), tiles)").cast("int")
+    points = points.join(shape, "dataset").select("dataset", block.alias("block"), F.explode(F.expr("sequence(0, tiles - 1)")).alias("tile"), "function", "assignee", "points")
+    asked = asked.join(shape, "dataset").select("dataset", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), tile.alias("tile"), "functions")
+    cell = ["dataset", "block", "tile"]
+    best = asked.groupBy(*cell).cogroup(points.groupBy(*cell)).applyInPandas(
+        lambda lists, given: best_in_block(lists, given, k), "dataset string, functions array<string>, assignee string, score long",
+    )
+    top = top_per_group(best, ["dataset", "functions"], [F.desc("score"), F.asc("assignee")], k)
     return waiting.join(top, ["dataset", "functions"]).select("dataset", "bug_id", "rank", "assignee", "score")
+
+
+def best_in_block(lists: pd.DataFrame, given: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For each list of functions, the ``k`` assignees of ``given`` with most points, ties by name."""
+    names, who = np.unique(given["assignee"].to_numpy(object), return_inverse=True)
+    points = given["points"].to_numpy()
+    places = given.groupby("function").indices
+    found = []
+    for row, functions in enumerate(lists["functions"]):
+        at = [places[f] for f in functions if f in places]
+        if at:
+            at = np.concatenate(at)
+            scores = np.bincount(who[at], points[at], len(names)).astype("int64")
+            some = np.flatnonzero(scores)
+            # One number orders by score, then by place among the sorted names.
+            order = scores[some] * len(names) - some
+            best = some[np.argpartition(-order, k - 1)[:k]] if len(some) > k else some
+            found.append((np.full(len(best), row), best, scores[best]))
+    rows, best, scores = map(np.concatenate, zip(*found)) if found else (np.empty(0, int),) * 3
+    return pd.DataFrame({
+        "dataset": lists["dataset"].to_numpy(object)[rows], "functions": lists["functions"].to_numpy(object)[rows],
+        "assignee": names[best], "score": scores,
+    })

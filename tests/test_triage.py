@@ -85,6 +85,29 @@ def test_suggested_assignees_are_ranked_by_points_then_name(spark):
     assert got == [("t", 1, 1, "zoe", 2), ("t", 1, 2, "Bob", 1), ("t", 8, 1, "Bob", 1), ("t", 8, 2, "bob", 1)]
 
 
+def test_long_stacks_leave_only_the_best_of_each_block(spark):
+    """Many open bugs share a stack in part with many assignees: sums of all pairs are never exchanged."""
+    rng = random.Random(3)
+    names = [f"call_{i}_x" for i in range(30)]
+    rows = [row(i, " ".join(rng.sample(names, rng.randint(1, 25))), assignee=f"dev{rng.randint(0, 60)}", **rng.choice([{}, dict(status="RESOLVED", resolution="FIXED")])) for i in range(300)]
+    states = latest_state(profiled_rows(spark.createDataFrame(rows, bug_rows(spark).schema)))
+    suggested = triage.suggest_assignees(states, 3, cells=400)
+    got = {(r.bug_id, r["rank"]): (r.assignee, r.score) for r in suggested.collect()}
+
+    expected = {}
+    for bug in (r for r in rows if r[5] == "NEW"):
+        scores = {}
+        for other in (r for r in rows if r[5] != "NEW"):
+            shared = len(set(bug[7].split()) & set(other[7].split()))
+            if shared:
+                scores[other[4]] = scores.get(other[4], 0) + shared
+        for rank, (name, score) in enumerate(sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:3], 1):
+            expected[bug[0], rank] = (name, score)
+    assert got == expected
+    plan = suggested._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(points" not in plan
+
+
 def test_audit_lists_only_broken_metrics(spark):
     whole = [(m, "k", 3) for m in ("bugs_per_year", "bugs_per_hour", "bugs_per_program", "bugs_per_component")]
     sound = [("tot_bugs", None, 3), *whole, ("bugs_per_user", None, 1), ("bugs_per_user", "pat", 2), ("italian_users", None, 2), ("bugs_closed", None, 1), ("bugs_fixed", None, 2), ("bugs_invalid", None, -1)]
