@@ -62,7 +62,8 @@ def upsert_current_state(spark: SparkSession, table: str, slices: DataFrame, mer
     write_batch(new_counts(row_counts(incoming), applied), f"{table}/applied", merge_id, ("dataset",))
 
     added = read_batches(spark, f"{table}/applied", APPLIED_SCHEMA).where(F.col("batch_id") == merge_id)
-    touched = added.select("dataset").distinct()
+    # A few names. Sent to every task, they leave the rows of a large dataset where they are.
+    touched = F.broadcast(added.select("dataset").distinct())
     current = newest_version(spark, f"{table}/states", STATE_SCHEMA, merges).join(touched, "dataset", "left_semi")
     merged = merge_states(current, incoming.join(touched, "dataset", "left_semi"), added)
     write_batch(merged, f"{table}/states", merge_id, ("dataset",))
@@ -78,7 +79,7 @@ def unused_number(*tables: DataFrame) -> int:
 def newest_version(spark: SparkSession, table: str, schema: T.StructType, merges: DataFrame) -> DataFrame:
     """The rows of ``table`` that the last listed merge of each dataset wrote."""
     newest = merges.groupBy("dataset").agg(F.max("batch_id").alias("batch_id"))
-    return read_batches(spark, table, schema).join(newest, ["dataset", "batch_id"], "left_semi")
+    return read_batches(spark, table, schema).join(F.broadcast(newest), ["dataset", "batch_id"], "left_semi")
 
 
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:

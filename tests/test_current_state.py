@@ -14,6 +14,7 @@ from bugscope.sources.tables import BUG_ROWS_SCHEMA
 from bugscope.sources.writers import write_batch
 
 from tests.compare import canon
+from tests.rows import bug_rows
 
 
 def rows(spark, *data):
@@ -73,3 +74,24 @@ def test_counts_of_a_stopped_merge_are_not_taken_for_another_one(spark, monkeypa
         upsert_current_state(spark, table, part)
         want = latest_state(profiled_rows(known))
         assert canon(read_current_state(spark, table).select(*want.columns).collect()) == canon(want.collect())
+
+
+def test_merging_leaves_the_rows_of_a_dataset_in_many_tasks(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def write(df, table, *args):
+        if table.endswith("/states"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_batch(df, table, *args)
+
+    monkeypatch.setattr(state, "write_batch", write)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):
+            state.upsert_current_state(spark, f"{tmp_path}/table", bug_rows(spark))
+        plans.append(state.read_current_state(spark, f"{tmp_path}/table")._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # A join by sorting would bring all rows of a dataset together.
+    assert len(plans) == 3 and not any("SortMergeJoin" in p for p in plans)
