@@ -8,10 +8,10 @@ training texts.
 Weights are stored as integers (millionths of a nat) so that sums do not
 depend on the order in which partitions add them up.
 
-Scoring explodes each text into its grams, joins them with the profile
-(broadcast once its size is checked) and sums per text. The rows of one text
-stay in one task until the sum, so the partial aggregate collapses them
-before any shuffle. Texts are compared case-insensitively; anything that is
+Scoring sends the profile to every task, which looks up the grams of a batch of
+texts at once and sums them per text, so that no row per gram is ever made. Only
+a profile of more than ``MOST_GRAMS`` grams stays a table: texts are then exploded
+into their grams and joined with it. Texts are compared case-insensitively; anything that is
 not a letter or a combining mark separates words. A text without letters has
 no grams and gets no label.
 """
@@ -22,6 +22,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ from bugscope.sources.writers import stage
 GRAM_SIZES = (2, 3)
 SCALE = 1_000_000
 
+#: Profiles of up to so many grams are sent to every task.
+MOST_GRAMS = 1_000_000
+
+#: Characters that are looked up at once.
+CHARACTERS = 500_000
+
 
 def letters_only(text: Column) -> Column:
     """Lower-cased words separated by single spaces and padded with one space
@@ -126,11 +134,77 @@ def best_language(scores: Column, languages: Sequence[str]) -> Column:
     return ranked[0]["lang"]
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.int64)
+
+
+def gram_codes(points: np.ndarray, size: int) -> np.ndarray:
+    """One number for the gram of ``size`` characters, at most three, that starts at each place."""
+    codes = np.zeros(max(len(points) - size + 1, 0), np.int64)
+    for i in range(size):
+        codes |= points[i:i + len(codes)] << 21 * i
+    return codes
+
+
+class GramTable:
+    """The profile as sorted gram codes and a row of weights for each, then one for unseen grams."""
+
+    def __init__(self, model: LanguageModel):
+        table = model.profiles.toArrow()
+        weights = np.column_stack([table.column(f"w{i}").to_numpy() for i in range(len(model.languages))])
+        codes = np.array([gram_codes(code_points(g), len(g))[0] for g in table.column("gram").to_pylist()], np.int64)
+        order = np.argsort(codes)
+        self.codes, self.weights = codes[order], np.vstack([weights[order], model.unseen]).astype(np.int64)
+        self.priors, self.languages = np.array(model.priors), np.array(model.languages, object)
+
+    def weigh(self, texts: list[str]) -> np.ndarray:
+        """The best language of each padded text; ties go to the first."""
+        ends = np.cumsum([len(t) for t in texts])
+        starts = np.concatenate([[0], ends[:-1]])
+        points = code_points("".join(texts))
+        sums = np.zeros((len(points), len(self.languages)), np.int64)
+        for size in GRAM_SIZES:
+            codes = gram_codes(points, size)
+            at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            at[self.codes[at] != codes] = len(self.codes)
+            sums[:len(codes)] += self.weights[at]
+            # Grams that run over the end of a text are none of its own.
+            for i in range(1, size):
+                over = ends - i
+                over = over[over < len(codes)]
+                sums[over] -= self.weights[at[over]]
+        return self.languages[np.argmax(np.add.reduceat(sums, starts) + self.priors, axis=1)]
+
+    def detect(self, padded: pd.Series) -> pd.Series:
+        """The language of each padded text, NULL for NULL."""
+        found = pd.Series(None, padded.index, object)
+        texts = padded.dropna()
+        portion = texts.str.len().cumsum() // CHARACTERS
+        for _, some in texts.groupby(portion):
+            found[some.index] = self.weigh(some.tolist())
+        return found
+
+
 def score(model: LanguageModel, texts: DataFrame, keys: Sequence[str], text_col: str = "text",
           carry: Sequence[str] = ()) -> DataFrame:
     """Label each row of ``texts`` (unique on ``keys``) with its most likely
     language. ``carry`` columns are constant per key and kept. Rows whose text
     has no letter are absent from the result."""
+    if not 0 < model.profiles.count() <= MOST_GRAMS:
+        return score_by_join(model, texts, keys, text_col, carry)
+    table = texts.sparkSession.sparkContext.broadcast(GramTable(model))
+
+    def detect(padded: pd.Series) -> pd.Series:
+        return table.value.detect(padded)
+
+    # Called nondeterministic, it is not moved before an aggregate that leaves fewer texts.
+    language = F.pandas_udf(detect, "string").asNondeterministic()(letters_only(F.col(text_col)))
+    return texts.select(*keys, *carry, language.alias("lang")).where("lang is not null")
+
+
+def score_by_join(model: LanguageModel, texts: DataFrame, keys: Sequence[str], text_col: str = "text",
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """The same as :func:`score` with a profile of any size."""
     grams = texts.select(*keys, *carry, F.explode(text_grams(F.col(text_col))).alias("gram"))
     joined = grams.join(model.profiles, "gram", "left")
     n = len(model.languages)

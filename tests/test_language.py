@@ -26,3 +26,20 @@ def test_case_and_letters(spark):
     got = {r["sample_id"]: r["lang"] for r in language.detect(model, texts, ["sample_id"]).collect()}
     assert got[1] == got[2] == "it"
     assert got[3] is None and got[4] is None and got[5] is None and got[6] is None
+
+
+def test_scores_are_the_same_with_and_without_a_row_per_gram(spark, monkeypatch):
+    model = plans.trained_model(spark, f"{data_root()}/sf0.01")
+    # Made-up texts, some of them with letters that the samples lack.
+    texts = ["a", "È già", "die Größe", "x y", "\u4e00\u4e8c 42", "Ошибка menu", "", None, "?!", "menu " * 900, "\u0301a"]
+    texts = spark.createDataFrame(list(enumerate(texts * 3)), "id long, text string").union(
+        spark.read.parquet(f"{data_root()}/odd/bug_rows.parquet").selectExpr("monotonically_increasing_id() + 100", "summary").limit(3000)
+    ).persist()
+    found = language.score(model, texts, ["id"])
+    monkeypatch.setattr(language, "CHARACTERS", 50)
+    in_pieces = language.score(model, texts, ["id"])
+    monkeypatch.setattr(language, "MOST_GRAMS", 0)
+    joined = language.score(model, texts, ["id"])
+    assert sorted(found.collect()) == sorted(in_pieces.collect()) == sorted(joined.collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
