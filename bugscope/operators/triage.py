@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugscope import rules
@@ -15,8 +13,8 @@ from bugscope.operators.ranking import top_per_group
 from bugscope.session import fresh_dir
 from bugscope.sources.writers import stage
 
-#: Texts of up to SHORT words meet by SHARED of their words at once, longer ones by single words.
-SHORT, SHARED = 16, 4
+#: Texts of up to SHORT words meet by what is left when a few words are left out, longer ones by single words.
+SHORT = 12
 
 #: Entries of points, and of asked functions, that one task takes at a time when it adds up points.
 CELLS = 100_000
@@ -48,34 +46,103 @@ def worded_bugs(states: DataFrame) -> DataFrame:
 
 
 def distinct_texts(bugs: DataFrame) -> DataFrame:
-    """One row per dataset and set of words, under the first bug that has it; rarest words come first."""
+    """One row per dataset and set of words, under the first bug that has it; rarest words come first.
+
+    Words that stand in exactly the same texts, like the addresses of one call stack, have the same ``mark``."""
     first = F.min(F.struct("bug_id", "open")).alias("first")
     texts = bugs.groupBy("dataset", "words").agg(first).select("dataset", "first.*", F.explode("words").alias("word"))
-    uses = texts.groupBy("dataset", "word").agg(F.count(F.lit(1)).alias("uses"))
-    ordered = F.array_sort(F.collect_list(F.struct("uses", "word")))
-    return (
-        texts.join(uses, ["dataset", "word"])
-        .groupBy("dataset", "bug_id", "open").agg(ordered.alias("ordered"))
-        .select("dataset", "bug_id", "open", F.col("ordered.word").alias("words"))
-    )
+    users = [F.bit_xor(F.xxhash64("bug_id", F.lit(i))) for i in range(2)]
+    uses = texts.groupBy("dataset", "word").agg(F.count(F.lit(1)).alias("uses"), F.xxhash64(F.count(F.lit(1)), *users).alias("mark"))
+    ordered = F.array_sort(F.collect_list(F.struct("uses", "mark", "word")))
+    return texts.join(uses, ["dataset", "word"]).groupBy("dataset", "bug_id", "open").agg(ordered.alias("words"))
+
+
+def spare_words(size: Column, percent: int) -> Column:
+    """How many words a text of ``size`` words can have that one ``percent`` alike lacks."""
+    return size - F.ceil(size * percent / 100).cast("int")
 
 
-def meeting_keys(words: Column, percent: int) -> Column:
-    """Hashes of which two sets of words have one in common if they are ``percent`` alike.
+def shortened(words: Column, spare: Column, most: int) -> Column:
+    """What is left of an array of hashes without up to ``spare`` of them, ``most`` at most: ``(key, last, out)``."""
+    whole = F.aggregate(words, F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(w))
+    levels = [F.array(F.struct(whole.alias("key"), F.lit(0).alias("last"), F.lit(0).alias("out")))]
 
-    Such sets share all but a few words of the larger one. So among the rarest words, those
-    few and ``k`` more, they have ``k`` in common. Sets near the limit of SHORT words get keys of both kinds.
+    def without_one_more(c):
+        later = F.slice(words, c["last"] + 1, F.size(words))
+        return F.transform(later, lambda w, i: F.struct(c["key"].bitwiseXOR(w).alias("key"), (c["last"] + i + 1).alias("last"), (c["out"] + 1).alias("out")))
+
+    for out in range(1, most + 1):
+        levels.append(F.flatten(F.transform(F.when(spare >= out, levels[-1]).otherwise(F.slice(levels[-1], 1, 0)), without_one_more)))
+    return F.concat(*levels)
+
+
+def nearest_short_texts(texts: DataFrame, percent: int) -> DataFrame:
+    """``(dataset, bug_id, best)`` from short texts, ``best`` being the distance and the earlier bug.
+
+    Two texts that are alike become equal when each leaves out its few other words. Of all texts
+    that leave the same words, only the first of each size can be the answer, so no pairs are made.
+    What a text leaves is made in the task that has all texts with the same rarest word left.
     """
-    size = F.size(words)
-    spare = size - F.ceil(size * percent / 100).cast("int")
     longest = SHORT * 100 // percent
-    reach = longest - -(-longest * percent // 100) + SHARED
-    places = F.array(*[F.array(*map(F.lit, c)) for c in combinations(range(reach), SHARED)])
-    usable = F.filter(places, lambda at: F.get(at, SHARED - 1) < spare + SHARED)
-    together = F.transform(usable, lambda at: F.xxhash64(*[F.get(words, F.get(at, i)) for i in range(SHARED)]))
-    single = F.transform(F.slice(words, 1, spare + 1), lambda word: F.xxhash64(word))
-    none = F.array().cast("array<bigint>")
-    return F.concat(F.when(size.between(SHARED, longest), together).otherwise(none), F.when(size > SHORT, single).otherwise(none))
+    most = longest - -(-longest * percent // 100)
+    size, out = F.size("words"), F.col("out")
+    short = texts.where(size <= longest).select("dataset", "bug_id", "open", size.alias("size"), spare_words(size, percent).alias("spare"), F.transform("words", lambda w: F.xxhash64(w["word"])).alias("hashes"))
+    heads = short.select("*", F.posexplode(F.slice("hashes", 1, F.col("spare") + 1)).alias("before", "head"))
+    heads = heads.select("dataset", "head", "bug_id", "open", "size", "before", (F.col("spare") - F.col("before")).alias("spare"), F.slice("hashes", F.col("before") + 2, F.col("size")).alias("rest"))
+    # With their number given, partitions stay small enough to make and sort what is left in memory.
+    heads = heads.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "dataset", "head")
+    left = heads.select("dataset", "head", "bug_id", "open", "size", "before", F.inline(shortened(F.col("rest"), F.col("spare"), most)))
+    left = left.select("dataset", "head", "key", "bug_id", "open", "size", (F.col("size") - F.col("before") - out).alias("kept"))
+    earlier = Window.partitionBy("dataset", "head", "kept", "key").orderBy("bug_id").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = [F.min(F.when(F.col("size") - F.col("kept") == more, F.col("bug_id"))).over(earlier).alias(f"first{more}") for more in range(most + 1)]
+    found = F.array(*[F.struct((-F.col("kept") / (F.col("size") + more)).alias("distance"), F.col(f"first{more}").alias("original")) for more in range(most + 1)])
+    alike = F.filter(found, lambda f: f["original"].isNotNull() & (-f["distance"] >= percent / 100))
+    return left.select("*", *firsts).where("open").select("dataset", "bug_id", F.array_min(alike).alias("best")).where("best is not null")
+
+
+def nearest_long_texts(texts: DataFrame, percent: int) -> DataFrame:
+    """The same from long texts, which meet by one of their rarest words and are compared in the
+    task that has all texts with it. Words with the same mark are sent and compared as one."""
+    size = F.size("words")
+    rarest = F.filter(F.slice("words", 1, spare_words(size, percent) + 1), lambda w: w["uses"] > 1)
+    marks = F.transform("words", lambda w: w["mark"])
+    long = texts.where(size > SHORT).select("dataset", "bug_id", "open", size.alias("size"), F.array_distinct(marks).alias("marks"), marks.alias("all"), F.array_distinct(F.transform(rarest, lambda w: w["mark"])).alias("keys"))
+    weights = F.transform("marks", lambda m: F.size(F.filter("all", lambda other: other == m)))
+    met = long.select("dataset", "bug_id", "open", "size", "marks", weights.alias("weights"), F.explode("keys").alias("key"))
+    found = met.groupBy("dataset", "key").applyInPandas(lambda some: nearest_of_group(some, percent), "dataset string, bug_id long, distance double, original long")
+    return found.select("dataset", "bug_id", F.struct("distance", "original").alias("best"))
+
+
+def nearest_of_group(texts: pd.DataFrame, percent: int, rows: int = 500, columns: int = 500) -> pd.DataFrame:
+    """For each open text the most similar earlier one, if alike enough; compared ``rows`` at a time."""
+    texts = texts.sort_values("bug_id", ignore_index=True)
+    sizes, bugs = texts["size"].to_numpy(), texts["bug_id"].to_numpy()
+    owner = np.repeat(np.arange(len(texts)), texts["marks"].str.len())
+    _, first, mark, uses = np.unique(np.concatenate(texts["marks"].to_numpy()), return_index=True, return_inverse=True, return_counts=True)
+    weight = np.concatenate(texts["weights"].to_numpy())[first].astype("float32")
+    common = np.flatnonzero(uses > 1)
+    asked = np.flatnonzero(texts["open"].to_numpy(bool))
+    found = []
+    for start in range(0, len(asked), rows):
+        mine = asked[start:start + rows]
+        shared = np.zeros((len(mine), mine[-1] + 1), "float32")
+        for at in range(0, len(common), columns):
+            some = common[at:at + columns]
+            place = np.full(len(uses), -1)
+            place[some] = np.arange(len(some))
+            has = np.zeros((mine[-1] + 1, len(some)), "float32")
+            here = (place[mark] >= 0) & (owner <= mine[-1])
+            has[owner[here], place[mark[here]]] = 1
+            shared += (has[mine] * weight[some]) @ has.T
+        shared = shared.astype(float)
+        similarity = shared / (sizes[mine][:, None] + sizes[None, :mine[-1] + 1] - shared)
+        similarity[np.arange(mine[-1] + 1)[None, :] >= mine[:, None]] = 0
+        best = similarity.argmax(axis=1)
+        score = similarity[np.arange(len(mine)), best]
+        alike = score >= percent / 100
+        found.append(pd.DataFrame({"bug_id": bugs[mine[alike]], "distance": -score[alike], "original": bugs[best[alike]]}))
+    found = pd.concat(found) if found else pd.DataFrame({"bug_id": [], "distance": [], "original": []})
+    return found.assign(dataset=texts["dataset"][0])[["dataset", "bug_id", "distance", "original"]]
 
 
 def likely_duplicates(bugs: DataFrame, texts: DataFrame, percent: int = 80) -> DataFrame:
@@ -85,8 +152,8 @@ def likely_duplicates(bugs: DataFrame, texts: DataFrame, percent: int = 80) -> D
     the number of words both summaries have over that of all words of either, ``percent`` of a
     hundred at least, which must be above 75. Ties go to the smallest bug_id.
     A bug whose words an earlier one has too repeats the first of those. So only the first bug
-    of each text is compared with others, and only with their first bugs; copies never
-    multiply pairs. Different texts that are nearly all alike are compared pair by pair.
+    of each text is compared with others, and only with their first bugs. Long texts that are
+    nearly all alike are compared pair by pair, inside a task.
     """
     if not 75 < percent <= 100:
         raise ValueError("percent must be above 75 and at most 100")
@@ -94,19 +161,8 @@ def likely_duplicates(bugs: DataFrame, texts: DataFrame, percent: int = 80) -> D
     copies = bugs.where("open").join(firsts, ["dataset", "words"]).where("bug_id > original")
     copies = copies.select("dataset", "bug_id", "original", F.lit(1.0).alias("similarity"))
 
-    keyed = texts.select("dataset", "bug_id", "open", F.size("words").alias("size"), F.explode(meeting_keys(F.col("words"), percent)).alias("key"))
-    earlier = keyed.select("dataset", "key", F.col("bug_id").alias("original"), F.col("size").alias("other_size"))
-    alike_in_size = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    pairs = keyed.where("open").join(earlier, ["dataset", "key"]).where((F.col("original") < F.col("bug_id")) & alike_in_size)
-    pairs = pairs.select("dataset", "bug_id", "original").distinct()
-
-    words = texts.select("dataset", "bug_id", "words")
-    others = words.withColumnsRenamed({"bug_id": "original", "words": "other_words"})
-    shared = F.size(F.array_intersect("words", "other_words"))
-    similarity = shared / (F.size("words") + F.size("other_words") - shared)
-    found = pairs.join(words, ["dataset", "bug_id"]).join(others, ["dataset", "original"])
-    found = found.select("dataset", "bug_id", "original", similarity.alias("similarity")).where(F.col("similarity") >= percent / 100)
-    best = found.groupBy("dataset", "bug_id").agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "original")).alias("best"))
+    found = nearest_short_texts(texts, percent).unionByName(nearest_long_texts(texts, percent))
+    best = found.groupBy("dataset", "bug_id").agg(F.min("best").alias("best"))
     return best.select("dataset", "bug_id", "best.original", (-F.col("best.distance")).alias("similarity")).unionByName(copies)
 
 

@@ -52,6 +52,15 @@ def test_likely_duplicates_equal_a_search_over_all_pairs(spark, percent):
     assert len(got) > (1 if percent > 90 else 20)
 
 
+def test_texts_of_one_template_make_no_pairs(spark):
+    rows = [row(i, f"crash while saving large file{i} today") for i in range(40)]
+    bugs = triage.worded_bugs(latest_state(profiled_rows(spark.createDataFrame([*rows, row(50, "crash while saving large today")], bug_rows(spark).schema))))
+    found = triage.likely_duplicates(bugs, triage.distinct_texts(bugs).localCheckpoint())
+    assert [tuple(r) for r in found.collect()] == [("t", 50, 0, 5 / 6)]
+    # Only exact copies are joined, with the first bug that has their words.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_similarity_must_be_within_reach_of_the_search(spark):
     with pytest.raises(ValueError):
         triage.likely_duplicates(None, None, 75)
