@@ -165,3 +165,14 @@ def test_report_labels_without_bugs(spark):
     empty = spark.createDataFrame([], "dataset string, metric string, key string, n long")
     rows = report_labels(empty).collect()
     assert len({r["share"] for r in rows}) == 10 and all(r["pct"] is None and r["label"] is None for r in rows)
+
+
+def test_a_small_dataset_is_written_as_one_file(spark):
+    from bugscope.sources.writers import write_by_dataset
+
+    path = f"{fresh_dir(spark, 'test-files')}/store"
+    rows = spark.range(0, 400, 1, 8).select((F.col("id") % 20).cast("string").alias("dataset"), F.col("id").alias("n"))
+    write_by_dataset(rows, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 400
+    assert len(stored.inputFiles()) == 20
