@@ -19,7 +19,7 @@ no grams and gets no label.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,8 +45,7 @@ def letters_only(text: Column) -> Column:
     """Lower-cased words separated by single spaces and padded with one space
     on each side; NULL when the text holds no letter."""
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
-    trimmed = F.regexp_replace(words, r"^ +| +$", "")
-    return F.when(text.rlike(r"\p{L}"), F.concat(F.lit(" "), trimmed, F.lit(" ")))
+    return F.when(text.rlike(r"\p{L}"), F.concat(F.lit(" "), F.trim(words), F.lit(" ")))
 
 
 def text_grams(text: Column, sizes: Sequence[int] = GRAM_SIZES) -> Column:
@@ -85,6 +84,26 @@ def training_rows(samples: DataFrame) -> DataFrame:
     ).filter(F.col("lang") != "")
 
 
+def gram_counts(labelled: DataFrame) -> DataFrame:
+    """``(lang, gram, c)`` of ``(lang, text)`` rows. Tasks count the grams of many
+    texts at once, so that no row per gram is ever made."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            portion = frame["padded"].str.len().cumsum() // CHARACTERS
+            for (lang, _), texts in frame["padded"].groupby([frame["lang"], portion]):
+                points = code_points("".join(texts))
+                for size in GRAM_SIZES:
+                    codes, c = np.unique(gram_codes(points, size), return_counts=True)
+                    grams = pd.DataFrame({"lang": lang, "gram": [gram_text(x, size) for x in codes.tolist()], "c": c})
+                    # Only where one text ends and the next begins do two spaces meet.
+                    yield grams[~grams["gram"].str.contains("  ", regex=False)]
+
+    padded = labelled.select("lang", letters_only(F.col("text")).alias("padded")).where("padded is not null")
+    counted = padded.mapInPandas(count, "lang string, gram string, c long")
+    return counted.groupBy("lang", "gram").agg(F.sum("c").alias("c"))
+
+
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn profiles from ``(lang, text)`` rows.
 
@@ -95,8 +114,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     vocabulary size, a handful of numbers bounded by the number of languages.
     """
     spark = labelled.sparkSession
-    grams = labelled.select("lang", F.explode(text_grams(F.col("text"))).alias("gram"))
-    counts = stage(spark, grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")), fresh_dir(spark, "gram-counts"))
+    counts = stage(spark, gram_counts(labelled), fresh_dir(spark, "gram-counts"))
     zero = F.lit(0).cast("long")
     per_lang = (
         counts.groupBy("lang").agg(F.sum("c").alias("grams"), zero.alias("docs"), zero.alias("vocabulary"))
@@ -146,6 +164,11 @@ def gram_codes(points: np.ndarray, size: int) -> np.ndarray:
     return codes
 
 
+def gram_text(code: int, size: int) -> str:
+    """The gram of ``size`` characters with this number."""
+    return "".join(chr(code >> 21 * i & 0x1FFFFF) for i in range(size))
+
+
 class GramTable:
     """The profile as sorted gram codes and a row of weights for each, then one for unseen grams."""
 

@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy and invariances."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bugscope.operators import language
 from bugscope.plans import language as plans
@@ -43,3 +44,14 @@ def test_scores_are_the_same_with_and_without_a_row_per_gram(spark, monkeypatch)
     assert sorted(found.collect()) == sorted(in_pieces.collect()) == sorted(joined.collect())
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "Join" not in plan
+
+
+def test_training_counts_grams_without_a_row_per_gram(spark, monkeypatch):
+    # Made-up texts, some without letters.
+    texts = ["Il menu è chiuso", "menu menu", "a", "42 ?!", None, "  x--y  ", "一二 ok"]
+    rows = spark.createDataFrame([("it" if i % 2 else "en", t) for i, t in enumerate(texts * 3)], "lang string, text string")
+    one_by_one = rows.select("lang", F.explode(language.text_grams(F.col("text"))).alias("gram")).groupBy("lang", "gram").count()
+    monkeypatch.setattr(language, "CHARACTERS", 10)
+    counted = language.gram_counts(rows)
+    assert sorted(counted.collect()) == sorted(one_by_one.collect())
+    assert "Generate" not in counted._jdf.queryExecution().optimizedPlan().toString()
