@@ -9,12 +9,14 @@ from bugscope.functions.columns import (
     category_flags,
     dataset_name,
     function_mentions,
+    function_name,
     hour_key,
     is_closed,
     is_fixed,
     is_open,
     name_tokens,
     normalized_form,
+    raw_function_mentions,
     summary_text,
     summary_words,
     year_key,
@@ -25,12 +27,14 @@ __all__ = [
     "category_flags",
     "dataset_name",
     "function_mentions",
+    "function_name",
     "hour_key",
     "is_closed",
     "is_fixed",
     "is_open",
     "name_tokens",
     "normalized_form",
+    "raw_function_mentions",
     "summary_text",
     "summary_words",
     "year_key",

@@ -2,9 +2,8 @@
 
 One lazy plan computes every metric of every dataset in the input with two
 passes over the bug rows. The first turns each row into metric entries
-(a scalar entry per flag that holds, one entry per histogram and one per
-function mention) and counts them in a single aggregate, partially on the
-map side; the lexicon count is then read off the assignee histogram, which
+(one for all scalars, one per histogram and one per function mention) and
+counts them in a single aggregate, partially on the map side; the lexicon count is then read off the assignee histogram, which
 already holds each dataset's distinct assignees. The second pass scores the
 distinct summaries for their language. The store is a Parquet table
 partitioned by dataset; a run replaces the datasets it profiles and keeps the
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 
 from bugscope import rules
 from bugscope.functions import category_flag, hour_key, is_closed, is_fixed, is_open, summary_text, year_key
-from bugscope.functions import function_mentions
+from bugscope.functions import function_name, raw_function_mentions
 from bugscope.operators import language, people
 from bugscope.operators.rows import profiled_rows, with_dataset
 from bugscope.plans.language import trained_model
@@ -47,41 +46,42 @@ def metric_entries(bug_rows: DataFrame) -> DataFrame:
     """``(dataset, metric, key, n)`` for the ten scalars but the lexicon count
     and for six histograms, from one aggregate over the rows.
 
-    A row with a change time emits ``tot_bugs``, each scalar flag it meets,
-    its year, hour, product, component and assignee keys and one entry per
-    function mention. A row without one emits only a marker, so that a
-    dataset whose rows all lack a change time still gets zero scalars."""
+    A row with a change time emits the names of all scalars that it counts for
+    as one key, its year, hour, product, component and assignee keys and one key
+    per function mention. The place in that list tells the metric. A row without
+    a change time emits only a marker, so that a dataset whose rows all lack one
+    still gets zero scalars. Names of scalars are taken apart after the rows are
+    counted: a scalar can have several entries, which add up."""
     text = F.col("text")
-    scalars = [("tot_bugs", F.lit(True)), ("bugs_fixed", is_fixed()), ("bugs_open", is_open()), ("bugs_closed", is_closed())]
-    scalars += [(rules.CATEGORY_METRICS[c], category_flag(text, kws)) for c, kws in rules.CATEGORY_KEYWORDS.items()]
-    none = F.lit(None).cast("string")
-    flagged = F.filter(
-        F.array(*[F.struct(F.lit(m).alias("metric"), none.alias("key"), flag.alias("on")) for m, flag in scalars]),
-        lambda e: e["on"],
-    )
-    flagged = F.transform(flagged, lambda e: F.struct(e["metric"].alias("metric"), e["key"].alias("key")))
-    histograms = F.array(
-        F.struct(F.lit("bugs_per_year").alias("metric"), year_key("changed").alias("key")),
-        F.struct(F.lit("bugs_per_hour").alias("metric"), hour_key("changed").alias("key")),
-        F.struct(F.lit("bugs_per_program").alias("metric"), F.coalesce(F.lower("product"), F.lit("")).alias("key")),
-        F.struct(F.lit("bugs_per_component").alias("metric"), F.coalesce(F.lower("component"), F.lit("")).alias("key")),
-        F.struct(F.lit("bugs_per_user").alias("metric"), F.coalesce(F.col("assignee"), F.lit("")).alias("key")),
-    )
-    functions = F.transform(
-        F.coalesce(function_mentions(text), F.array().cast("array<string>")),
-        lambda f: F.struct(F.lit("bugs_per_function").alias("metric"), f.alias("key")),
-    )
-    seen = F.array(F.struct(F.lit(SEEN).alias("metric"), none.alias("key")))
-    entries = F.when(F.col("changed").isNotNull(), F.concat(flagged, histograms, functions)).otherwise(seen)
+    scalars = {"bugs_fixed": is_fixed(), "bugs_open": is_open(), "bugs_closed": is_closed()}
+    scalars |= {rules.CATEGORY_METRICS[c]: category_flag(text, kws) for c, kws in rules.CATEGORY_KEYWORDS.items()}
+    keys = {
+        "": F.concat_ws(" ", F.lit("tot_bugs"), *[F.when(flag, m) for m, flag in scalars.items()]),
+        "bugs_per_year": year_key("changed"),
+        "bugs_per_hour": hour_key("changed"),
+        "bugs_per_program": F.coalesce(F.lower("product"), F.lit("")),
+        "bugs_per_component": F.coalesce(F.lower("component"), F.lit("")),
+        "bugs_per_user": F.coalesce(F.col("assignee"), F.lit("")),
+    }
+    functions = F.coalesce(raw_function_mentions(text), F.array().cast("array<string>"))
     prepared = with_dataset(bug_rows).select(
         "dataset", "changed", "product", "component", "assignee", "status", "resolution",
         summary_text("summary").alias("text"),
     )
-    return (
-        prepared.select("dataset", F.inline(entries))
-        .groupBy("dataset", "metric", "key")
+    listed = F.when(F.col("changed").isNotNull(), F.concat(F.array(*keys.values()), functions)).otherwise(F.array(F.lit(SEEN)))
+    place = F.least("place", F.lit(len(keys)))
+    counted = (
+        prepared.select("dataset", F.posexplode(listed).alias("place", "key"))
+        .select("dataset", place.alias("place"), F.when(F.col("place") < len(keys), F.col("key")).otherwise(function_name("key")).alias("key"))
+        .groupBy("dataset", "place", "key")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    metric = F.array(*[F.lit(m) for m in [*keys, "bugs_per_function"]])[F.col("place")]
+    scalar = F.col("place") == 0
+    return counted.select(
+        "dataset", F.explode(F.when(scalar, F.split("key", " ")).otherwise(F.array(metric))).alias("metric"),
+        F.when(~scalar, F.col("key")).alias("key"), "n",
+    )
 
 
 def lexicon_count(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def profile_from_entries(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
     datasets = entries.select("dataset").distinct()
     counted = entries.filter(F.col("key").isNull() & (F.col("metric") != SEEN)).groupBy("dataset").pivot(
         "metric", ["tot_bugs", "bugs_fixed", "bugs_open", "bugs_closed", *rules.CATEGORY_METRICS.values()]
-    ).agg(F.first("n"))
+    ).agg(F.sum("n"))
     matched = lexicon_count(entries, lexicon).withColumnRenamed("n", "italian_users")
     wide = (
         datasets.join(counted, "dataset", "left").join(matched, "dataset", "left")

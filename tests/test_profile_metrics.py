@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from bugscope.functions import function_mentions
 from bugscope.operators import counts, mentions, people, vocabulary
 from bugscope.operators.rows import profiled_rows
+from bugscope.plans.profile import metric_entries
 from bugscope.sources.tables import BUG_ROWS_SCHEMA
 
 from tests.rows import FETCHED, bug_rows, lexicon
@@ -133,3 +134,22 @@ def test_empty_dataset_still_gets_zero(spark):
 
 def test_schema_is_explicit():
     assert [f.name for f in BUG_ROWS_SCHEMA.fields][:2] == ["bug_id", "export_file"]
+
+
+def test_a_row_has_one_entry_for_all_its_scalars(spark):
+    # A made-up row without a change time, in an export of its own.
+    extra = [(7, "late.csv", "Editor", None, "pat", "NEW", None, "heap in free()", None, FETCHED)]
+    entries = metric_entries(bug_rows(spark, extra))
+    got = {}
+    for r in entries.collect():
+        got[r["dataset"], r["metric"], r["key"]] = got.get((r["dataset"], r["metric"], r["key"]), 0) + r["n"]
+    assert {m: n for (d, m, k), n in got.items() if d == "alpha" and k is None} == {
+        "tot_bugs": 6, "bugs_fixed": 2, "bugs_open": 2, "bugs_closed": 2,
+        "security_bugs": 1, "memory_bugs": 3, "io_bugs": 1, "network_bugs": 1,
+    }
+    assert {k: n for (d, m, k), n in got.items() if d == "alpha" and m == "bugs_per_function"} == {
+        "buf_read_line": 1, "free": 1, "free ": 1, "net_sock_open.": 1,
+    }
+    assert {k: n for k, n in got.items() if k[0] == "late"} == {("late", "_seen", None): 1}
+    # Functions on single elements of an array would keep the plan from being compiled.
+    assert "lambda" not in entries._jdf.queryExecution().optimizedPlan().toString()
