likely_duplicates: hold fewer words and rows in each task

Symptom: Tasks of likely_duplicates hold so many words and shortened texts at once that they spill when memory is short.
Evidence: On 2,100,000 bug rows, one task held up to 285 MB while it sorted what short texts leave without a few words; another gathered every word of a call stack one by one.
Fix: Words are hashed per dataset before they are exchanged, words that stand in exactly the same texts are gathered once with their number, and shortened texts are dealt to as many tasks as their count asks for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2742 -> 2844 s, shuffle 11.36 -> 8.12 GB, spill 0.28 -> 1.12 GB, read 5.69 -> 3.88 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 17971 -> 18295 s, shuffle 70.37 -> 51.70 GB, spill 10.78 -> 4.19 GB, read 37.73 -> 26.70 GB, longest task 86 -> 73 s, peak JVM execution memory of a task 873 -> 1108 MB; with hot keys, at 1 GB of input CPU 2871 -> 3140 s, shuffle 11.33 -> 8.09 GB, spill 0.29 -> 1.12 GB, read 5.67 -> 3.86 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +18,9 @@ from bugscope.sources.writers import stage
 #: Texts of up to SHORT words meet by what is left when a few words are left out, longer ones by single words.
 SHORT = 12
 
+#: Sets of words left from short texts that one task makes and sorts.
+LEFT = 200_000
+
 #: Entries of points, and of asked functions, that one task takes at a time when it adds up points.
 CELLS = 100_000
 
@@ -40,21 +45,26 @@ def crash_stacks(rows: DataFrame, pattern: str = rules.FRAME_PATTERN) -> DataFra
 
 
 def worded_bugs(states: DataFrame) -> DataFrame:
-    """Current bugs whose summary has words: whether they are open, and their distinct words."""
-    words = F.array_sort(F.array_distinct(summary_words("summary")))
-    return states.select("dataset", "bug_id", is_open("status").alias("open"), words.alias("words")).where(F.size("words") > 0)
+    """Current bugs of named datasets whose summary has words: whether they are open, and hashes of
+    their distinct words, which differ from dataset to dataset."""
+    words = F.array_sort(F.array_distinct(F.transform(summary_words("summary"), lambda w: F.xxhash64("dataset", w))))
+    bugs = states.where("dataset is not null").select("dataset", "bug_id", is_open("status").alias("open"), words.alias("words"))
+    return bugs.where(F.size("words") > 0)
 
 
 def distinct_texts(bugs: DataFrame) -> DataFrame:
-    """One row per dataset and set of words, under the first bug that has it; rarest words come first.
+    """One row per dataset and set of words, under the first bug that has it, with the number of its words.
 
-    Words that stand in exactly the same texts, like the addresses of one call stack, have the same ``mark``."""
+    Words that stand in exactly the same texts, like the addresses of one call stack, are kept as
+    one ``mark`` with their ``number``; marks of the rarest words come first."""
     first = F.min(F.struct("bug_id", "open")).alias("first")
     texts = bugs.groupBy("dataset", "words").agg(first).select("dataset", "first.*", F.explode("words").alias("word"))
-    users = [F.bit_xor(F.xxhash64("bug_id", F.lit(i))) for i in range(2)]
-    uses = texts.groupBy("dataset", "word").agg(F.count(F.lit(1)).alias("uses"), F.xxhash64(F.count(F.lit(1)), *users).alias("mark"))
-    ordered = F.array_sort(F.collect_list(F.struct("uses", "mark", "word")))
-    return texts.join(uses, ["dataset", "word"]).groupBy("dataset", "bug_id", "open").agg(ordered.alias("words"))
+    users = [F.bit_xor(F.xxhash64("dataset", "bug_id", F.lit(i))) for i in range(2)]
+    uses = texts.groupBy("word").agg(F.count(F.lit(1)).alias("uses"), F.xxhash64(F.count(F.lit(1)), *users).alias("mark"))
+    # One word stands for all with its mark, so that a text gathers each mark once.
+    marks = uses.groupBy("mark").agg(F.min("uses").alias("uses"), F.count(F.lit(1)).cast("int").alias("number"), F.min("word").alias("word"))
+    ordered = F.array_sort(F.collect_list(F.struct("uses", "mark", "number")))
+    return texts.join(marks, "word").groupBy("dataset", "bug_id", "open").agg(F.sum("number").cast("int").alias("size"), ordered.alias("marks"))
 
 
 def spare_words(size: Column, percent: int) -> Column:
@@ -85,12 +95,16 @@ def nearest_short_texts(texts: DataFrame, percent: int) -> DataFrame:
     """
     longest = SHORT * 100 // percent
     most = longest - -(-longest * percent // 100)
-    size, out = F.size("words"), F.col("out")
-    short = texts.where(size <= longest).select("dataset", "bug_id", "open", size.alias("size"), spare_words(size, percent).alias("spare"), F.transform("words", lambda w: F.xxhash64(w["word"])).alias("hashes"))
+    out = F.col("out")
+    hashes = F.flatten(F.transform("marks", lambda m: F.transform(F.sequence(F.lit(1), m["number"]), lambda i: F.xxhash64(m["mark"], i))))
+    short = texts.where(F.col("size") <= longest).select("dataset", "bug_id", "open", "size", spare_words(F.col("size"), percent).alias("spare"), hashes.alias("hashes"))
     heads = short.select("*", F.posexplode(F.slice("hashes", 1, F.col("spare") + 1)).alias("before", "head"))
     heads = heads.select("dataset", "head", "bug_id", "open", "size", "before", (F.col("spare") - F.col("before")).alias("spare"), F.slice("hashes", F.col("before") + 2, F.col("size")).alias("rest"))
-    # With their number given, partitions stay small enough to make and sort what is left in memory.
-    heads = heads.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "dataset", "head")
+    # Many rows are made from each one exchanged. Counted before, they are dealt so that tasks can sort them in memory.
+    sizes = texts.where(F.col("size") <= longest).groupBy("size").count().collect()
+    made = sum(n * comb(size, less) for size, n in sizes for less in range(size - -(-size * percent // 100) + 1))
+    partitions = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), made // LEFT)
+    heads = heads.repartition(partitions, "dataset", "head")
     left = heads.select("dataset", "head", "bug_id", "open", "size", "before", F.inline(shortened(F.col("rest"), F.col("spare"), most)))
     left = left.select("dataset", "head", "key", "bug_id", "open", "size", (F.col("size") - F.col("before") - out).alias("kept"))
     earlier = Window.partitionBy("dataset", "head", "kept", "key").orderBy("bug_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,12 +117,11 @@ def nearest_short_texts(texts: DataFrame, percent: int) -> DataFrame:
 def nearest_long_texts(texts: DataFrame, percent: int) -> DataFrame:
     """The same from long texts, which meet by one of their rarest words and are compared in the
     task that has all texts with it. Words with the same mark are sent and compared as one."""
-    size = F.size("words")
-    rarest = F.filter(F.slice("words", 1, spare_words(size, percent) + 1), lambda w: w["uses"] > 1)
-    marks = F.transform("words", lambda w: w["mark"])
-    long = texts.where(size > SHORT).select("dataset", "bug_id", "open", size.alias("size"), F.array_distinct(marks).alias("marks"), marks.alias("all"), F.array_distinct(F.transform(rarest, lambda w: w["mark"])).alias("keys"))
-    weights = F.transform("marks", lambda m: F.size(F.filter("all", lambda other: other == m)))
-    met = long.select("dataset", "bug_id", "open", "size", "marks", weights.alias("weights"), F.explode("keys").alias("key"))
+    words = F.flatten(F.transform("marks", lambda m: F.array_repeat(m, m["number"])))
+    rarest = F.filter(F.slice(words, 1, spare_words(F.col("size"), percent) + 1), lambda m: m["uses"] > 1)
+    keys = F.array_distinct(F.transform(rarest, lambda m: m["mark"]))
+    long = texts.where(F.col("size") > SHORT)
+    met = long.select("dataset", "bug_id", "open", "size", F.col("marks.mark").alias("marks"), F.col("marks.number").alias("weights"), F.explode(keys).alias("key"))
     found = met.groupBy("dataset", "key").applyInPandas(lambda some: nearest_of_group(some, percent), "dataset string, bug_id long, distance double, original long")
     return found.select("dataset", "bug_id", F.struct("distance", "original").alias("best"))
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -61,6 +62,31 @@ def test_texts_of_one_template_make_no_pairs(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
+def test_words_that_stand_together_are_kept_once(spark):
+    """A call stack pasted into many summaries doesn't make every text as large as its stack."""
+    stack = " ".join(f"frame{i}" for i in range(30))
+    rows = [row(1, f"crash {stack}"), row(2, f"hang {stack}"), row(3, "hang again"), row(1, f"crash {stack}", file="u.csv")]
+    texts = triage.distinct_texts(triage.worded_bugs(latest_state(profiled_rows(spark.createDataFrame(rows, bug_rows(spark).schema)))))
+    kept = {(r.dataset, r.bug_id): (r["size"], sorted((m.uses, m.number) for m in r.marks)) for r in texts.collect()}
+    assert kept == {("t", 1): (31, [(1, 1), (2, 30)]), ("t", 2): (31, [(2, 1), (2, 30)]), ("t", 3): (2, [(1, 1), (2, 1)]), ("u", 1): (31, [(1, 31)])}
+
+
+def test_more_short_texts_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(triage, "LEFT", 10)
+    # 20 texts leave 6 sets of words each: all five words, or four of them.
+    rows = [row(i, f"crash while saving large file{i}") for i in range(20)]
+    bugs = triage.worded_bugs(latest_state(profiled_rows(spark.createDataFrame(rows, bug_rows(spark).schema))))
+    found = triage.likely_duplicates(bugs, triage.distinct_texts(bugs).localCheckpoint())
+    assert found.collect() == []
+    assert re.search(r"RepartitionByExpression \[dataset#\d+, head#\d+L\], 12\b", found._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_bugs_without_dataset_or_in_another_one_repeat_none(spark):
+    rows = [row(1, "crash while saving file"), row(2, "crash while saving file", file="u.csv"), row(3, "crash while saving file", file=None), row(4, "crash while saving file", file=None)]
+    bugs = triage.worded_bugs(latest_state(profiled_rows(spark.createDataFrame(rows, bug_rows(spark).schema))))
+    assert triage.likely_duplicates(bugs, triage.distinct_texts(bugs).localCheckpoint()).collect() == []
+
+
 def test_similarity_must_be_within_reach_of_the_search(spark):
     with pytest.raises(ValueError):
         triage.likely_duplicates(None, None, 75)
