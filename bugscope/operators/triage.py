@@ -21,7 +21,7 @@ SHORT = 12
 #: Sets of words left from short texts that one task makes and sorts.
 LEFT = 200_000
 
-#: Entries of points, and of asked functions, that one task takes at a time when it adds up points.
+#: Entries of points that one task takes at a time when it adds up points, and a quarter of the asked functions.
 CELLS = 100_000
 
 
@@ -185,32 +185,34 @@ def suggest_assignees(states: DataFrame, k: int = rules.REPORT_TOP_K, cells: int
     Each fixed bug of the dataset gives its assignee one point for every function it shares with
     the open one. Open bugs that mention the same functions are answered together. Pasted call
     stacks make long lists of functions that thousands of assignees share in part, so the sums of
-    all assignees are never kept: the assignees of a dataset are dealt into blocks and the lists
-    into tiles of about ``cells`` entries, one task adds up the points of a block for one list
-    after the other, and only its ``k`` best go on.
+    all assignees are never kept: the assignees of a dataset are dealt into blocks of about
+    ``cells`` entries and the lists into larger tiles, one task adds up the points of a block for
+    one list after the other, and only its ``k`` best go on. The result names no functions, so they
+    are exchanged as hashes that differ from dataset to dataset, and what is found for a list has its hash.
     """
     spark = states.sparkSession
     work = fresh_dir(spark, "suggested-assignees")
-    functions = F.array_sort(F.array_distinct(function_mentions(summary_text("summary"))))
-    bugs = states.select("dataset", "bug_id", "assignee", is_open("status").alias("open"), is_fixed("resolution").alias("fixed"), functions.alias("functions"))
+    functions = F.array_sort(F.array_distinct(F.transform(function_mentions(summary_text("summary")), lambda f: F.xxhash64("dataset", f))))
+    bugs = states.where("dataset is not null").select("dataset", "bug_id", "assignee", is_open("status").alias("open"), is_fixed("resolution").alias("fixed"), functions.alias("functions"))
     bugs = stage(spark, bugs.where((F.size("functions") > 0) & F.expr("open or fixed and assignee is not null")), f"{work}/bugs")
     fixed = bugs.where("not open").select("dataset", "assignee", F.explode("functions").alias("function"))
     points = stage(spark, fixed.groupBy("dataset", "function", "assignee").agg(F.count(F.lit(1)).alias("points")), f"{work}/points")
-    waiting = bugs.where("open").select("dataset", "bug_id", "functions")
-    asked = stage(spark, waiting.select("dataset", "functions").distinct(), f"{work}/asked")
+    waiting = bugs.where("open").withColumn("list", F.xxhash64("functions"))
+    asked = stage(spark, waiting.select("dataset", "list", "functions").distinct(), f"{work}/asked")
 
     blocks = points.groupBy("dataset").agg(F.ceil(F.count(F.lit(1)) / cells).cast("int").alias("blocks"))
-    tiles = asked.groupBy("dataset").agg(F.ceil(F.sum(F.size("functions")) / cells).cast("int").alias("tiles"))
+    # Points go to every tile of their dataset. Entries of lists are bare numbers, so a tile can take more of them.
+    tiles = asked.groupBy("dataset").agg(F.ceil(F.sum(F.size("functions")) / (4 * cells)).cast("int").alias("tiles"))
     shape = F.broadcast(blocks.join(tiles, "dataset"))
-    block, tile = F.expr("pmod(xxhash64(assignee), blocks)").cast("int"), F.expr("pmod(xxhash64(functions), tiles)").cast("int")
+    block, tile = F.expr("pmod(xxhash64(assignee), blocks)").cast("int"), F.expr("pmod(list, tiles)").cast("int")
     points = points.join(shape, "dataset").select("dataset", block.alias("block"), F.explode(F.expr("sequence(0, tiles - 1)")).alias("tile"), "function", "assignee", "points")
-    asked = asked.join(shape, "dataset").select("dataset", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), tile.alias("tile"), "functions")
+    asked = asked.join(shape, "dataset").select("dataset", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), tile.alias("tile"), "list", "functions")
     cell = ["dataset", "block", "tile"]
     best = asked.groupBy(*cell).cogroup(points.groupBy(*cell)).applyInPandas(
-        lambda lists, given: best_in_block(lists, given, k), "dataset string, functions array<string>, assignee string, score long",
+        lambda lists, given: best_in_block(lists, given, k), "list long, assignee string, score long",
     )
-    top = top_per_group(best, ["dataset", "functions"], [F.desc("score"), F.asc("assignee")], k)
-    return waiting.join(top, ["dataset", "functions"]).select("dataset", "bug_id", "rank", "assignee", "score")
+    top = top_per_group(best, ["list"], [F.desc("score"), F.asc("assignee")], k)
+    return waiting.select("dataset", "bug_id", "list").join(top, "list").select("dataset", "bug_id", "rank", "assignee", "score")
 
 
 def best_in_block(lists: pd.DataFrame, given: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -230,7 +232,4 @@ def best_in_block(lists: pd.DataFrame, given: pd.DataFrame, k: int) -> pd.DataFr
             best = some[np.argpartition(-order, k - 1)[:k]] if len(some) > k else some
             found.append((np.full(len(best), row), best, scores[best]))
     rows, best, scores = map(np.concatenate, zip(*found)) if found else (np.empty(0, int),) * 3
-    return pd.DataFrame({
-        "dataset": lists["dataset"].to_numpy(object)[rows], "functions": lists["functions"].to_numpy(object)[rows],
-        "assignee": names[best], "score": scores,
-    })
+    return pd.DataFrame({"list": lists["list"].to_numpy()[rows], "assignee": names[best], "score": scores})

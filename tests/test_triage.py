@@ -10,6 +10,7 @@ from bugscope.operators import triage
 from bugscope.operators.rows import profiled_rows
 from bugscope.operators.state import latest_state
 from bugscope.operators.store import audit_metrics
+from bugscope.sources.writers import stage
 
 from tests.rows import FETCHED, bug_rows
 
@@ -120,6 +121,22 @@ def test_suggested_assignees_are_ranked_by_points_then_name(spark):
     assert got == [("t", 1, 1, "zoe", 2), ("t", 1, 2, "Bob", 1), ("t", 8, 1, "Bob", 1), ("t", 8, 2, "bob", 1)]
 
 
+def test_names_of_functions_are_not_exchanged(spark, monkeypatch):
+    kinds = set()
+
+    def staged(session, df, path):
+        kinds.update((c, kind) for c, kind in df.dtypes if c.startswith("function"))
+        return stage(session, df, path)
+
+    monkeypatch.setattr(triage, "stage", staged)
+    fixed = dict(status="RESOLVED", resolution="FIXED")
+    rows = [row(1, "free()"), row(2, "free()", **fixed), row(3, "free()", file=None), row(4, "free()", file=None, **fixed), row(5, None), row(6, "")]
+    states = latest_state(profiled_rows(spark.createDataFrame(rows, bug_rows(spark).schema)))
+    # Bugs without a dataset are neither asked for nor give points.
+    assert [tuple(r) for r in triage.suggest_assignees(states).collect()] == [("t", 1, 1, "pat", 1)]
+    assert kinds == {("functions", "array<bigint>"), ("function", "bigint")}
+
+
 def test_long_stacks_leave_only_the_best_of_each_block(spark):
     """Many open bugs share a stack in part with many assignees: sums of all pairs are never exchanged."""
     rng = random.Random(3)
