@@ -13,7 +13,7 @@ from bugscope.operators.rows import profiled_rows
 from bugscope.operators.state import STATE_COLUMNS, latest_state, merge_states, new_counts, row_counts, source_key
 from bugscope.session import fresh_dir
 from bugscope.sources.tables import read_bug_rows
-from bugscope.sources.writers import read_batches, write_batch
+from bugscope.sources.writers import read_batches, stage, write_batch
 
 OUTPUT_COLUMNS = ("dataset", "bug_id", *STATE_COLUMNS, "changed", "fetched_at", "versions")
 
@@ -62,8 +62,8 @@ def upsert_current_state(spark: SparkSession, table: str, slices: DataFrame, mer
     write_batch(new_counts(row_counts(incoming), applied), f"{table}/applied", merge_id, ("dataset",))
 
     added = read_batches(spark, f"{table}/applied", APPLIED_SCHEMA).where(F.col("batch_id") == merge_id)
-    # A few names. Sent to every task, they leave the rows of a large dataset where they are.
-    touched = F.broadcast(added.select("dataset").distinct())
+    # A few names, looked up once for all steps. Sent to every task, they leave the rows of a large dataset where they are.
+    touched = F.broadcast(stage(spark, added.select("dataset").distinct(), fresh_dir(spark, "touched-datasets")))
     current = newest_version(spark, f"{table}/states", STATE_SCHEMA, merges).join(touched, "dataset", "left_semi")
     merged = merge_states(current, incoming.join(touched, "dataset", "left_semi"), added)
     write_batch(merged, f"{table}/states", merge_id, ("dataset",))

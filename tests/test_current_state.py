@@ -95,3 +95,21 @@ def test_merging_leaves_the_rows_of_a_dataset_in_many_tasks(spark, tmp_path, mon
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # A join by sorting would bring all rows of a dataset together.
     assert len(plans) == 3 and not any("SortMergeJoin" in p for p in plans)
+
+
+def test_a_first_merge_compares_with_nothing_and_finds_its_datasets_once(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def write(df, table, *args):
+        plans[table.rpartition("/")[2]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write_batch(df, table, *args)
+
+    monkeypatch.setattr(state, "write_batch", write)
+    nameless = (9, None, "p", None, "u", "NEW", None, "x", dt.datetime(2016, 1, 1), dt.datetime(2016, 1, 2))
+    slices = bug_rows(spark, [nameless, nameless])
+    state.upsert_current_state(spark, f"{tmp_path}/table", slices)
+    assert "Join" not in plans["applied"]
+    assert plans["states"].count("Join") == 1 and "Aggregate" not in plans["merges"]
+    # Rows without an export file belong to no dataset.
+    want = latest_state(profiled_rows(slices.where("export_file is not null")))
+    assert canon(read_current_state(spark, f"{tmp_path}/table").select(*want.columns).collect()) == canon(want.collect())
